@@ -1,17 +1,17 @@
 """Class-weighted logistic regression on term frequencies, trained with a choice of update rules.
 
-Training data is a long table of postings ``(doc_id, pos, tf)``. It is hash-partitioned
-and sorted by doc_id once, then checkpointed to the shared checkpoint folder, so every
-iteration starts from the same short plan and survives the loss of an executor.
+Training data starts as a long table of postings ``(doc_id, pos, tf)``. It is gathered
+once into one row per document (its postings as two arrays, bounded by the vocabulary
+size) and checkpointed to the shared checkpoint folder, so every iteration starts from
+the same short plan and survives the loss of an executor.
 
 One iteration is one Spark job:
 
-* the weight vector (one value per vocabulary position, bounded by the vocabulary
-  size) joins the postings as a broadcast table;
-* each document's margin z = w·x is a window sum over its postings, which are already
-  co-located and sorted, so it needs no shuffle;
-* the gradient Σ c·(σ(z) - y)·x is a sum per position, partially aggregated in every
-  task, so at most one row per position and task crosses the network.
+* the weight vector (one value per vocabulary position) is a broadcast variable;
+* every task computes its documents' margins z = w·x and its partial gradient
+  Σ c·(σ(z) - y)·x with NumPy over Arrow batches, emitting at most one row per
+  position;
+* the partial sums are merged by position in one small shuffle.
 
 Only the gradient (one number per vocabulary position) and the cost reach the driver,
 where the update rule is applied, as in Spark ML's own optimisers.
@@ -22,9 +22,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from quarry.operators.ranking import top_k
 from quarry.session import cut_lineage
@@ -98,53 +99,101 @@ class TrainingResult:
     n_docs: int
 
 
-def prepare_postings(postings: DataFrame, partitions: int | None = None) -> tuple[DataFrame, int, dict[int, int]]:
-    """Co-locate, sort and checkpoint the postings with class weights and a first-row flag.
+def prepare_postings(postings: DataFrame) -> tuple[DataFrame, int, dict[int, int]]:
+    """One row per document with its postings as arrays, class weight and label; checkpointed.
 
-    Returns the prepared table (doc_id, pos, tf, label, c, lead), the number of
-    documents and the class sizes. Raises when only one class is present.
+    Returns the prepared table (doc_id, label, c, pos, tf), the number of documents and
+    the class sizes. Raises when only one class is present. A document row holds at
+    most one entry per vocabulary word, whatever the document's length.
     """
     counts = class_counts(postings)
     if len(counts) < 2 or min(counts.values()) == 0:
         raise ValueError(f"training needs documents of both classes, found {counts}")
     n_docs = sum(counts.values())
     c = F.when(F.col("label") == 1, F.lit(n_docs / (2.0 * counts[1]))).otherwise(F.lit(n_docs / (2.0 * counts[0])))
-    spark = postings.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_doc = Window.partitionBy("doc_id").orderBy("pos")
+    entries = F.array_sort(F.collect_list(F.struct("pos", "tf")))
     prepared = (
-        postings.repartition(n, "doc_id")
-        .sortWithinPartitions("doc_id", "pos")
-        .select("doc_id", "pos", "tf", "label", c.alias("c"))
-        .withColumn("lead", (F.row_number().over(by_doc) == 1).cast("int"))
+        postings.groupBy("doc_id", "label")
+        .agg(entries.alias("e"))
+        .select(
+            "doc_id",
+            "label",
+            c.alias("c"),
+            F.col("e.pos").alias("pos"),
+            F.col("e.tf").alias("tf"),
+        )
     )
     return cut_lineage(prepared), n_docs, counts
 
 
+PARTIAL_SCHEMA = StructType(
+    [
+        StructField("pos", IntegerType()),
+        StructField("g", DoubleType()),
+        StructField("loss", DoubleType()),
+        StructField("docs", LongType()),
+    ]
+)
+
+
+def _partial_sums(weights_bc, size: int):
+    """Per-task partial gradient and loss of a batch of documents (arrays in, sums out)."""
+
+    def run(batches):
+        w = weights_bc.value
+        grad = np.zeros(size)
+        loss = 0.0
+        docs = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lengths = pdf["pos"].map(len).to_numpy()
+            pos = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["pos"]]) if lengths.sum() else np.zeros(0, np.int64)
+            tf = np.concatenate([np.asarray(a, dtype=float) for a in pdf["tf"]]) if lengths.sum() else np.zeros(0)
+            owner = np.repeat(np.arange(len(pdf)), lengths)
+            z = np.bincount(owner, weights=tf * w[pos], minlength=len(pdf))
+            y = pdf["label"].to_numpy(dtype=float)
+            c = pdf["c"].to_numpy(dtype=float)
+            softplus = np.logaddexp(0.0, z)
+            sigma = np.exp(-np.logaddexp(0.0, -z))
+            loss += float(np.sum(c * (softplus - y * z)))
+            coef = c * (sigma - y)
+            grad += np.bincount(pos, weights=coef[owner] * tf, minlength=size)
+            docs += len(pdf)
+        nz = np.nonzero(grad)[0]
+        out = pd.DataFrame({"pos": nz.astype(np.int32), "g": grad[nz], "loss": 0.0, "docs": 0})
+        out = pd.concat(
+            [out, pd.DataFrame({"pos": [-1], "g": [0.0], "loss": [loss], "docs": [docs]})], ignore_index=True
+        )
+        yield out.astype({"pos": "int32", "g": "float64", "loss": "float64", "docs": "int64"})
+
+    return run
+
+
 def loss_and_gradient(prepared: DataFrame, weights: np.ndarray, keep) -> tuple[float, np.ndarray, int]:
-    """Σ c·(softplus(z) - y·z), Σ c·(σ(z) - y)·x per position, and the batch size, in one job."""
+    """Σ c·(softplus(z) - y·z), Σ c·(σ(z) - y)·x per position, and the batch size, in one job.
+
+    The weights travel as a broadcast variable; each task reduces its documents to at
+    most one partial sum per position, and those are merged by position.
+    """
     spark = prepared.sparkSession
-    w = spark.createDataFrame([(i, float(v)) for i, v in enumerate(weights)], WEIGHT_SCHEMA)
-    rows = prepared.filter(keep).join(F.broadcast(w), "pos")
-    z = F.sum(F.col("tf") * F.col("w")).over(Window.partitionBy("doc_id"))
-    scored = rows.withColumn("z", z)
-    zc, y, c = F.col("z"), F.col("label").cast("double"), F.col("c")
-    softplus = F.when(zc > 0, zc + F.log1p(F.exp(-zc))).otherwise(F.log1p(F.exp(zc)))
-    sigma = F.when(zc >= 0, 1.0 / (1.0 + F.exp(-zc))).otherwise(F.exp(zc) / (1.0 + F.exp(zc)))
-    parts = scored.select(
-        "pos",
-        (c * (sigma - y) * F.col("tf")).alias("g"),
-        F.when(F.col("lead") == 1, c * (softplus - y * zc)).otherwise(F.lit(0.0)).alias("loss"),
-        F.col("lead"),
-    )
-    agg = parts.groupBy("pos").agg(F.sum("g").alias("g"), F.sum("loss").alias("loss"), F.sum("lead").alias("docs"))
-    grad = np.zeros(len(weights))
-    loss = 0.0
-    batch = 0
-    for r in agg.collect():
-        grad[r.pos] = r.g
-        loss += r.loss
-        batch += int(r.docs)
+    bc = spark.sparkContext.broadcast(np.asarray(weights, dtype=float))
+    try:
+        partial = prepared.filter(keep).select("label", "c", "pos", "tf").mapInPandas(
+            _partial_sums(bc, len(weights)), PARTIAL_SCHEMA
+        )
+        agg = partial.groupBy("pos").agg(F.sum("g").alias("g"), F.sum("loss").alias("loss"), F.sum("docs").alias("docs"))
+        grad = np.zeros(len(weights))
+        loss = 0.0
+        batch = 0
+        for r in agg.collect():
+            if r.pos >= 0:
+                grad[r.pos] = r.g
+            else:
+                loss = float(r.loss)
+                batch = int(r.docs)
+    finally:
+        bc.unpersist()
     return loss, grad, batch
 
 

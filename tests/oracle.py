@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -21,6 +22,10 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None

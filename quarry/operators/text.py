@@ -160,3 +160,24 @@ def dense_lines(vectors: DataFrame, size: int, id_col: str = "doc_id", pos_col:
     )
     line = F.concat_ws(",", F.col(id_col), F.array_join(values, ",")) if size > 0 else F.col(id_col)
     return entries.select(id_col, line.alias("line"))
+
+
+def doc_word_counts(docs: DataFrame) -> DataFrame:
+    """(doc_id, word, cnt): occurrences of every word per doc_id, repeated ids pooled."""
+    return word_occurrences(docs).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Vocabulary, IDF and TF-IDF from per-document word counts (doc_id, word, cnt).
+
+    Gives the same index as building it from the documents, and lets an index be kept
+    current from a table of counts that new lines are merged into.
+    """
+    totals = terms.groupBy("word").agg(F.sum("cnt").alias("n"))
+    vocab = build_vocabulary(totals, size)
+    counts = terms.join(F.broadcast(vocab), "word").select("doc_id", "pos", "cnt")
+    total = F.sum("cnt").over(Window.partitionBy("doc_id"))
+    tf = counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))
+    idf = inverse_document_frequency(document_frequency(tf, vocab), n_docs)
+    idf = terms.sparkSession.createDataFrame(idf.collect(), idf.schema)
+    return vocab, idf, tfidf(tf, idf)

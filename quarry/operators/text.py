@@ -167,8 +167,8 @@ def doc_word_counts(docs: DataFrame) -> DataFrame:
     return word_occurrences(docs).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Vocabulary, IDF and TF-IDF from per-document word counts (doc_id, word, cnt).
+def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Vocabulary, TF, IDF and TF-IDF from per-document word counts (doc_id, word, cnt).
 
     Gives the same index as building it from the documents, and lets an index be kept
     current from a table of counts that new lines are merged into.
@@ -180,4 +180,4 @@ def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[
     tf = counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))
     idf = inverse_document_frequency(document_frequency(tf, vocab), n_docs)
     idf = terms.sparkSession.createDataFrame(idf.collect(), idf.schema)
-    return vocab, idf, tfidf(tf, idf)
+    return vocab, tf, idf, tfidf(tf, idf)

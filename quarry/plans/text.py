@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import retrieval, sketches, text
-from quarry.session import new_work_dir
+from quarry.session import cut_lineage, new_work_dir, spread
 from quarry.sources.lines import read_lines, read_probe_words, read_queries
 from quarry.sources.sinks import write_table, write_text_folder
 
@@ -34,7 +34,8 @@ class TextIndex:
 
 
 def documents(spark: SparkSession, folder: str, name: str = "doc_lines") -> DataFrame:
-    return text.parse_documents(read_lines(spark, folder, name))
+    """Parsed documents of a corpus table, spread over all cores before tokenizing."""
+    return text.parse_documents(spread(read_lines(spark, folder, name)))
 
 
 def vocabulary(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> DataFrame:
@@ -42,16 +43,17 @@ def vocabulary(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> Data
 
 
 def build_index(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> TextIndex:
-    """Vocabulary, TF, IDF and TF-IDF of ``doc_lines``; N counts every line."""
+    """Vocabulary, TF, IDF and TF-IDF of ``doc_lines``; N counts every line.
+
+    Texts are tokenized once: the per-document word counts are checkpointed and every
+    later step (vocabulary, frequencies, weights, norms) reads them instead of the text.
+    """
     lines = read_lines(spark, folder, "doc_lines")
-    docs = text.parse_documents(lines)
-    vocab = text.build_vocabulary(text.word_counts(docs), size)
+    docs = text.parse_documents(spread(lines))
+    terms = cut_lineage(text.doc_word_counts(docs))
     n_docs = lines.count()
-    tf = text.term_frequency(docs, vocab)
-    doc_freq = text.document_frequency(tf, vocab)
-    idf = text.inverse_document_frequency(doc_freq, n_docs)
-    idf = spark.createDataFrame(idf.collect(), idf.schema)
-    return TextIndex(lines, docs, vocab, n_docs, tf, idf, text.tfidf(tf, idf))
+    vocab, tf, idf, vectors = text.index_from_terms(terms, n_docs, size)
+    return TextIndex(lines, docs, vocab, n_docs, tf, idf, vectors)
 
 
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:

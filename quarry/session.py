@@ -36,23 +36,34 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the checkpoint root when the context has none yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and return the truncated plan.
-
-    Iterative jobs call this so that their plans do not grow with every step and so that
-    a lost executor does not force recomputation from the raw input.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Jobs that read an intermediate table several times (iterative training, an index
+    used by many steps) call this so that the table is computed once, later plans start
+    from a short scan, and a lost executor does not force recomputation from the raw
+    input. Parquet keeps the table columnar and compressed, unlike an RDD checkpoint,
+    and is written in a single pass.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows; stops counting once past the limit."""
     return df.limit(limit + 1).count() <= limit
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core when its scan yields fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task; costly per-row work
+    (tokenizing long texts) then runs serially. Large inputs, split into many files or
+    row groups, are left as they are, so their raw rows are never shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -99,7 +99,7 @@ def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFra
 def current_index(spark: SparkSession, out: str, mode: str = "merge", size: int = INDEX_SIZE) -> DataFrame:
     """(doc_id, pos, tfidf) of the corpus as it stands; N counts every line received."""
     n_lines = spark.read.parquet(f"{out}/lines").agg(F.sum("n_lines")).first()[0] or 0
-    _, _, vectors = text.index_from_terms(current_terms(spark, out, mode), int(n_lines), size)
+    _, _, _, vectors = text.index_from_terms(current_terms(spark, out, mode), int(n_lines), size)
     return vectors
 
 

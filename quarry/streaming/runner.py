@@ -61,7 +61,7 @@ def latest_per_key(changes: DataFrame, key: Sequence[str], values: Sequence[str]
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return spark.createDataFrame([], schema)

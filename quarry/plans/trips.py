@@ -246,3 +246,41 @@ SELECT CAST(iteration AS INTEGER) AS iteration, slope, intercept,
          + n * intercept * intercept AS cost
 FROM h, s
 """
+
+
+def _multi_gd_sql() -> str:
+    """Adaptive-step four-feature gradient descent as a recursive query over raw moments."""
+    xs = ["seconds", "distance", "fare", "tolls"]
+    p = len(xs)
+    moments = ["count(*)::DOUBLE AS n", "sum(total) AS sy", "sum(total * total) AS syy"]
+    moments += [f"sum({x}) AS s{i}" for i, x in enumerate(xs)]
+    moments += [f"sum({x} * total) AS s{i}y" for i, x in enumerate(xs)]
+    moments += [f"sum({xs[i]} * {xs[j]}) AS s{i}_{j}" for i in range(p) for j in range(p)]
+    theta = [f"t{i}" for i in range(p)]
+    ssr = (
+        "syy - 2 * b * sy + n * b * b"
+        + "".join(f" - 2 * t{i} * s{i}y + 2 * b * t{i} * s{i}" for i in range(p))
+        + "".join(f" + t{i} * t{j} * s{i}_{j}" for i in range(p) for j in range(p))
+    )
+    grads = [f"s{j}y - b * s{j}" + "".join(f" - t{k} * s{j}_{k}" for k in range(p)) for j in range(p)]
+    sum_r = "sy - n * b" + "".join(f" - t{j} * s{j}" for j in range(p))
+    state = ", ".join(theta)
+    step = ", ".join(f"t{j} + lr / n * ({grads[j]})" for j in range(p))
+    return f"""
+WITH RECURSIVE m AS (
+  SELECT {", ".join(moments)} FROM ({REGRESSION_INPUTS_SQL}) r
+), h(iteration, {state}, b, lr, prev) AS (
+  SELECT 0, {", ".join("0.0::DOUBLE" for _ in theta)}, 0.0::DOUBLE, 1e-8::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT iteration + 1, {step}, b + lr * 2.0 / n * ({sum_r}),
+         lr * CASE WHEN ({ssr}) / (2 * n) > prev THEN 1.05 WHEN ({ssr}) / (2 * n) < prev THEN 0.95 ELSE 1.0 END,
+         ({ssr}) / (2 * n)
+  FROM h, m WHERE iteration < 50
+)
+SELECT CAST(iteration AS INTEGER) AS iteration, {", ".join(f"t{i} AS theta_{x}" for i, x in enumerate(xs))},
+       b AS intercept, lr AS step, ({ssr}) / (2 * n) AS cost
+FROM h, m
+"""
+
+
+TOTAL_MULTI_GRADIENT_DESCENT_SQL = _multi_gd_sql()

@@ -18,6 +18,7 @@ CASES = [
     (jobs.regression_sums, jobs.REGRESSION_SUMS_SQL),
     (jobs.fare_distance_closed_form, jobs.FARE_DISTANCE_CLOSED_FORM_SQL),
     (jobs.fare_distance_gradient_descent, jobs.FARE_DISTANCE_GRADIENT_DESCENT_SQL),
+    (jobs.total_multi_gradient_descent, jobs.TOTAL_MULTI_GRADIENT_DESCENT_SQL),
 ]
 
 
@@ -110,3 +111,55 @@ def test_halving_matches_fold_with_copies(spark):
     got = ops.driver_rates_halving(df).collect()
     assert got[0].n_trips == len(spec)
     assert got[0].rate == pytest.approx(acc, rel=1e-12)
+
+
+def _row_by_row_multi(rows, iters=50, lr=1e-8):
+    import numpy as np
+
+    X = np.array([r[:4] for r in rows], dtype=float)
+    y = np.array([r[4] for r in rows], dtype=float)
+    n = len(y)
+    theta = np.zeros(4)
+    b = 0.0
+    prev = 0.0
+    out = []
+    for i in range(iters + 1):
+        r = y - (X @ theta + b)
+        cost = float(r @ r) / (2 * n)
+        out.append((i, *theta.tolist(), b, lr, cost))
+        if i < iters:
+            theta = theta + lr / n * (X.T @ r)
+            b = b + lr * 2 / n * r.sum()
+            lr = lr * (1.05 if cost > prev else 0.95 if cost < prev else 1.0)
+            prev = cost
+    return out
+
+
+def test_multi_gd_matches_row_by_row(spark, sf001):
+    rows = [tuple(r) for r in jobs.regression_inputs(spark, sf001).collect()]
+    expected = _row_by_row_multi(rows)
+    got = [tuple(r) for r in jobs.total_multi_gradient_descent(spark, sf001).orderBy("iteration").collect()]
+    assert len(got) == 51
+    for a, b in zip(got, expected):
+        assert a[0] == b[0]
+        assert a[1:] == pytest.approx(b[1:], rel=1e-9, abs=1e-300)
+
+
+def test_linear_gd_matches_row_by_row_with_large_step(spark, worked):
+    from quarry.operators import regression
+
+    rows = ops.clean_trips_fare_cap(worked)
+    got = [tuple(r) for r in regression.fit_linear_gd(rows, "distance", "fare", lr=0.01, iters=5).orderBy("iteration").collect()]
+    assert got[0][3] == pytest.approx(276.0)
+    assert got[1][1:] == pytest.approx((0.45, 0.16, 192.3774), rel=1e-9)
+
+
+def test_approx_drivers_within_bounds(spark, odd):
+    exact = {r.medallion: r.n_drivers for r in jobs.drivers_per_taxi(spark, odd).collect()}
+    approx = {r.medallion: r.n_drivers for r in jobs.approx_drivers_per_taxi(spark, odd).collect()}
+    assert set(exact) == set(approx)
+    for m, n in exact.items():
+        if n < 20:
+            assert approx[m] == n
+        else:
+            assert abs(approx[m] - n) <= 0.05 * n

@@ -154,35 +154,41 @@ def driver_rates_halving(valid: DataFrame) -> DataFrame:
     2. the latest ``HALVING_DEPTH`` distinct trips are picked within salted buckets of
        each driver, then among the bucket winners;
     3. a running sum of c gives each distinct trip its positions a..b, whose weights add
-       up to 2^-(a-1) - 2^-b, plus 2^-n when the range ends at the earliest trip.
+       up to 2^-(a-1) - 2^-b, plus 2^-n when the range ends at the earliest trip; the
+       driver's trip count n is the sum of the bucket totals, so no second pass is needed.
 
     Trips beyond the picked ones have weights below 2^-1074, which are 0.0 in double
     arithmetic, so the result is the full fold.
     """
     rates = trip_rates(valid)
     distinct = rates.groupBy("hack_license", "pickup_datetime", "rate").agg(F.count(F.lit(1)).alias("c"))
-    counts = distinct.groupBy("hack_license").agg(F.sum("c").alias("n_trips"))
     latest_first = [F.col("pickup_datetime").desc_nulls_last(), F.col("rate").desc()]
-    salted = distinct.withColumn(
-        "bucket", F.pmod(F.xxhash64("pickup_datetime", "rate"), F.lit(HALVING_SALT))
-    )
-    in_bucket = Window.partitionBy("hack_license", "bucket").orderBy(*latest_first)
-    candidates = salted.withColumn("r", F.row_number().over(in_bucket)).filter(F.col("r") <= HALVING_DEPTH)
-    per_driver = Window.partitionBy("hack_license").orderBy(*latest_first)
-    latest = candidates.withColumn("j", F.row_number().over(per_driver)).filter(F.col("j") <= HALVING_DEPTH)
-    running = Window.partitionBy("hack_license").orderBy(*latest_first).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    placed = latest.withColumn("b", F.sum("c").over(running)).withColumn("a", F.col("b") - F.col("c") + 1)
+    salted = distinct.withColumn("bucket", F.pmod(F.xxhash64("pickup_datetime", "rate"), F.lit(HALVING_SALT)))
+    bucket = Window.partitionBy("hack_license", "bucket")
+    candidates = salted.select(
+        "*",
+        F.row_number().over(bucket.orderBy(*latest_first)).alias("r"),
+        F.sum("c").over(bucket).alias("bucket_trips"),
+    ).filter(F.col("r") <= HALVING_DEPTH)
+    driver = Window.partitionBy("hack_license")
+    ordered = driver.orderBy(*latest_first)
+    placed = candidates.select(
+        "hack_license",
+        "rate",
+        "c",
+        F.row_number().over(ordered).alias("j"),
+        F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("b"),
+        F.sum(F.when(F.col("r") == 1, F.col("bucket_trips"))).over(driver).alias("n_trips"),
+    ).filter(F.col("j") <= HALVING_DEPTH)
     two = F.lit(2.0)
     n = F.col("n_trips")
+    a = F.col("b") - F.col("c") + 1
     weight = (
-        F.pow(two, -(F.col("a") - 1).cast("double"))
+        F.pow(two, -(a - 1).cast("double"))
         - F.pow(two, -F.col("b").cast("double"))
         + F.when(F.col("b") == n, F.pow(two, -n.cast("double"))).otherwise(F.lit(0.0))
     )
-    weighted = placed.join(counts, "hack_license").withColumn("w", weight)
-    return weighted.groupBy("hack_license", "n_trips").agg(F.sum(F.col("w") * F.col("rate")).alias("rate"))
+    return placed.groupBy("hack_license", "n_trips").agg(F.sum(weight * F.col("rate")).alias("rate"))
 
 
 def top_taxis(valid: DataFrame, k: int = 10) -> DataFrame:

@@ -3,20 +3,18 @@
 The index is a long table ``(doc_id, pos, value)``: one row per vocabulary word that
 occurs in a document, never a dense vector. Per-document work (term totals, norms) is
 bounded by the vocabulary size, and the vocabulary itself is bounded by its ``size``
-parameter, so it is the one table that is broadcast to every task.
+parameter, so it and the IDF table (one row per vocabulary word) are the tables that
+are broadcast to every task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.functions.text import doc_id_of, doc_text_of, letter_words, missing_marker
 from quarry.operators.ranking import top_k
-
-VOCAB_SCHEMA = StructType([StructField("word", StringType()), StructField("pos", IntegerType())])
-
+from quarry.session import cut_lineage
 
 def parse_documents(lines: DataFrame) -> DataFrame:
     """Document lines to (doc_id, text); lines lacking a marker are left out."""
@@ -79,17 +77,21 @@ def top_words(docs: DataFrame, k: int = 10) -> DataFrame:
     return top_k(word_counts(docs), k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n")
 
 
+def rank_vocabulary(counts: DataFrame, size: int = 20000) -> DataFrame:
+    """The ``size`` most frequent words (ties by word), numbered from 0 in ``pos`` (lazy)."""
+    order = [F.col("n").desc(), F.col("word").asc()]
+    best = counts.orderBy(*order).limit(size)
+    return best.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("pos"))
+
+
 def build_vocabulary(counts: DataFrame, size: int = 20000) -> DataFrame:
     """The ``size`` most frequent words (ties by word), numbered from 0 in ``pos``.
 
-    The result is gathered as a local table: it is model state bounded by ``size``, it
-    is reused by every later step of a job, and its known size lets every join against
-    it be planned as a broadcast.
+    The vocabulary is model state bounded by ``size`` and every later step joins against
+    it, so it is written once as a small table below the checkpoint folder; its bound
+    is what allows those joins to broadcast it.
     """
-    order = [F.col("n").desc(), F.col("word").asc()]
-    rows = counts.orderBy(*order).limit(size).select("word").collect()
-    spark = counts.sparkSession
-    return spark.createDataFrame([(r.word, i) for i, r in enumerate(rows)], VOCAB_SCHEMA)
+    return cut_lineage(rank_vocabulary(counts, size), "vocabulary")
 
 
 def vocabulary_tail(vocab: DataFrame, k: int = 20) -> DataFrame:
@@ -176,8 +178,8 @@ def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[
     totals = terms.groupBy("word").agg(F.sum("cnt").alias("n"))
     vocab = build_vocabulary(totals, size)
     counts = terms.join(F.broadcast(vocab), "word").select("doc_id", "pos", "cnt")
+    doc_freq = counts.groupBy("pos").agg(F.count(F.lit(1)).alias("df"))
+    idf = cut_lineage(inverse_document_frequency(doc_freq, n_docs), "idf")
     total = F.sum("cnt").over(Window.partitionBy("doc_id"))
     tf = counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))
-    idf = inverse_document_frequency(document_frequency(tf, vocab), n_docs)
-    idf = terms.sparkSession.createDataFrame(idf.collect(), idf.schema)
     return vocab, tf, idf, tfidf(tf, idf)

@@ -45,15 +45,17 @@ def vocabulary(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> Data
 def build_index(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> TextIndex:
     """Vocabulary, TF, IDF and TF-IDF of ``doc_lines``; N counts every line.
 
-    Texts are tokenized once: the per-document word counts are checkpointed and every
-    later step (vocabulary, frequencies, weights, norms) reads them instead of the text.
+    Texts are tokenized once: the per-document word counts are written once and every
+    later step (vocabulary, frequencies, weights) reads them instead of the text. The
+    finished TF-IDF table is written too, since scoring reads it twice (postings and
+    norms) for every batch of queries.
     """
     lines = read_lines(spark, folder, "doc_lines")
     docs = text.parse_documents(spread(lines))
-    terms = cut_lineage(text.doc_word_counts(docs))
+    terms = cut_lineage(text.doc_word_counts(docs), "terms")
     n_docs = lines.count()
     vocab, tf, idf, vectors = text.index_from_terms(terms, n_docs, size)
-    return TextIndex(lines, docs, vocab, n_docs, tf, idf, vectors)
+    return TextIndex(lines, docs, vocab, n_docs, tf, idf, cut_lineage(vectors, "tfidf"))
 
 
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:

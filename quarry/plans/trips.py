@@ -80,10 +80,15 @@ def top_drivers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return trips.top_drivers(_valid(spark, folder), k)
 
 
+def _local(df: DataFrame) -> DataFrame:
+    """A small result, bounded by its top-k parameter, gathered once so it is computed once."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def ranked_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Both rankings as text lines, each written as a single file in rank order."""
     out = out_dir or new_work_dir(spark, "ranked_text_lines")
-    lines = trips.ranked_text_lines(_valid(spark, folder))
+    lines = _local(trips.ranked_text_lines(_valid(spark, folder)))
     for name in ("taxis", "drivers"):
         write_single_text(lines.filter(F.col("output") == name), f"{out}/{name}", "line", ["rank"])
     return lines
@@ -92,20 +97,17 @@ def ranked_text_lines(spark: SparkSession, folder: str, out_dir: str | None = No
 def taxi_rankings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole ranking job: top 10 taxis by distinct drivers, top 10 drivers by dollars per minute.
 
-    Both rankings are written as one text file each, one ``('ID', VALUE)`` line per
-    rank; the returned table holds ranking, rank, id and value.
+    Both rankings are computed in one job over the valid trips, then written as one text
+    file each, one ``('ID', VALUE)`` line per rank; the returned table holds ranking,
+    rank, id and value.
     """
     out = out_dir or new_work_dir(spark, "taxi_rankings")
-    valid = _valid(spark, folder)
-    taxis = trips.top_taxis(valid)
-    drivers = trips.top_drivers(valid)
-    write_single_text(
-        taxis.withColumn("line", trips.tuple_line(F.col("medallion"), F.col("n_drivers"))), f"{out}/taxis", "line", ["rank"]
-    )
-    write_single_text(
-        drivers.withColumn("line", trips.tuple_line(F.col("hack_license"), F.col("rate"))), f"{out}/drivers", "line", ["rank"]
-    )
-    return trips.taxi_rankings(valid)
+    rankings = _local(trips.taxi_rankings(_valid(spark, folder)))
+    for name in ("taxis", "drivers"):
+        ranked = rankings.filter(F.col("ranking") == name)
+        value = F.col("value").cast("long") if name == "taxis" else F.col("value")
+        write_single_text(ranked.withColumn("line", trips.tuple_line(F.col("id"), value)), f"{out}/{name}", "line", ["rank"])
+    return rankings
 
 
 def regression_sums(spark: SparkSession, folder: str) -> DataFrame:

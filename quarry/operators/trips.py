@@ -84,6 +84,17 @@ def trip_rejects(raw: DataFrame) -> DataFrame:
     return check_trips(raw).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """(day, reason, n): rejected trips per pickup day and first broken rule.
+
+    day is the pickup date (null when the pickup time is missing). The count is a
+    partially aggregated group-by, so a bad day or a bad source does not gather its
+    rows in one task.
+    """
+    rejects = trip_rejects(raw)
+    return rejects.groupBy(F.to_date("pickup_datetime").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def trips_with_tolls(raw: DataFrame) -> DataFrame:
     """Valid trips whose tolls are a finite number (the rows the regressions use)."""
     return valid_trips(raw).filter(F.col("tolls").isNotNull())

@@ -98,6 +98,21 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     return models.silhouette(models.assign_clusters(m.kmeans, m.test, FEATURES), FEATURES)
 
 
+def delay_by_weather_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out departures per weather cluster: count, mean and spread of the delay.
+
+    Shows which weather regime goes with longer delays, using the clusters fitted on
+    the training rows and assigned to the test rows.
+    """
+    m = fit_models(spark, folder, fit_net=False)
+    assigned = models.assign_clusters(m.kmeans, m.test, FEATURES)
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("delay").alias("mean_delay"),
+        F.stddev_samp("delay").alias("stddev_delay"),
+    )
+
+
 def fit_elastic_net_delay(spark: SparkSession, folder: str) -> DataFrame:
     m = fit_models(spark, folder, fit_kmeans=False)
     return models.coefficients(m.net, FEATURES, spark)

@@ -44,6 +44,11 @@ def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_rejects(read_trips(spark, folder))
 
 
+def trip_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected trips per pickup day and reason, to watch the quality of arriving trip data."""
+    return trips.reject_summary(read_trips(spark, folder))
+
+
 def clean_trips_toll_range(spark: SparkSession, folder: str, lo: float = 1.0, hi: float = 600.0) -> DataFrame:
     return trips.clean_trips_toll_range(read_trips(spark, folder), lo, hi)
 
@@ -172,6 +177,11 @@ FROM typed
 WHERE s IS NULL OR d IS NULL OR f IS NULL OR t IS NULL OR s <= 60 OR d <= 0 OR f <= 0 OR t <= 0
 """
 
+TRIP_REJECT_SUMMARY_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS day, reason, CAST(count(*) AS BIGINT) AS n
+FROM ({TRIP_REJECTS_SQL}) r GROUP BY ALL
+"""
+
 CLEAN_TRIPS_TOLL_RANGE_SQL = f"SELECT * FROM ({VALID_TRIPS_SQL}) v WHERE tolls >= 1 AND tolls < 600"
 
 CLEAN_TRIPS_FARE_CAP_SQL = f"SELECT * FROM ({VALID_TRIPS_SQL}) v WHERE tolls IS NOT NULL AND fare <= 15"

@@ -91,3 +91,20 @@ def test_top_content_words_sql(spark, sf001):
     got = [tuple(r) for r in jobs.top_content_words(spark, sf001).orderBy("rank").collect()]
     assert [r[0] for r in got] == list(range(1, len(got) + 1))
     assert all(a[2] >= b[2] for a, b in zip(got, got[1:]))
+
+
+def _brute_auc(scores, labels):
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_auc_matches_pairwise_count(spark, features):
+    model, test = jobs._fit(features, "logistic")
+    roc, pr = textmodels.ranking_quality(model, test)
+    scored = model.transform(test).select("label", "rawPrediction").collect()
+    scores = [float(r.rawPrediction[1]) for r in scored]
+    labels = [int(r.label) for r in scored]
+    assert roc == pytest.approx(_brute_auc(scores, labels), abs=1e-9)
+    assert 0.0 <= pr <= 1.0

@@ -117,3 +117,12 @@ def test_models(spark, sf001):
     assert whole.n_train == n_train and -1 <= whole.silhouette <= 1
     sil = jobs.silhouette_score(spark, sf001).first()[0]
     assert whole.silhouette == pytest.approx(sil)
+
+
+def test_delay_by_weather_cluster(spark, sf001):
+    per = jobs.delay_by_weather_cluster(spark, sf001).collect()
+    assigned = jobs.assign_weather_clusters(spark, sf001)
+    assert sum(r.n for r in per) == assigned.count()
+    direct = {r.cluster: r.m for r in assigned.groupBy("cluster").agg(F.avg("delay").alias("m")).collect()}
+    for r in per:
+        assert r.mean_delay == pytest.approx(direct[r.cluster])

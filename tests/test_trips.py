@@ -12,6 +12,7 @@ CASES = [
     (jobs.top_taxis, jobs.TOP_TAXIS_SQL),
     (jobs.top_drivers, jobs.TOP_DRIVERS_SQL),
     (jobs.trip_rejects, jobs.TRIP_REJECTS_SQL),
+    (jobs.trip_reject_summary, jobs.TRIP_REJECT_SUMMARY_SQL),
     (jobs.clean_trips_toll_range, jobs.CLEAN_TRIPS_TOLL_RANGE_SQL),
     (jobs.clean_trips_fare_cap, jobs.CLEAN_TRIPS_FARE_CAP_SQL),
     (jobs.regression_inputs, jobs.REGRESSION_INPUTS_SQL),

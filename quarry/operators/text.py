@@ -38,14 +38,23 @@ def label_documents(docs: DataFrame, prefix: str = "AU") -> DataFrame:
     )
 
 
-def parse_category_links(lines: DataFrame) -> DataFrame:
+def parse_category_links(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """``"ID","CATEGORY"`` lines to (doc_id, category).
 
     Each line is split at every comma; the first two fields, with double quotes
     removed, are the id and the category. Lines without a comma are dropped, so a
     quoted category containing a comma is cut at it and a space after a comma stays.
+    With ``quoted=True`` the line is read as a CSV record instead, so a quoted category
+    keeps its commas.
     """
     line = F.col("line")
+    if quoted:
+        record = F.from_csv(line, "doc_id string, category string")
+        return (
+            lines.filter(line.contains(","))
+            .select(record.alias("r"))
+            .select(F.col("r.doc_id").alias("doc_id"), F.col("r.category").alias("category"))
+        )
     fields = F.split(line, ",")
     return lines.filter(line.contains(",")).select(
         F.translate(F.get(fields, 0), '"', "").alias("doc_id"),

@@ -149,7 +149,7 @@ def flight_weather_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-# --- Reference SQL over the views flight_records and weather_readings ---
+# --- The same results in portable SQL, over the views flight_records and weather_readings ---
 
 _MEASURE_CASTS = ",\n         ".join(f"CAST(TRY_CAST(trim({m}) AS FLOAT) AS DOUBLE) AS {m}" for m in MEASURES)
 _MEASURE_NOT_NULL = " AND ".join(f"{m} IS NOT NULL" for m in MEASURES)

@@ -199,7 +199,7 @@ def tfidf_category_prediction(spark: SparkSession, folder: str, out_dir: str | N
     return result
 
 
-# --- Reference SQL over the views doc_lines, category_lines, query_texts, probe_words ---
+# --- The same results in portable SQL, over the views doc_lines, category_lines, query_texts, probe_words ---
 
 _DOCS = """
 docs AS (

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the Parquet tables of a folder, and compare results."""
+"""Run the portable SQL statements of the jobs on DuckDB over the Parquet tables of a folder, and compare results."""
 
 from __future__ import annotations
 

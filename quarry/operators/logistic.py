@@ -19,7 +19,7 @@ where the update rule is applied, as in Spark ML's own optimisers.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -89,7 +89,6 @@ class Training:
     beta2: float = 0.999
     decay: str | float = "weights"
     seed: int = 7
-    extra: dict = field(default_factory=dict)
 
 
 @dataclass
@@ -123,7 +122,7 @@ def prepare_postings(postings: DataFrame) -> tuple[DataFrame, int, dict[int, int
             F.col("e.tf").alias("tf"),
         )
     )
-    return cut_lineage(prepared), n_docs, counts
+    return cut_lineage(prepared, "training_documents"), n_docs, counts
 
 
 PARTIAL_SCHEMA = StructType(
@@ -193,7 +192,7 @@ def loss_and_gradient(prepared: DataFrame, weights: np.ndarray, keep) -> tuple[f
                 loss = float(r.loss)
                 batch = int(r.docs)
     finally:
-        bc.unpersist()
+        bc.destroy()
     return loss, grad, batch
 
 

@@ -47,15 +47,15 @@ def build_index(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> Tex
 
     Texts are tokenized once: the per-document word counts are written once and every
     later step (vocabulary, frequencies, weights) reads them instead of the text. The
-    finished TF-IDF table is written too, since scoring reads it twice (postings and
-    norms) for every batch of queries.
+    finished TF-IDF table is written too, with each document's norm and a first-row
+    flag, since every batch of queries reads it.
     """
     lines = read_lines(spark, folder, "doc_lines")
     docs = text.parse_documents(spread(lines))
     terms = cut_lineage(text.doc_word_counts(docs), "terms")
     n_docs = lines.count()
     vocab, tf, idf, vectors = text.index_from_terms(terms, n_docs, size)
-    return TextIndex(lines, docs, vocab, n_docs, tf, idf, cut_lineage(vectors, "tfidf"))
+    return TextIndex(lines, docs, vocab, n_docs, tf, idf, cut_lineage(retrieval.with_norms(vectors), "tfidf"))
 
 
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return build_index(spark, folder).tfidf
+    return build_index(spark, folder).tfidf.select("doc_id", "pos", "tfidf")
 
 
 def export_tfidf_vectors(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

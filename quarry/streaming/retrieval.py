@@ -31,7 +31,6 @@ class StoredIndex:
     vocab: DataFrame
     idf: DataFrame
     tfidf: DataFrame
-    norms: DataFrame
     links: DataFrame
 
 
@@ -39,17 +38,17 @@ def store_index(spark: SparkSession, folder: str, out: str) -> StoredIndex:
     """Build the index once from ``doc_lines`` and ``category_lines`` and write it under ``out``."""
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    norms = retrieval.vector_norms(index.tfidf, "doc_id", "tfidf")
-    for name, df in (("vocab", index.vocab), ("idf", index.idf), ("tfidf", index.tfidf), ("norms", norms), ("links", links)):
+    names = ("vocab", "idf", "tfidf", "links")
+    for name, df in zip(names, (index.vocab, index.idf, index.tfidf, links)):
         write_table(df, f"{out}/index/{name}")
-    read = {n: spark.read.parquet(f"{out}/index/{n}") for n in ("vocab", "idf", "tfidf", "norms", "links")}
-    return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["norms"], read["links"])
+    read = {n: spark.read.parquet(f"{out}/index/{n}") for n in names}
+    return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"])
 
 
 def answer_queries(queries: DataFrame, index: StoredIndex, k: int = 10) -> DataFrame:
     """(query_id, rank, category, votes) for a table of queries against a stored index."""
     qv = retrieval.vectorize_queries(queries, index.vocab, index.idf)
-    near = retrieval.nearest_documents(qv, index.tfidf, k, index.norms)
+    near = retrieval.nearest_documents(qv, index.tfidf, k)
     votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
     return retrieval.predict_categories(votes, k)
 

@@ -258,10 +258,12 @@ def fit_logistic(prepared: DataFrame, n_docs: int, vocab_size: int, settings: Tr
 
 
 def history_frame(spark: SparkSession, result: TrainingResult) -> DataFrame:
+    """(iteration, cost) rows of a training run."""
     return spark.createDataFrame(result.history, HISTORY_SCHEMA)
 
 
 def weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """(pos, w): the weight vector as a table, one row per vocabulary position."""
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(weights)], WEIGHT_SCHEMA)
 
 

@@ -83,6 +83,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def top_words(docs: DataFrame, k: int = 10) -> DataFrame:
+    """(rank, word, n): the k most frequent words, ties by word."""
     return top_k(word_counts(docs), k, [F.col("n").desc(), F.col("word").asc()]).select("rank", "word", "n")
 
 
@@ -104,6 +105,7 @@ def build_vocabulary(counts: DataFrame, size: int = 20000) -> DataFrame:
 
 
 def vocabulary_tail(vocab: DataFrame, k: int = 20) -> DataFrame:
+    """The k vocabulary words with the highest positions, in descending position."""
     return vocab.orderBy(F.col("pos").desc()).limit(k)
 
 

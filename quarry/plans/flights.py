@@ -25,6 +25,7 @@ FEATURES = ops.FEATURES
 
 
 def prepare_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures from HIX keyed by (airport, day), with the delay typed."""
     return ops.prepare_flights(read_flights(spark, folder), ORIGIN)
 
 
@@ -36,10 +37,12 @@ def flight_rejects(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def prepare_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable weather readings keyed by (airport, day), with the 13 measures typed."""
     return ops.prepare_weather(read_weather(spark, folder))
 
 
 def distinct_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (airport, day, measures) weather rows."""
     return ops.distinct_weather(prepare_weather(spark, folder))
 
 
@@ -52,6 +55,7 @@ def _joined(spark: SparkSession, folder: str, with_row_id: bool = False) -> Data
 
 
 def join_flight_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every HIX departure paired with every distinct reading of its day."""
     return _joined(spark, folder)
 
 
@@ -63,6 +67,7 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete joined rows, each marked 'train' or 'test' (66/34, seeded)."""
     return _split(spark, folder)
 
 
@@ -75,6 +80,7 @@ class FlightModels:
 
 
 def fit_models(spark: SparkSession, folder: str, fit_net: bool = True, fit_kmeans: bool = True) -> FlightModels:
+    """The split plus the fitted 3-means and elastic-net models (either may be skipped)."""
     split = _split(spark, folder)
     train = split.filter(F.col("side") == "train").drop("side")
     test = split.filter(F.col("side") == "test").drop("side")
@@ -84,16 +90,19 @@ def fit_models(spark: SparkSession, folder: str, fit_net: bool = True, fit_kmean
 
 
 def fit_kmeans_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Centres and sizes of the three clusters fitted on the training rows."""
     m = fit_models(spark, folder, fit_net=False)
     return models.kmeans_centres(m.kmeans, FEATURES, spark)
 
 
 def assign_weather_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest fitted centre of every held-out row."""
     m = fit_models(spark, folder, fit_net=False)
     return models.assign_clusters(m.kmeans, m.test, FEATURES).select("airport", "day", "delay", "cluster")
 
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean squared-Euclidean silhouette of the held-out rows under the fitted clusters."""
     m = fit_models(spark, folder, fit_net=False)
     return models.silhouette(models.assign_clusters(m.kmeans, m.test, FEATURES), FEATURES)
 
@@ -114,11 +123,13 @@ def delay_by_weather_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_elastic_net_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients and intercept of the elastic-net delay regression (delay among its features)."""
     m = fit_models(spark, folder, fit_kmeans=False)
     return models.coefficients(m.net, FEATURES, spark)
 
 
 def elastic_net_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Objective value of the elastic-net fit at every recorded iteration."""
     m = fit_models(spark, folder, fit_kmeans=False)
     return models.objective_history(m.net, spark)
 

@@ -21,11 +21,13 @@ def _postings(spark: SparkSession, folder: str):
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Class sizes and balancing weights over documents with a term-frequency vector."""
     postings, _ = _postings(spark, folder)
     return logistic.class_weights(postings)
 
 
 def sample_minibatch(spark: SparkSession, folder: str, iteration: int = 0, seed: int = 7) -> DataFrame:
+    """The documents drawn into one iteration's mini-batch."""
     postings, _ = _postings(spark, folder)
     return logistic.sample_minibatch(postings, 50000, iteration, seed)
 
@@ -38,6 +40,7 @@ def logistic_loss_gradient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train(spark: SparkSession, folder: str, rule: str, lr: float = 0.01):
+    """Train the hand-built classifier with ``rule``; returns the result and the vocabulary."""
     postings, vocab = _postings(spark, folder)
     prepared, n_docs, _ = logistic.prepare_postings(postings)
     settings = logistic.Training(rule=rule, lr=lr)
@@ -50,22 +53,27 @@ def _history(spark: SparkSession, folder: str, rule: str, lr: float = 0.01) -> D
 
 
 def logistic_sgd(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost history of training with plain gradient steps."""
     return _history(spark, folder, "sgd")
 
 
 def logistic_nesterov(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost history of training with the Nesterov-style rule."""
     return _history(spark, folder, "nesterov")
 
 
 def logistic_adam(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost history of training with the Adam-style rule."""
     return _history(spark, folder, "adam")
 
 
 def logistic_adagrad(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost history of training with per-word adaptive steps."""
     return _history(spark, folder, "adagrad")
 
 
 def logistic_rmsprop(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost history of training with the RMSprop-style rule."""
     return _history(spark, folder, "rmsprop")
 
 

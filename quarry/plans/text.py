@@ -39,6 +39,7 @@ def documents(spark: SparkSession, folder: str, name: str = "doc_lines") -> Data
 
 
 def vocabulary(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> DataFrame:
+    """The ``size`` most frequent letter words of ``doc_lines``, numbered from 0."""
     return text.build_vocabulary(text.word_counts(documents(spark, folder)), size)
 
 
@@ -59,6 +60,7 @@ def build_index(spark: SparkSession, folder: str, size: int = INDEX_SIZE) -> Tex
 
 
 def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, text) of every document line; other lines are left out."""
     return documents(spark, folder)
 
 
@@ -71,22 +73,27 @@ def doc_line_rejects(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def label_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed documents with label 1 for ids starting with ``AU``."""
     return text.label_documents(documents(spark, folder))
 
 
 def parse_category_links(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, category) of every category line with a comma."""
     return text.parse_category_links(read_lines(spark, folder, "category_lines"))
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
+    """N for the inverse document frequency: every line of ``doc_lines``."""
     return text.corpus_size(read_lines(spark, folder, "doc_lines"))
 
 
 def tokenize_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased ASCII-letter words of every parsed document."""
     return text.tokenize_letters(documents(spark, folder))
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word over the corpus."""
     return text.word_counts(documents(spark, folder))
 
 
@@ -96,14 +103,17 @@ def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most frequent words of the corpus."""
     return text.top_words(documents(spark, folder))
 
 
 def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20,000-word vocabulary, numbered from 0."""
     return vocabulary(spark, folder, INDEX_SIZE)
 
 
 def vocabulary_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vocabulary words with the highest positions."""
     return text.vocabulary_tail(vocabulary(spark, folder, INDEX_SIZE))
 
 
@@ -113,26 +123,31 @@ def lookup_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, pos) for every occurrence of a vocabulary word."""
     docs = documents(spark, folder)
     return text.encode_tokens(docs, text.build_vocabulary(text.word_counts(docs), INDEX_SIZE))
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative frequency of every vocabulary word per doc_id."""
     docs = documents(spark, folder)
     return text.term_frequency(docs, text.build_vocabulary(text.word_counts(docs), INDEX_SIZE))
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of doc_ids containing every vocabulary word."""
     docs = documents(spark, folder)
     vocab = text.build_vocabulary(text.word_counts(docs), INDEX_SIZE)
     return text.document_frequency(text.term_frequency(docs, vocab), vocab)
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsmoothed ln(N / df) of every vocabulary word."""
     return build_index(spark, folder).idf
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The TF-IDF index: (doc_id, pos, tfidf)."""
     return build_index(spark, folder).tfidf.select("doc_id", "pos", "tfidf")
 
 
@@ -147,11 +162,13 @@ def export_tfidf_vectors(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def vectorize_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Query term frequencies weighted by the corpus IDF."""
     index = build_index(spark, folder)
     return retrieval.vectorize_queries(read_queries(spark, folder), index.vocab, index.idf)
 
 
 def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity of every query and document sharing a weighted word."""
     index = build_index(spark, folder)
     qv = retrieval.vectorize_queries(read_queries(spark, folder), index.vocab, index.idf)
     return retrieval.cosine_scores(qv, index.tfidf)
@@ -163,16 +180,19 @@ def _neighbors(spark: SparkSession, folder: str, index: TextIndex, k: int = 10)
 
 
 def nearest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest documents of every query."""
     return _neighbors(spark, folder, build_index(spark, folder))
 
 
 def neighbor_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category link of every query's nearest documents."""
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
     return retrieval.neighbor_categories(_neighbors(spark, folder, index), links)
 
 
 def category_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes per query and category from the nearest documents' links."""
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
     return retrieval.category_votes(retrieval.neighbor_categories(_neighbors(spark, folder, index), links))

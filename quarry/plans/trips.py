@@ -50,38 +50,47 @@ def trip_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_trips_toll_range(spark: SparkSession, folder: str, lo: float = 1.0, hi: float = 600.0) -> DataFrame:
+    """Valid trips with lo <= tolls < hi."""
     return trips.clean_trips_toll_range(read_trips(spark, folder), lo, hi)
 
 
 def clean_trips_fare_cap(spark: SparkSession, folder: str, max_fare: float = 15.0) -> DataFrame:
+    """Valid trips with numeric tolls and fare <= max_fare."""
     return trips.clean_trips_fare_cap(read_trips(spark, folder), max_fare)
 
 
 def regression_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Features and target of the four-feature regression."""
     return trips.regression_inputs(read_trips(spark, folder))
 
 
 def drivers_per_taxi(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct drivers per taxi over valid trips."""
     return trips.drivers_per_taxi(_valid(spark, folder))
 
 
 def approx_drivers_per_taxi(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct drivers per taxi estimated with fixed-size sketches."""
     return trips.approx_drivers_per_taxi(_valid(spark, folder))
 
 
 def driver_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip count and mean dollars per minute of every known driver."""
     return trips.driver_rates(_valid(spark, folder))
 
 
 def driver_rates_halving(spark: SparkSession, folder: str) -> DataFrame:
+    """Dollars per minute of every known driver by pairwise halving in pickup order."""
     return trips.driver_rates_halving(_valid(spark, folder))
 
 
 def top_taxis(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k taxis with the most distinct drivers."""
     return trips.top_taxis(_valid(spark, folder), k)
 
 
 def top_drivers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k drivers with the highest mean dollars per minute."""
     return trips.top_drivers(_valid(spark, folder), k)
 
 
@@ -116,6 +125,7 @@ def taxi_rankings(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def regression_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """n, Σx, Σy, Σx², Σxy of fare on distance over valid trips with numeric tolls."""
     return regression.regression_sums(trips.trips_with_tolls(read_trips(spark, folder)), "distance", "fare")
 
 

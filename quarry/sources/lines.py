@@ -23,8 +23,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``query_texts`` table (query_id, text)."""
     return read_table(spark, folder, "query_texts", QUERY_SCHEMA)
 
 
 def read_probe_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``probe_words`` table (word)."""
     return read_table(spark, folder, "probe_words", WORD_SCHEMA)

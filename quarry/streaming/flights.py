@@ -25,6 +25,7 @@ def flight_weather_stream(flights: DataFrame, weather: DataFrame, out: str) -> N
 
 
 def streaming_flight_weather(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream ``flight_records`` through the weather join; returns the rows appended."""
     out = out_dir or new_work_dir(spark, "streaming_flight_weather")
     write_table(distinct_weather(spark, folder), f"{out}/weather")
     weather = spark.read.parquet(f"{out}/weather")

@@ -63,6 +63,7 @@ def query_stream_answers(queries: DataFrame, index: StoredIndex, out: str) -> No
 
 
 def streaming_query_categories(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the index once, then answer ``query_texts`` as a stream; returns all answers."""
     out = out_dir or new_work_dir(spark, "streaming_query_categories")
     index = store_index(spark, folder, out)
     query_stream_answers(stream_table(spark, folder, "query_texts", QUERY_SCHEMA), index, out)

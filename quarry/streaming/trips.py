@@ -19,6 +19,7 @@ from quarry.streaming.runner import latest_per_key, read_or_empty, run_available
 
 
 def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """``taxi_trips`` files of ``folder`` as a stream under the declared schema."""
     return stream_table(spark, folder, "taxi_trips", TRIP_SCHEMA, max_files)
 
 
@@ -43,11 +44,13 @@ def ingest_trip_stream(raw: DataFrame, out: str) -> None:
 
 
 def ingested_trips(spark: SparkSession, out: str) -> DataFrame:
+    """Valid trips appended so far by :func:`ingest_trip_stream`."""
     checked = spark.read.parquet(f"{out}/checked")
     return checked.filter(F.col("outcome") == "valid").select(*ops.VALID_COLUMNS)
 
 
 def streaming_trip_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest ``taxi_trips`` as a stream; returns the valid trips appended."""
     out = out_dir or new_work_dir(spark, "streaming_trip_ingest")
     ingest_trip_stream(trip_stream(spark, folder), out)
     return ingested_trips(spark, out)
@@ -65,10 +68,12 @@ def drivers_per_taxi_stream(raw: DataFrame, out: str) -> None:
 
 
 def current_drivers_per_taxi(spark: SparkSession, out: str) -> DataFrame:
+    """The latest distinct-driver count of every taxi in the changelog."""
     return latest_per_key(spark.read.parquet(f"{out}/updates"), ["medallion"], ["n_drivers"])
 
 
 def streaming_drivers_per_taxi(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Running distinct drivers per taxi over ``taxi_trips`` as a stream."""
     out = out_dir or new_work_dir(spark, "streaming_drivers_per_taxi")
     drivers_per_taxi_stream(trip_stream(spark, folder), out)
     return current_drivers_per_taxi(spark, out)
@@ -89,11 +94,13 @@ def driver_rates_stream(raw: DataFrame, out: str) -> None:
 
 
 def current_driver_rates(spark: SparkSession, out: str) -> DataFrame:
+    """The latest trip count and mean rate of every driver in the changelog."""
     latest = latest_per_key(spark.read.parquet(f"{out}/updates"), ["hack_license"], ["n_trips", "rate_sum"])
     return latest.select("hack_license", "n_trips", (F.col("rate_sum") / F.col("n_trips")).alias("rate"))
 
 
 def streaming_driver_rates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Running mean dollars per minute per driver over ``taxi_trips`` as a stream."""
     out = out_dir or new_work_dir(spark, "streaming_driver_rates")
     driver_rates_stream(trip_stream(spark, folder), out)
     return current_driver_rates(spark, out)
@@ -122,6 +129,7 @@ def top_drivers_stream(raw: DataFrame, out: str, k: int = 10) -> None:
 
 
 def streaming_top_drivers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Live top-10 drivers over ``taxi_trips`` as a stream; returns the final list."""
     out = out_dir or new_work_dir(spark, "streaming_top_drivers")
     top_drivers_stream(trip_stream(spark, folder), out)
     return read_or_empty(spark, f"{out}/top", TOP_SCHEMA)

@@ -164,3 +164,42 @@ def test_approx_drivers_within_bounds(spark, odd):
             assert approx[m] == n
         else:
             assert abs(approx[m] - n) <= 0.05 * n
+
+
+def test_skewed_driver_beyond_fold_depth(spark):
+    """One driver with far more trips than the fold keeps, many exact copies and one hot taxi."""
+    import datetime
+
+    from quarry.sources.trips import TRIP_SCHEMA
+
+    base = datetime.datetime(2023, 3, 1)
+    rows = []
+    # Made-up trips: driver HOT drives 2,600 distinct trips plus 400 copies of one trip.
+    for i in range(2600):
+        secs = 61 + (i * 37) % 900
+        total = 3 + (i * 13) % 50
+        rows.append(("TAXI0", "HOT", base + datetime.timedelta(minutes=i), secs, total))
+    rows += [("TAXI0", "HOT", base + datetime.timedelta(minutes=10), 120, 9)] * 400
+    rows += [("TAXI0", f"D{i % 40}", base + datetime.timedelta(hours=i), 300, 10 + i % 7) for i in range(200)]
+    rows += [(f"T{i}", "SOLO", base + datetime.timedelta(days=i % 20), 100, 5) for i in range(30)]
+    df = spark.createDataFrame(
+        [
+            (m, d, t, None, str(s), "1.0", None, None, None, None, "CSH", "5", 0.0, 0.0, 0.0, "0", str(tot))
+            for m, d, t, s, tot in rows
+        ],
+        TRIP_SCHEMA,
+    ).repartition(6)
+    valid = ops.valid_trips(df)
+    got = {r.hack_license: (r.n_trips, r.rate) for r in ops.driver_rates_halving(valid).collect()}
+    by_driver = {}
+    for m, d, t, s, tot in rows:
+        by_driver.setdefault(d, []).append((t, tot / (s / 60.0)))
+    for d, trips in by_driver.items():
+        acc = None
+        for _, r in sorted(trips):
+            acc = r if acc is None else (acc + r) / 2
+        n, rate = got[d]
+        assert n == len(trips)
+        assert rate == pytest.approx(acc, rel=1e-12)
+    taxis = {r.medallion: r.n_drivers for r in ops.drivers_per_taxi(valid).collect()}
+    assert taxis["TAXI0"] == 41 and taxis["T3"] == 1

@@ -174,9 +174,12 @@ def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.cosine_scores(qv, index.tfidf)
 
 
-def _neighbors(spark: SparkSession, folder: str, index: TextIndex, k: int = 10) -> DataFrame:
+def _neighbors(spark: SparkSession, folder: str, index: TextIndex, k: int = 10, written: bool = False) -> DataFrame:
     qv = retrieval.vectorize_queries(read_queries(spark, folder), index.vocab, index.idf)
-    return retrieval.nearest_documents(qv, index.tfidf, k)
+    near = retrieval.nearest_documents(qv, index.tfidf, k)
+    # Written once when later steps join against it: its size is then known without
+    # recomputing the search.
+    return cut_lineage(near, "neighbors") if written else near
 
 
 def nearest_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,14 +191,14 @@ def neighbor_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every category link of every query's nearest documents."""
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    return retrieval.neighbor_categories(_neighbors(spark, folder, index), links)
+    return retrieval.neighbor_categories(_neighbors(spark, folder, index, written=True), links)
 
 
 def category_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Votes per query and category from the nearest documents' links."""
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    return retrieval.category_votes(retrieval.neighbor_categories(_neighbors(spark, folder, index), links))
+    return retrieval.category_votes(retrieval.neighbor_categories(_neighbors(spark, folder, index, written=True), links))
 
 
 def tfidf_category_prediction(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -208,7 +211,7 @@ def tfidf_category_prediction(spark: SparkSession, folder: str, out_dir: str | N
     index = build_index(spark, folder)
     write_table(index.vocab, f"{out}/vocabulary")
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    votes = retrieval.category_votes(retrieval.neighbor_categories(_neighbors(spark, folder, index), links))
+    votes = retrieval.category_votes(retrieval.neighbor_categories(_neighbors(spark, folder, index, written=True), links))
     predicted = retrieval.predict_categories(votes, 10)
     write_table(predicted, f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")

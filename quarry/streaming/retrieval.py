@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from quarry.operators import retrieval, text
 from quarry.plans.text import INDEX_SIZE, build_index
-from quarry.session import new_work_dir
+from quarry.session import cut_lineage, new_work_dir
 from quarry.sources.lines import LINE_SCHEMA, QUERY_SCHEMA, read_lines
 from quarry.sources.sinks import write_table
 from quarry.streaming.runner import read_or_empty, run_available, stream_table, write_batch
@@ -48,7 +48,7 @@ def store_index(spark: SparkSession, folder: str, out: str) -> StoredIndex:
 def answer_queries(queries: DataFrame, index: StoredIndex, k: int = 10) -> DataFrame:
     """(query_id, rank, category, votes) for a table of queries against a stored index."""
     qv = retrieval.vectorize_queries(queries, index.vocab, index.idf)
-    near = retrieval.nearest_documents(qv, index.tfidf, k)
+    near = cut_lineage(retrieval.nearest_documents(qv, index.tfidf, k), "neighbors")
     votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
     return retrieval.predict_categories(votes, k)
 

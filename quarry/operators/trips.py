@@ -154,6 +154,17 @@ def driver_rates(valid: DataFrame) -> DataFrame:
     )
 
 
+def driver_hourly_rates(valid: DataFrame) -> DataFrame:
+    """(hack_license, hour, n_trips, rate): mean dollars per minute per driver and pickup hour.
+
+    hour is the hour of day of the pickup (0-23; null when the pickup time is missing).
+    A partially aggregated group-by, so a driver with most of the trips is spread over
+    every task before the shuffle.
+    """
+    rates = trip_rates(valid).withColumn("hour", F.hour("pickup_datetime"))
+    return rates.groupBy("hack_license", "hour").agg(F.count(F.lit(1)).alias("n_trips"), F.avg("rate").alias("rate"))
+
+
 def driver_rates_halving(valid: DataFrame) -> DataFrame:
     """Per-driver rate folded by repeated pairwise averaging in pickup order.
 

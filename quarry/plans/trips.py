@@ -79,6 +79,11 @@ def driver_rates(spark: SparkSession, folder: str) -> DataFrame:
     return trips.driver_rates(_valid(spark, folder))
 
 
+def driver_earnings_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean dollars per minute of every known driver by hour of pickup, to see when drivers earn most."""
+    return trips.driver_hourly_rates(_valid(spark, folder))
+
+
 def driver_rates_halving(spark: SparkSession, folder: str) -> DataFrame:
     """Dollars per minute of every known driver by pairwise halving in pickup order."""
     return trips.driver_rates_halving(_valid(spark, folder))
@@ -208,6 +213,12 @@ SELECT hack_license, CAST(count(*) AS BIGINT) AS n_trips, avg(total / (seconds /
 FROM ({VALID_TRIPS_SQL}) v WHERE hack_license IS NOT NULL GROUP BY hack_license
 """
 
+DRIVER_EARNINGS_BY_HOUR_SQL = f"""
+SELECT hack_license, CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_trips,
+       avg(total / (seconds / 60.0)) AS rate
+FROM ({VALID_TRIPS_SQL}) v WHERE hack_license IS NOT NULL GROUP BY ALL
+"""
+
 DRIVER_RATES_HALVING_SQL = f"""
 WITH r AS (
   SELECT hack_license, total / (seconds / 60.0) AS rate,

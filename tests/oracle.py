@@ -16,7 +16,9 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=columns, dtype=object)
 
 
 def _norm(v):
@@ -44,16 +46,20 @@ def _key(row):
     return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
 
 
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df[list(columns)].itertuples(index=False)), key=_key)
+def rows_of(df, columns) -> list[tuple]:
+    """Rows of a Spark or pandas frame, normalised and sorted (Spark rows keep their Python types)."""
+    if isinstance(df, pd.DataFrame):
+        raw = df[list(columns)].itertuples(index=False)
+    else:
+        raw = (tuple(r) for r in df.select(*columns).collect())
+    return sorted((tuple(_norm(v) for v in r) for r in raw), key=_key)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-9):
-    """Order-insensitive comparison of a Spark result with a pandas frame; floats within tolerance."""
+def assert_same_rows(spark_df, expected, rel=1e-9, abs_tol=1e-9):
+    """Order-insensitive comparison of a Spark result with a Spark or pandas frame; floats within tolerance."""
     columns = spark_df.columns
-    got = spark_df.toPandas()
     assert list(expected.columns) == columns, (list(expected.columns), columns)
-    a = rows_of(got, columns)
+    a = rows_of(spark_df, columns)
     b = rows_of(expected, columns)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for ra, rb in zip(a, b):

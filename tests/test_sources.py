@@ -18,7 +18,7 @@ def test_trip_csv_round_trip(spark, odd, tmp_out):
     raw.write.option("header", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     back = read_trip_csv(spark, path)
     assert back.columns == TRIP_COLUMNS
-    assert_same_rows(trip_ops.valid_trips(back), trip_ops.valid_trips(raw).toPandas())
+    assert_same_rows(trip_ops.valid_trips(back), trip_ops.valid_trips(raw))
     assert trip_ops.trip_rejects(back).count() == trip_ops.trip_rejects(raw).count()
 
 
@@ -49,11 +49,11 @@ def test_header_csv_round_trip(spark, odd, tmp_out):
         back = read_header_csv(spark, path)
         assert set(back.columns) == set(raw.columns)
         if table == "flights":
-            assert_same_rows(flight_ops.prepare_flights(back), flight_ops.prepare_flights(raw).toPandas())
+            assert_same_rows(flight_ops.prepare_flights(back), flight_ops.prepare_flights(raw))
         else:
             # CSV cannot tell an empty string from a null, so compare against blanks read as nulls.
             blank_as_null = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
-            assert_same_rows(flight_ops.prepare_weather(back.select(*raw.columns)), flight_ops.prepare_weather(blank_as_null).toPandas())
+            assert_same_rows(flight_ops.prepare_weather(back.select(*raw.columns)), flight_ops.prepare_weather(blank_as_null))
 
 
 def test_corpus_text_round_trip(spark, odd, tmp_out):
@@ -61,7 +61,7 @@ def test_corpus_text_round_trip(spark, odd, tmp_out):
     path = f"{tmp_out}/corpus"
     lines.write.text(path)
     back = read_text_lines(spark, path)
-    assert_same_rows(text_ops.parse_documents(back), text_ops.parse_documents(lines).toPandas())
+    assert_same_rows(text_ops.parse_documents(back), text_ops.parse_documents(lines))
     cats = spark.read.parquet(f"{odd}/category_lines.parquet")
     cats.write.text(f"{tmp_out}/cats")
     assert_same_rows(

@@ -57,7 +57,7 @@ def test_ingest_resumes_and_replays_without_duplicates(spark, odd, tmp_out):
     strips.ingest_trip_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out)
     got = strips.ingested_trips(spark, out)
     expected = trip_ops.valid_trips(spark.read.parquet(f"{odd}/taxi_trips.parquet"))
-    assert_same_rows(got, expected.toPandas())
+    assert_same_rows(got, expected)
     checked = spark.read.parquet(f"{out}/checked")
     assert checked.count() == spark.read.parquet(f"{odd}/taxi_trips.parquet").count()
 
@@ -76,15 +76,15 @@ def test_running_aggregates_survive_restart(spark, odd, tmp_out):
     _arrive(rest)
     for fn, out in runs:
         fn(stream_files(spark, src, TRIP_SCHEMA, max_files=2), out)
-    assert_same_rows(strips.current_drivers_per_taxi(spark, outs["taxis"]), trip_jobs.drivers_per_taxi(spark, odd).toPandas())
-    assert_same_rows(strips.current_driver_rates(spark, outs["rates"]), trip_jobs.driver_rates(spark, odd).toPandas())
+    assert_same_rows(strips.current_drivers_per_taxi(spark, outs["taxis"]), trip_jobs.drivers_per_taxi(spark, odd))
+    assert_same_rows(strips.current_driver_rates(spark, outs["rates"]), trip_jobs.driver_rates(spark, odd))
     top = spark.read.parquet(f"{outs['top']}/top")
-    assert_same_rows(top, trip_jobs.top_drivers(spark, odd).toPandas())
+    assert_same_rows(top, trip_jobs.top_drivers(spark, odd))
 
 
 def test_registered_trip_streams(spark, sf0001):
-    assert_same_rows(strips.streaming_trip_ingest(spark, sf0001), trip_ops.valid_trips(spark.read.parquet(f"{sf0001}/taxi_trips.parquet")).toPandas())
-    assert_same_rows(strips.streaming_top_drivers(spark, sf0001), trip_jobs.top_drivers(spark, sf0001).toPandas())
+    assert_same_rows(strips.streaming_trip_ingest(spark, sf0001), trip_ops.valid_trips(spark.read.parquet(f"{sf0001}/taxi_trips.parquet")))
+    assert_same_rows(strips.streaming_top_drivers(spark, sf0001), trip_jobs.top_drivers(spark, sf0001))
 
 
 def test_query_stream_matches_batch(spark, sf001, tmp_out):
@@ -97,7 +97,7 @@ def test_query_stream_matches_batch(spark, sf001, tmp_out):
     _drop_last_commit(out)
     sretrieval.query_stream_answers(stream_files(spark, src, QUERY_SCHEMA, max_files=1), index, out)
     got = spark.read.parquet(f"{out}/answers").select("query_id", "rank", "category", "votes")
-    assert_same_rows(got, text_jobs.tfidf_category_prediction(spark, sf001).toPandas())
+    assert_same_rows(got, text_jobs.tfidf_category_prediction(spark, sf001))
 
 
 def test_flight_stream_matches_batch(spark, odd, tmp_out):
@@ -109,7 +109,7 @@ def test_flight_stream_matches_batch(spark, odd, tmp_out):
     _arrive(rest)
     sflights.flight_weather_stream(stream_files(spark, src, FLIGHT_SCHEMA, max_files=1), weather, out)
     got = spark.read.parquet(f"{out}/joined")
-    assert_same_rows(got, flight_jobs.join_flight_weather(spark, odd).toPandas())
+    assert_same_rows(got, flight_jobs.join_flight_weather(spark, odd))
 
 
 @pytest.mark.parametrize("mode", ["merge", "replace"])
@@ -122,7 +122,7 @@ def test_index_upsert(spark, sf0001, tmp_out, mode):
     sretrieval.index_line_stream(stream_files(spark, src, LINE_SCHEMA, max_files=1), out)
     got = sretrieval.current_index(spark, out, mode)
     if mode == "merge":
-        assert_same_rows(got, text_jobs.tfidf_vectors(spark, sf0001).toPandas())
+        assert_same_rows(got, text_jobs.tfidf_vectors(spark, sf0001))
     else:
         assert got.count() > 0
 

@@ -9,6 +9,7 @@ CASES = [
     (jobs.drivers_per_taxi, jobs.DRIVERS_PER_TAXI_SQL),
     (jobs.driver_rates, jobs.DRIVER_RATES_SQL),
     (jobs.driver_rates_halving, jobs.DRIVER_RATES_HALVING_SQL),
+    (jobs.driver_earnings_by_hour, jobs.DRIVER_EARNINGS_BY_HOUR_SQL),
     (jobs.top_taxis, jobs.TOP_TAXIS_SQL),
     (jobs.top_drivers, jobs.TOP_DRIVERS_SQL),
     (jobs.trip_rejects, jobs.TRIP_REJECTS_SQL),

@@ -161,17 +161,29 @@ def format_number(v) -> F.Column:
 def dense_lines(vectors: DataFrame, size: int, id_col: str = "doc_id", pos_col: str = "pos", value_col: str = "tfidf") -> DataFrame:
     """(id, line): ``id,v0,...,v{size-1}`` with 0 where a position is absent.
 
-    Each document's entries (at most ``size``) are gathered into a map and the dense
-    line is generated from it, so no dense array is ever shuffled.
+    Each document's entries (at most ``size``) are gathered and sorted by position; the
+    line is then assembled from the entries, with runs of zeros for the gaps, so the
+    work per document grows with its length and the vector size, and no dense array is
+    ever built or shuffled.
     """
+    if size <= 0:
+        return vectors.select(id_col).distinct().select(id_col, F.col(id_col).alias("line"))
     entries = vectors.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(pos_col), F.col(value_col)))).alias("m")
+        F.array_sort(F.collect_list(F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))).alias("e")
     )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: format_number(F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))),
+    e = F.col("e")
+
+    def piece(entry, i):
+        previous_end = F.when(i == 0, F.lit(0)).otherwise(F.element_at(e, i).getField("p") + 1)
+        return F.concat(F.repeat(F.lit("0,"), entry.getField("p") - previous_end), format_number(entry.getField("v")))
+
+    last = F.element_at(e, -1).getField("p")
+    line = F.concat(
+        F.col(id_col),
+        F.lit(","),
+        F.array_join(F.transform(e, piece), ","),
+        F.repeat(F.lit(",0"), F.lit(size - 1) - last),
     )
-    line = F.concat_ws(",", F.col(id_col), F.array_join(values, ",")) if size > 0 else F.col(id_col)
     return entries.select(id_col, line.alias("line"))
 
 

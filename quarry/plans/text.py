@@ -156,7 +156,7 @@ def export_tfidf_vectors(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or new_work_dir(spark, "export_tfidf_vectors")
     index = build_index(spark, folder)
     size = index.vocab.count()
-    lines = text.dense_lines(index.tfidf, size)
+    lines = cut_lineage(text.dense_lines(index.tfidf, size), "dense_lines")
     write_text_folder(lines, f"{out}/vectors", "line")
     return lines
 

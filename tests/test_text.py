@@ -123,3 +123,15 @@ def test_frequent_words_small_capacity(spark):
     assert 400 <= got["a"] <= 400 + 0.02 * total
     assert 160 <= got["b"] <= 160 + 0.02 * total
     assert set(got) == {"a", "b"}
+
+
+def test_dense_lines_edges(spark):
+    vectors = spark.createDataFrame(
+        [("a", 0, 1.5), ("a", 3, 0.25), ("b", 4, 2.0), ("c", 2, 0.0), ("c", 1, 1e-05)],
+        "doc_id string, pos int, tfidf double",
+    )
+    got = {r.doc_id: r.line for r in ops.dense_lines(vectors, 5).collect()}
+    assert got["a"] == "a,1.5,0,0,0.25,0"
+    assert got["b"] == "b,0,0,0,0,2.0"
+    assert got["c"].split(",")[0:4] == ["c", "0", "1.0E-5", "0"] and got["c"].count(",") == 5
+    assert [float(x) for x in got["c"].split(",")[1:]] == [0.0, 1e-05, 0.0, 0.0, 0.0]

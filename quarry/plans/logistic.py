@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import logistic, text
-from quarry.plans.text import CLASSIFIER_SIZE, _index_ctes, documents
+from quarry.plans.text import CLASSIFIER_SIZE, index_sql_prefix, documents
 
 MOMENTUM_STEP = 0.001
 
@@ -89,7 +89,7 @@ def top_coefficient_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Class weights, as portable SQL over the view doc_lines.
-CLASS_WEIGHTS_SQL = _index_ctes(CLASSIFIER_SIZE) + """
+CLASS_WEIGHTS_SQL = index_sql_prefix(CLASSIFIER_SIZE) + """
 , docs_l AS (SELECT DISTINCT doc_id, CAST(starts_with(doc_id, 'AU') AS INTEGER) AS label FROM tf),
 per AS (SELECT label, CAST(count(*) AS BIGINT) AS n FROM docs_l GROUP BY label)
 SELECT label, n, (SELECT sum(n) FROM per) / (2.0 * n) AS weight FROM per

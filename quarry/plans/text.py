@@ -242,7 +242,8 @@ word_counts AS (SELECT word, CAST(count(*) AS BIGINT) AS n FROM occ GROUP BY wor
 """
 
 
-def _index_ctes(size: int) -> str:
+def index_sql_prefix(size: int) -> str:
+    """The WITH clause that builds the retrieval index in SQL, for a vocabulary of ``size`` words."""
     return f"""WITH {_DOCS},
 vocab AS (
   SELECT word, CAST(row_number() OVER (ORDER BY n DESC, word) - 1 AS INTEGER) AS pos
@@ -291,7 +292,7 @@ votes AS (SELECT query_id, category, CAST(count(*) AS BIGINT) AS votes FROM ncat
 """
 
 
-_I = _index_ctes(INDEX_SIZE)
+_I = index_sql_prefix(INDEX_SIZE)
 
 PARSE_DOCUMENTS_SQL = f"WITH {_DOCS} SELECT doc_id, text FROM docs"
 DOC_LINE_REJECTS_SQL = """
@@ -308,7 +309,7 @@ ORDER BY n DESC, word LIMIT 10"""
 BUILD_VOCABULARY_SQL = _I + "SELECT word, pos FROM vocab"
 VOCABULARY_TAIL_SQL = _I + "SELECT word, pos FROM vocab ORDER BY pos DESC LIMIT 20"
 LOOKUP_WORDS_SQL = (
-    _index_ctes(CLASSIFIER_SIZE)
+    index_sql_prefix(CLASSIFIER_SIZE)
     + "SELECT p.word, CAST(coalesce(v.pos, -1) AS INTEGER) AS pos FROM probe_words p LEFT JOIN vocab v ON p.word = v.word"
 )
 ENCODE_TOKENS_SQL = _I + "SELECT doc_id, pos FROM encoded"

@@ -20,9 +20,16 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str = "parquet",
+    max_files: int | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Stream every file arriving in directory ``path`` under a declared schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path)

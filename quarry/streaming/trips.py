@@ -15,7 +15,7 @@ from quarry.session import new_work_dir
 from quarry.sources.trips import TRIP_SCHEMA
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from quarry.streaming.runner import latest_per_key, read_or_empty, run_available, stream_table, write_batch
+from quarry.streaming.runner import latest_per_key, read_or_empty, run_available, stream_files, stream_table, write_batch
 
 
 def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -23,6 +23,15 @@ def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None)
     return stream_table(spark, folder, "taxi_trips", TRIP_SCHEMA, max_files)
 
 
+# Reader options of headerless trip CSV files.
+TRIP_CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
+
+def trip_csv_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Headerless trip CSV files arriving in ``path``, under the declared 17-field schema."""
+    return stream_files(spark, path, TRIP_SCHEMA, "csv", max_files, TRIP_CSV_OPTIONS)
+
+
 def _valid_stream(raw: DataFrame) -> DataFrame:
     return ops.check_trips(raw).filter(F.col("reason").isNull()).select(*ops.VALID_COLUMNS)
 

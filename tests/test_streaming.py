@@ -142,3 +142,19 @@ def test_index_replace_keeps_newest_lines(spark, tmp_out):
     assert replaced == {("1", "gamma"), ("2", "beta")}
     merged = {(r.doc_id, r.word) for r in sretrieval.current_terms(spark, out, "merge").collect()}
     assert merged == {("1", "alpha"), ("1", "beta"), ("1", "gamma"), ("2", "beta")}
+
+
+def test_ingest_from_arriving_csv_files(spark, odd, tmp_out):
+    raw = spark.read.parquet(f"{odd}/taxi_trips.parquet")
+    src = f"{tmp_out}/csv"
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.write.option("header", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{tmp_out}/stage{i}")
+    import shutil
+
+    os.makedirs(src)
+    for i in range(3):
+        for f in glob.glob(f"{tmp_out}/stage{i}/part-*.csv"):
+            shutil.copy(f, f"{src}/{i}-{os.path.basename(f)}")
+        strips.ingest_trip_stream(strips.trip_csv_stream(spark, src, max_files=2), f"{tmp_out}/run")
+    got = strips.ingested_trips(spark, f"{tmp_out}/run")
+    assert_same_rows(got, trip_ops.valid_trips(raw))

@@ -65,10 +65,20 @@ def streaming_trip_ingest(spark: SparkSession, folder: str, out_dir: str | None
     return ingested_trips(spark, out)
 
 
-def drivers_per_taxi_stream(raw: DataFrame, out: str) -> None:
-    """Running exact distinct-driver count per taxi, written as a changelog of updated taxis."""
-    pairs = _valid_stream(raw).select("medallion", "hack_license").dropDuplicates(["medallion", "hack_license"])
-    counts = pairs.groupBy("medallion").agg(F.count("hack_license").alias("n_drivers"))
+def drivers_per_taxi_stream(raw: DataFrame, out: str, approx: bool = False, lg_k: int = 14) -> None:
+    """Running distinct-driver count per taxi, written as a changelog of updated taxis.
+
+    Exact by default: the state holds every distinct (taxi, driver) pair. With
+    ``approx=True`` the state holds one fixed-size HyperLogLog sketch per taxi instead,
+    bounded whatever the number of drivers.
+    """
+    valid = _valid_stream(raw).select("medallion", "hack_license")
+    if approx:
+        sketches = valid.groupBy("medallion").agg(F.hll_sketch_agg("hack_license", lg_k).alias("sketch"))
+        counts = sketches.select("medallion", F.hll_sketch_estimate("sketch").alias("n_drivers"))
+    else:
+        pairs = valid.dropDuplicates(["medallion", "hack_license"])
+        counts = pairs.groupBy("medallion").agg(F.count("hack_license").alias("n_drivers"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/updates", batch_id)

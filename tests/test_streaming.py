@@ -158,3 +158,17 @@ def test_ingest_from_arriving_csv_files(spark, odd, tmp_out):
         strips.ingest_trip_stream(strips.trip_csv_stream(spark, src, max_files=2), f"{tmp_out}/run")
     got = strips.ingested_trips(spark, f"{tmp_out}/run")
     assert_same_rows(got, trip_ops.valid_trips(raw))
+
+
+def test_sketch_state_stream(spark, odd, tmp_out):
+    src = f"{tmp_out}/src"
+    rest = _split_into(f"{odd}/taxi_trips.parquet", src, 4, 2)
+    out = f"{tmp_out}/run"
+    strips.drivers_per_taxi_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out, approx=True)
+    _arrive(rest)
+    strips.drivers_per_taxi_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out, approx=True)
+    got = {r.medallion: r.n_drivers for r in strips.current_drivers_per_taxi(spark, out).collect()}
+    exact = {r.medallion: r.n_drivers for r in trip_jobs.drivers_per_taxi(spark, odd).collect()}
+    assert got.keys() == exact.keys()
+    for m, n in exact.items():
+        assert got[m] == n if n < 20 else abs(got[m] - n) <= 0.05 * n

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators import textmodels
 from quarry.plans import classifiers as jobs
-from tests.oracle import run_sql
 
 # Spark's default English stop list has 181 words.
 STOP_COUNT = 181

@@ -295,6 +295,7 @@ votes AS (SELECT query_id, category, CAST(count(*) AS BIGINT) AS votes FROM ncat
 _I = index_sql_prefix(INDEX_SIZE)
 
 PARSE_DOCUMENTS_SQL = f"WITH {_DOCS} SELECT doc_id, text FROM docs"
+TOKENIZE_LETTERS_SQL = f"WITH {_DOCS} SELECT doc_id, words FROM words"
 DOC_LINE_REJECTS_SQL = """
 SELECT line, CASE WHEN NOT contains(line, 'id="') THEN 'id' WHEN NOT contains(line, '" url=') THEN 'url' ELSE 'text' END AS reason
 FROM doc_lines WHERE NOT (contains(line, 'id="') AND contains(line, '" url=') AND contains(line, '">'))

@@ -107,3 +107,30 @@ def test_auc_matches_pairwise_count(spark, features):
     labels = [int(r.label) for r in scored]
     assert roc == pytest.approx(_brute_auc(scores, labels), abs=1e-9)
     assert 0.0 <= pr <= 1.0
+
+
+def test_stop_list_constant_matches_spark(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    assert jobs.ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
+
+
+def _as_lists(df):
+    return sorted((r[0], tuple(r[1])) for r in df)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_whitespace_pipeline_matches_sql(spark, request, which):
+    from tests.oracle import assert_same_rows, run_sql
+
+    folder = request.getfixturevalue(which)
+    for job, sql in ((jobs.tokenize_whitespace, jobs.TOKENIZE_WHITESPACE_SQL), (jobs.remove_stop_words, jobs.REMOVE_STOP_WORDS_SQL)):
+        got = _as_lists(tuple(r) for r in job(spark, folder).collect())
+        expected = _as_lists(tuple(r) for r in run_sql(folder, sql).itertuples(index=False))
+        assert got == expected
+    for job, sql in (
+        (jobs.top_content_words, jobs.TOP_CONTENT_WORDS_SQL),
+        (jobs.count_vectorize, jobs.COUNT_VECTORIZE_SQL),
+        (jobs.featurize_text, jobs.FEATURIZE_TEXT_SQL),
+    ):
+        assert_same_rows(job(spark, folder), run_sql(folder, sql))

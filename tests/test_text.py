@@ -38,7 +38,7 @@ def test_text_jobs_match_sql(spark, request, which, job, sql):
 
 def test_tokenize_letters(spark, odd):
     got = jobs.tokenize_letters(spark, odd)
-    expected = run_sql(odd, "WITH " + jobs._DOCS + " SELECT doc_id, words FROM words")
+    expected = run_sql(odd, jobs.TOKENIZE_LETTERS_SQL)
     a = sorted((r.doc_id, tuple(r.words)) for r in got.collect())
     b = sorted((r.doc_id, tuple(r.words)) for r in expected.itertuples())
     assert a == b

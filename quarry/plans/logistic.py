@@ -94,3 +94,18 @@ CLASS_WEIGHTS_SQL = index_sql_prefix(CLASSIFIER_SIZE) + """
 per AS (SELECT label, CAST(count(*) AS BIGINT) AS n FROM docs_l GROUP BY label)
 SELECT label, n, (SELECT sum(n) FROM per) / (2.0 * n) AS weight FROM per
 """
+
+# Full-batch cost and gradient at zero weights (σ(0) = 1/2), as portable SQL over the view doc_lines.
+LOGISTIC_LOSS_GRADIENT_SQL = index_sql_prefix(CLASSIFIER_SIZE) + """
+, docs_l AS (SELECT DISTINCT doc_id, CAST(starts_with(doc_id, 'AU') AS INTEGER) AS label FROM tf),
+per AS (SELECT label, count(*) AS n FROM docs_l GROUP BY label),
+tot AS (SELECT sum(n)::DOUBLE AS d FROM per),
+cw AS (SELECT label, d / (2.0 * n) AS c FROM per, tot),
+g AS (
+  SELECT t.pos, sum(cw.c * (0.5 - l.label) * t.tf) AS gsum
+  FROM tf t JOIN docs_l l USING (doc_id) JOIN cw USING (label) GROUP BY t.pos
+),
+loss AS (SELECT ln(2) * sum(cw.c) AS total FROM docs_l JOIN cw USING (label))
+SELECT v.pos, v.word, coalesce(g.gsum, 0) / tot.d AS gradient, loss.total / tot.d AS cost
+FROM vocab v LEFT JOIN g USING (pos), tot, loss
+"""

@@ -59,10 +59,56 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def latest_per_key(changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest_per_key(changes: DataFrame, key: Sequence[str], values: Sequence[str], keep_batch: bool = False) -> DataFrame:
     """The newest row of every key in a changelog written by :func:`write_batch`."""
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return changes.groupBy(*key).agg(newest).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
+    newest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
+    cols = [*values, "batch_id"] if keep_batch else list(values)
+    return changes.groupBy(*key).agg(newest).select(*key, *[F.col(f"v.{c}").alias(c) for c in cols])
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{out}/snapshot_log").agg(F.max("upto")).first()[0]
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return None
+        raise
+
+
+def current_state(spark: SparkSession, out: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The newest row of every key: the newest snapshot plus the batches written after it.
+
+    Reading the state therefore costs one snapshot and the recent batches, however long
+    the stream has run, once :func:`compact_changelog` is called now and then.
+    """
+    upto = _newest_snapshot(spark, out)
+    changes = spark.read.parquet(f"{out}/updates")
+    if upto is not None:
+        recent = changes.filter(F.col("batch_id") > upto).select(*key, *values, "batch_id")
+        snapshot = spark.read.parquet(f"{out}/snapshots/upto={upto}").select(*key, *values, "batch_id")
+        changes = recent.unionByName(snapshot)
+    return latest_per_key(changes, key, values)
+
+
+def compact_changelog(spark: SparkSession, out: str, key: Sequence[str], values: Sequence[str]) -> int | None:
+    """Write the current state as a new snapshot and record it; returns the batch it covers.
+
+    Nothing is removed: the snapshot goes to a new folder and a one-row entry is appended
+    to the snapshot log, so a reader sees either the old or the new snapshot.
+    """
+    upto = spark.read.parquet(f"{out}/updates").agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _newest_snapshot(spark, out):
+        return upto
+    older = _newest_snapshot(spark, out)
+    changes = spark.read.parquet(f"{out}/updates").filter(F.col("batch_id") <= upto)
+    if older is not None:
+        changes = changes.filter(F.col("batch_id") > older).select(*key, *values, "batch_id").unionByName(
+            spark.read.parquet(f"{out}/snapshots/upto={older}").select(*key, *values, "batch_id")
+        )
+    state = latest_per_key(changes, key, values, keep_batch=True)
+    state.write.mode("overwrite").parquet(f"{out}/snapshots/upto={int(upto)}")
+    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{out}/snapshot_log")
+    return int(upto)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from quarry.session import new_work_dir
 from quarry.sources.trips import TRIP_SCHEMA
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from quarry.streaming.runner import latest_per_key, read_or_empty, run_available, stream_files, stream_table, write_batch
+from quarry.streaming.runner import current_state, read_or_empty, run_available, stream_files, stream_table, write_batch
 
 
 def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def drivers_per_taxi_stream(raw: DataFrame, out: str, approx: bool = False, lg_k
 
 def current_drivers_per_taxi(spark: SparkSession, out: str) -> DataFrame:
     """The latest distinct-driver count of every taxi in the changelog."""
-    return latest_per_key(spark.read.parquet(f"{out}/updates"), ["medallion"], ["n_drivers"])
+    return current_state(spark, out, ["medallion"], ["n_drivers"])
 
 
 def streaming_drivers_per_taxi(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def driver_rates_stream(raw: DataFrame, out: str) -> None:
 
 def current_driver_rates(spark: SparkSession, out: str) -> DataFrame:
     """The latest trip count and mean rate of every driver in the changelog."""
-    latest = latest_per_key(spark.read.parquet(f"{out}/updates"), ["hack_license"], ["n_trips", "rate_sum"])
+    latest = current_state(spark, out, ["hack_license"], ["n_trips", "rate_sum"])
     return latest.select("hack_license", "n_trips", (F.col("rate_sum") / F.col("n_trips")).alias("rate"))
 
 

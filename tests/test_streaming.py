@@ -172,3 +172,20 @@ def test_sketch_state_stream(spark, odd, tmp_out):
     assert got.keys() == exact.keys()
     for m, n in exact.items():
         assert got[m] == n if n < 20 else abs(got[m] - n) <= 0.05 * n
+
+
+def test_changelog_compaction(spark, odd, tmp_out):
+    from quarry.streaming.runner import compact_changelog
+
+    src = f"{tmp_out}/src"
+    rest = _split_into(f"{odd}/taxi_trips.parquet", src, 6, 2)
+    out = f"{tmp_out}/run"
+    strips.driver_rates_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out)
+    first = compact_changelog(spark, out, ["hack_license"], ["n_trips", "rate_sum"])
+    _arrive(rest[:2])
+    strips.driver_rates_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out)
+    second = compact_changelog(spark, out, ["hack_license"], ["n_trips", "rate_sum"])
+    assert second > first
+    _arrive(rest[2:])
+    strips.driver_rates_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out)
+    assert_same_rows(strips.current_driver_rates(spark, out), trip_jobs.driver_rates(spark, odd))

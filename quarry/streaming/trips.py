@@ -15,7 +15,7 @@ from quarry.session import new_work_dir
 from quarry.sources.trips import TRIP_SCHEMA
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from quarry.streaming.runner import current_state, read_or_empty, run_available, stream_files, stream_table, write_batch
+from quarry.streaming.runner import compact_changelog, current_state, read_or_empty, run_available, stream_files, stream_table, write_batch
 
 
 def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -65,7 +65,22 @@ def streaming_trip_ingest(spark: SparkSession, folder: str, out_dir: str | None
     return ingested_trips(spark, out)
 
 
-def drivers_per_taxi_stream(raw: DataFrame, out: str, approx: bool = False, lg_k: int = 14) -> None:
+# Micro-batches between two snapshots of a running result's changelog.
+COMPACT_EVERY = 50
+
+
+def _write_update(out: str, key: list[str], values: list[str], compact_every: int | None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/updates", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changelog(batch.sparkSession, out, key, values)
+
+    return write
+
+
+def drivers_per_taxi_stream(
+    raw: DataFrame, out: str, approx: bool = False, lg_k: int = 14, compact_every: int | None = COMPACT_EVERY
+) -> None:
     """Running distinct-driver count per taxi, written as a changelog of updated taxis.
 
     Exact by default: the state holds every distinct (taxi, driver) pair. With
@@ -79,10 +94,7 @@ def drivers_per_taxi_stream(raw: DataFrame, out: str, approx: bool = False, lg_k
     else:
         pairs = valid.dropDuplicates(["medallion", "hack_license"])
         counts = pairs.groupBy("medallion").agg(F.count("hack_license").alias("n_drivers"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
-
+    write = _write_update(out, ["medallion"], ["n_drivers"], compact_every)
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
 
 
@@ -103,12 +115,13 @@ def _rate_sums(raw: DataFrame) -> DataFrame:
     return rates.groupBy("hack_license").agg(F.count(F.lit(1)).alias("n_trips"), F.sum("rate").alias("rate_sum"))
 
 
-def driver_rates_stream(raw: DataFrame, out: str) -> None:
-    """Running trip count and rate sum per driver, written as a changelog of updated drivers."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+def driver_rates_stream(raw: DataFrame, out: str, compact_every: int | None = COMPACT_EVERY) -> None:
+    """Running trip count and rate sum per driver, written as a changelog of updated drivers.
 
+    Every ``compact_every`` batches the changelog is snapshotted, so reading the current
+    rates does not grow with the stream's age.
+    """
+    write = _write_update(out, ["hack_license"], ["n_trips", "rate_sum"], compact_every)
     run_available(_rate_sums(raw).writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
 
 

@@ -189,3 +189,13 @@ def test_changelog_compaction(spark, odd, tmp_out):
     _arrive(rest[2:])
     strips.driver_rates_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out)
     assert_same_rows(strips.current_driver_rates(spark, out), trip_jobs.driver_rates(spark, odd))
+
+
+def test_periodic_snapshots(spark, odd, tmp_out):
+    src = f"{tmp_out}/src"
+    _split_into(f"{odd}/taxi_trips.parquet", src, 7, 7)
+    out = f"{tmp_out}/run"
+    strips.drivers_per_taxi_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out, compact_every=3)
+    log = sorted(r.upto for r in spark.read.parquet(f"{out}/snapshot_log").collect())
+    assert log == [3, 6]
+    assert_same_rows(strips.current_drivers_per_taxi(spark, out), trip_jobs.drivers_per_taxi(spark, odd))

@@ -16,12 +16,16 @@ from quarry.functions.text import doc_id_of, doc_text_of, letter_words, missing_
 from quarry.operators.ranking import top_k
 from quarry.session import cut_lineage
 
+def valid_doc_lines(lines: DataFrame) -> DataFrame:
+    """Lines that carry all three document markers (the lines :func:`parse_documents` keeps)."""
+    line = F.col("line")
+    return lines.filter(line.isNotNull() & missing_marker(line).isNull())
+
+
 def parse_documents(lines: DataFrame) -> DataFrame:
     """Document lines to (doc_id, text); lines lacking a marker are left out."""
     line = F.col("line")
-    return lines.filter(line.isNotNull() & missing_marker(line).isNull()).select(
-        doc_id_of(line).alias("doc_id"), doc_text_of(line).alias("text")
-    )
+    return valid_doc_lines(lines).select(doc_id_of(line).alias("doc_id"), doc_text_of(line).alias("text"))
 
 
 def doc_line_rejects(lines: DataFrame) -> DataFrame:
@@ -137,8 +141,16 @@ def term_frequency(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))
 
 
+def term_presence(encoded: DataFrame) -> DataFrame:
+    """(doc_id, pos): one row per vocabulary word that occurs in a doc_id."""
+    return encoded.select("doc_id", "pos").distinct()
+
+
 def document_frequency(tf: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(pos, word, df): number of doc_ids containing each vocabulary word."""
+    """(pos, word, df): number of doc_ids containing each vocabulary word.
+
+    ``tf`` (or any table from :func:`term_presence`) has one row per doc_id and word.
+    """
     df = tf.groupBy("pos").agg(F.count(F.lit(1)).alias("df"))
     return df.join(F.broadcast(vocab), "pos").select("pos", "word", "df")
 

@@ -147,8 +147,16 @@ def trip_rates(valid: DataFrame) -> DataFrame:
     )
 
 
-def driver_rates(valid: DataFrame) -> DataFrame:
-    """Mean earnings per minute and trip count of every known driver."""
+def driver_rates(valid: DataFrame, method: str = "mean") -> DataFrame:
+    """Earnings per minute and trip count of every known driver.
+
+    ``method="mean"`` averages the per-trip rates; ``method="halving"`` folds them by
+    repeated pairwise averaging in pickup order (:func:`driver_rates_halving`).
+    """
+    if method == "halving":
+        return driver_rates_halving(valid)
+    if method != "mean":
+        raise ValueError(f"unknown method {method!r}; expected 'mean' or 'halving'")
     return trip_rates(valid).groupBy("hack_license").agg(
         F.count(F.lit(1)).alias("n_trips"), F.avg("rate").alias("rate")
     )

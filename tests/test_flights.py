@@ -126,3 +126,17 @@ def test_delay_by_weather_cluster(spark, sf001):
     direct = {r.cluster: r.m for r in assigned.groupBy("cluster").agg(F.avg("delay").alias("m")).collect()}
     for r in per:
         assert r.mean_delay == pytest.approx(direct[r.cluster])
+
+
+def test_rows_go_to_their_nearest_centre(spark, sf001):
+    centres = {}
+    for r in jobs.fit_kmeans_weather(spark, sf001).collect():
+        centres.setdefault(r.cluster, {})[r.feature] = r.center
+    ks = sorted(centres)
+    c = np.array([[centres[k][f] for f in jobs.FEATURES] for k in ks])
+    m = jobs.fit_models(spark, sf001, fit_net=False)
+    rows = models.assign_clusters(m.kmeans, m.test, jobs.FEATURES).collect()
+    for r in rows:
+        x = np.array([r[f] for f in jobs.FEATURES])
+        d = ((c - x) ** 2).sum(axis=1)
+        assert d[ks.index(r.cluster)] <= d.min() + 1e-9 * max(1.0, d.min())

@@ -135,3 +135,21 @@ def test_dense_lines_edges(spark):
     assert got["b"] == "b,0,0,0,0,2.0"
     assert got["c"].split(",")[0:4] == ["c", "0", "1.0E-5", "0"] and got["c"].count(",") == 5
     assert [float(x) for x in got["c"].split(",")[1:]] == [0.0, 1e-05, 0.0, 0.0, 0.0]
+
+
+def test_index_invariants(spark, sf001):
+    from pyspark.sql import functions as F
+
+    tf = jobs.term_frequency(spark, sf001)
+    sums = tf.groupBy("doc_id").agg(F.sum("tf").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-12 for r in sums)
+    scores = jobs.cosine_scores(spark, sf001).agg(F.min("score"), F.max("score")).first()
+    assert scores[0] > 0 and scores[1] <= 1 + 1e-12
+    docs = jobs.documents(spark, sf001)
+    vocab = ops.build_vocabulary(ops.word_counts(docs), 500)
+    presence = ops.term_presence(ops.encode_tokens(docs, vocab))
+    a = sorted(tuple(r) for r in ops.document_frequency(presence, vocab).collect())
+    b = sorted(tuple(r) for r in ops.document_frequency(ops.term_frequency(docs, vocab), vocab).collect())
+    assert a == b
+    lines = spark.read.parquet(f"{sf001}/doc_lines.parquet")
+    assert ops.valid_doc_lines(lines).count() + ops.doc_line_rejects(lines).count() == lines.count()

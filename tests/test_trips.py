@@ -204,3 +204,10 @@ def test_skewed_driver_beyond_fold_depth(spark):
         assert rate == pytest.approx(acc, rel=1e-12)
     taxis = {r.medallion: r.n_drivers for r in ops.drivers_per_taxi(valid).collect()}
     assert taxis["TAXI0"] == 41 and taxis["T3"] == 1
+
+
+def test_driver_rates_methods(spark, worked):
+    valid = ops.valid_trips(worked)
+    assert {r.hack_license: r.rate for r in ops.driver_rates(valid, "halving").collect()}["A"] == pytest.approx(3.5)
+    with pytest.raises(ValueError):
+        ops.driver_rates(valid, "median")

@@ -89,12 +89,17 @@ def complete_rows(joined: DataFrame) -> DataFrame:
     return joined.filter(cond)
 
 
-def split_rows(rows: DataFrame, row_key: Sequence[str], weights=(0.66, 0.34), seed: int = 17) -> DataFrame:
+def split_rows(rows: DataFrame, row_key: Sequence[str] = (), weights=(0.66, 0.34), seed: int = 17) -> DataFrame:
     """Adds side 'train' or 'test', drawn per row from a hash of (seed, row_key).
 
-    ``row_key`` must identify a row (a source row id plus the reading's values), so
-    repeated rows draw independently and the same seed and input give the same split.
+    ``row_key`` should identify a row (a source row id plus the reading's values), so
+    repeated rows draw independently and the same seed and input give the same split
+    whatever the partitioning. Without a key, a seeded uniform draw per row is used,
+    which repeats only for the same input partitioning.
     """
-    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]), F.lit(1 << 30)) / float(1 << 30)
+    if row_key:
+        u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]), F.lit(1 << 30)) / float(1 << 30)
+    else:
+        u = F.rand(seed)
     train = weights[0] / float(sum(weights))
     return rows.withColumn("side", F.when(u < train, F.lit("train")).otherwise(F.lit("test")))

@@ -40,3 +40,49 @@ def test_parsing_matches_rules(spark, lines):
     words = sorted((r.doc_id, tuple(r.words)) for r in ops.tokenize_letters(ops.parse_documents(df)).collect())
     expected_words = sorted((d, tuple(w.lower() for w in re.findall("[a-zA-Z]+", t))) for d, t in expected)
     assert words == expected_words
+
+
+NUMBER_TEXT = st.one_of(
+    st.none(),
+    st.sampled_from(["abc", "n/a", "NaN", "Infinity", "-inf", "", " ", "0", "0.00", "-1"]),
+    st.floats(min_value=-100, max_value=5000, allow_nan=False).map(lambda v: f"{v:.2f}"),
+    st.integers(min_value=-5, max_value=4000).map(lambda v: f" {v} "),
+)
+
+
+def _finite(text):
+    if text is None:
+        return None
+    try:
+        v = float(text.strip())
+    except ValueError:
+        return None
+    return v if v == v and abs(v) != float("inf") else None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(NUMBER_TEXT, NUMBER_TEXT, NUMBER_TEXT, NUMBER_TEXT, NUMBER_TEXT), min_size=1, max_size=30))
+def test_trip_validation_matches_rules(spark, rows):
+    from quarry.operators import trips
+    from quarry.sources.trips import TRIP_SCHEMA
+
+    # Made-up trip rows built from generated measure texts.
+    data = [("M", "D", None, None, s, d, None, None, None, None, "CSH", f, 0.0, 0.0, 0.0, tl, t) for s, d, f, tl, t in rows]
+    df = spark.createDataFrame(data, TRIP_SCHEMA)
+    got = sorted(r.reason or "" for r in trips.check_trips(df).collect())
+    expected = []
+    for s, d, f, _, t in rows:
+        s, d, f, t = (_finite(x) for x in (s, d, f, t))
+        if None in (s, d, f, t):
+            expected.append("unparsable")
+        elif s <= 60:
+            expected.append("short")
+        elif d <= 0:
+            expected.append("distance")
+        elif f <= 0:
+            expected.append("fare")
+        elif t <= 0:
+            expected.append("total")
+        else:
+            expected.append("")
+    assert got == sorted(expected)

@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A side is broadcast only when its row count is known to stay below this bound.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A side is broadcast only when its counted rows, times an estimate of the row width,
+# stay below this many bytes.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,8 +52,30 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops counting once past the limit."""
+def row_width(df: DataFrame) -> int:
+    """A generous estimate of the bytes one row of ``df`` takes in a broadcast table."""
+    from pyspark.sql.types import ArrayType, BooleanType, DateType, MapType, StringType, StructType
+
+    width = 16
+    for field in df.schema.fields:
+        t = field.dataType
+        if isinstance(t, StringType):
+            width += 48
+        elif isinstance(t, (ArrayType, MapType, StructType)):
+            width += 256
+        elif isinstance(t, (BooleanType, DateType)):
+            width += 8
+        else:
+            width += 16
+    return width
+
+
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` fits in ``max_bytes`` by counted rows times estimated row width.
+
+    Counting stops once past the bound, so a large side costs only a partial scan.
+    """
+    limit = max(1, max_bytes // row_width(df))
     return df.limit(limit + 1).count() <= limit
 
 

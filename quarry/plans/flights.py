@@ -8,6 +8,7 @@ after the tables; the test suite runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +85,11 @@ def fit_models(spark: SparkSession, folder: str, fit_net: bool = True, fit_kmean
     split = _split(spark, folder)
     train = split.filter(F.col("side") == "train").drop("side")
     test = split.filter(F.col("side") == "test").drop("side")
-    km = models.fit_kmeans(train, FEATURES) if fit_kmeans else None
-    net = models.fit_elastic_net(train, FEATURES) if fit_net else None
-    return FlightModels(train, test, km, net)
+    # The two fits are independent; submitted from two threads their jobs overlap.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        km = pool.submit(models.fit_kmeans, train, FEATURES) if fit_kmeans else None
+        net = pool.submit(models.fit_elastic_net, train, FEATURES) if fit_net else None
+        return FlightModels(train, test, km.result() if km else None, net.result() if net else None)
 
 
 def fit_kmeans_weather(spark: SparkSession, folder: str) -> DataFrame:

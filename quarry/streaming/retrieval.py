@@ -32,23 +32,42 @@ class StoredIndex:
     idf: DataFrame
     tfidf: DataFrame
     links: DataFrame
+    first_ids: list[str]
 
 
-def store_index(spark: SparkSession, folder: str, out: str) -> StoredIndex:
-    """Build the index once from ``doc_lines`` and ``category_lines`` and write it under ``out``."""
+# Range partitions of the stored postings; each covers a run of vocabulary positions.
+POSTING_PARTITIONS = 64
+
+
+def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> StoredIndex:
+    """Build the index once from ``doc_lines`` and ``category_lines`` and write it under ``out``.
+
+    The postings are written range-partitioned and sorted by (pos, doc_id), so each
+    file and row group covers a narrow run of positions: a batch of queries then reads
+    only the row groups holding its own words, and a very common word is still spread
+    over several files.
+    """
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
+    postings = index.tfidf.repartitionByRange(POSTING_PARTITIONS, "pos", "doc_id").sortWithinPartitions("pos", "doc_id")
     names = ("vocab", "idf", "tfidf", "links")
-    for name, df in zip(names, (index.vocab, index.idf, index.tfidf, links)):
+    for name, df in zip(names, (index.vocab, index.idf, postings, links)):
         write_table(df, f"{out}/index/{name}")
     read = {n: spark.read.parquet(f"{out}/index/{n}") for n in names}
-    return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"])
+    first_ids = retrieval.first_eligible_ids(read["tfidf"], k)
+    return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"], first_ids)
 
 
 def answer_queries(queries: DataFrame, index: StoredIndex, k: int = 10) -> DataFrame:
-    """(query_id, rank, category, votes) for a table of queries against a stored index."""
-    qv = retrieval.vectorize_queries(queries, index.vocab, index.idf)
-    near = cut_lineage(retrieval.nearest_documents(qv, index.tfidf, k), "neighbors")
+    """(query_id, rank, category, votes) for a table of queries against a stored index.
+
+    Only the postings of the batch's own vocabulary positions are read (an ``IN`` filter
+    pushed to the Parquet scan); the set is bounded by the vocabulary size.
+    """
+    qv = cut_lineage(retrieval.vectorize_queries(queries, index.vocab, index.idf), "query_vectors")
+    positions = [r.pos for r in qv.select("pos").distinct().collect()]
+    postings = index.tfidf.filter(F.col("pos").isin(positions))
+    near = cut_lineage(retrieval.nearest_documents(qv, postings, k, index.first_ids), "neighbors")
     votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
     return retrieval.predict_categories(votes, k)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from quarry.operators import retrieval, text
 from quarry.plans.text import INDEX_SIZE, build_index
-from quarry.session import cut_lineage, new_work_dir
+from quarry.session import new_work_dir
 from quarry.sources.lines import LINE_SCHEMA, QUERY_SCHEMA, read_lines
 from quarry.sources.sinks import write_table
 from quarry.streaming.runner import read_or_empty, run_available, stream_table, write_batch
@@ -58,25 +58,33 @@ def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> Stor
     return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"], first_ids)
 
 
-def answer_queries(queries: DataFrame, index: StoredIndex, k: int = 10) -> DataFrame:
-    """(query_id, rank, category, votes) for a table of queries against a stored index.
+def write_answers(queries: DataFrame, index: StoredIndex, path: str, batch_id: int, k: int = 10) -> None:
+    """Answer one batch of queries against a stored index and write the answers for ``batch_id``.
 
     Only the postings of the batch's own vocabulary positions are read (an ``IN`` filter
-    pushed to the Parquet scan); the set is bounded by the vocabulary size.
+    pushed to the Parquet scan); the set is bounded by the vocabulary size. The batch's
+    query vectors and neighbours are kept in memory for the duration of the batch only,
+    so a long-running stream leaves no per-batch tables behind.
     """
-    qv = cut_lineage(retrieval.vectorize_queries(queries, index.vocab, index.idf), "query_vectors")
-    positions = [r.pos for r in qv.select("pos").distinct().collect()]
-    postings = index.tfidf.filter(F.col("pos").isin(positions))
-    near = cut_lineage(retrieval.nearest_documents(qv, postings, k, index.first_ids), "neighbors")
-    votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
-    return retrieval.predict_categories(votes, k)
+    qv = retrieval.vectorize_queries(queries, index.vocab, index.idf).persist()
+    near = None
+    try:
+        positions = [r.pos for r in qv.select("pos").distinct().collect()]
+        postings = index.tfidf.filter(F.col("pos").isin(positions))
+        near = retrieval.nearest_documents(qv, postings, k, index.first_ids).persist()
+        votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
+        write_batch(retrieval.predict_categories(votes, k), path, batch_id)
+    finally:
+        if near is not None:
+            near.unpersist()
+        qv.unpersist()
 
 
 def query_stream_answers(queries: DataFrame, index: StoredIndex, out: str) -> None:
     """Answer every micro-batch of queries; a replayed batch overwrites its own answers."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(answer_queries(batch, index), f"{out}/answers", batch_id)
+        write_answers(batch, index, f"{out}/answers", batch_id)
 
     run_available(queries.writeStream.foreachBatch(write), f"{out}/checkpoint")
 

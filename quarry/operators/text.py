@@ -210,11 +210,21 @@ def index_from_terms(terms: DataFrame, n_docs: int, size: int = 20000) -> tuple[
     Gives the same index as building it from the documents, and lets an index be kept
     current from a table of counts that new lines are merged into.
     """
-    totals = terms.groupBy("word").agg(F.sum("cnt").alias("n"))
-    vocab = build_vocabulary(totals, size)
+    vocab = vocabulary_from_terms(terms, size)
     counts = terms.join(F.broadcast(vocab), "word").select("doc_id", "pos", "cnt")
     doc_freq = counts.groupBy("pos").agg(F.count(F.lit(1)).alias("df"))
     idf = cut_lineage(inverse_document_frequency(doc_freq, n_docs), "idf")
-    total = F.sum("cnt").over(Window.partitionBy("doc_id"))
-    tf = counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))
+    tf = term_frequency_from_terms(terms, vocab)
     return vocab, tf, idf, tfidf(tf, idf)
+
+
+def vocabulary_from_terms(terms: DataFrame, size: int = 20000) -> DataFrame:
+    """The vocabulary from per-document word counts (doc_id, word, cnt)."""
+    return build_vocabulary(terms.groupBy("word").agg(F.sum("cnt").alias("n")), size)
+
+
+def term_frequency_from_terms(terms: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(doc_id, pos, tf) from per-document word counts, without reading the text again."""
+    counts = terms.join(F.broadcast(vocab), "word").select("doc_id", "pos", "cnt")
+    total = F.sum("cnt").over(Window.partitionBy("doc_id"))
+    return counts.select("doc_id", "pos", (F.col("cnt") / total).alias("tf"))

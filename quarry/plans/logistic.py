@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import logistic, text
-from quarry.plans.text import CLASSIFIER_SIZE, index_sql_prefix, documents
+from quarry.plans.text import CLASSIFIER_SIZE, documents, index_sql_prefix
+from quarry.session import cut_lineage
 
 MOMENTUM_STEP = 0.001
 
 
 def _postings(spark: SparkSession, folder: str):
-    docs = documents(spark, folder)
-    vocab = text.build_vocabulary(text.word_counts(docs), CLASSIFIER_SIZE)
-    return logistic.labelled_postings(text.term_frequency(docs, vocab)), vocab
+    """Labelled term-frequency postings over the 10,000-word vocabulary; texts are tokenized once."""
+    terms = cut_lineage(text.doc_word_counts(documents(spark, folder)), "terms")
+    vocab = text.vocabulary_from_terms(terms, CLASSIFIER_SIZE)
+    return logistic.labelled_postings(text.term_frequency_from_terms(terms, vocab)), vocab
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:

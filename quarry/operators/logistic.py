@@ -99,30 +99,27 @@ class TrainingResult:
 
 
 def prepare_postings(postings: DataFrame) -> tuple[DataFrame, int, dict[int, int]]:
-    """One row per document with its postings as arrays, class weight and label; checkpointed.
+    """One row per document with its postings as arrays, class weight and label; written once.
 
     Returns the prepared table (doc_id, label, c, pos, tf), the number of documents and
     the class sizes. Raises when only one class is present. A document row holds at
-    most one entry per vocabulary word, whatever the document's length.
+    most one entry per vocabulary word, whatever the document's length. The postings
+    are shuffled once, to gather documents; the class sizes are then counted over the
+    written document rows.
     """
-    counts = class_counts(postings)
-    if len(counts) < 2 or min(counts.values()) == 0:
-        raise ValueError(f"training needs documents of both classes, found {counts}")
-    n_docs = sum(counts.values())
-    c = F.when(F.col("label") == 1, F.lit(n_docs / (2.0 * counts[1]))).otherwise(F.lit(n_docs / (2.0 * counts[0])))
     entries = F.array_sort(F.collect_list(F.struct("pos", "tf")))
-    prepared = (
+    documents = cut_lineage(
         postings.groupBy("doc_id", "label")
         .agg(entries.alias("e"))
-        .select(
-            "doc_id",
-            "label",
-            c.alias("c"),
-            F.col("e.pos").alias("pos"),
-            F.col("e.tf").alias("tf"),
-        )
+        .select("doc_id", "label", F.col("e.pos").alias("pos"), F.col("e.tf").alias("tf")),
+        "training_documents",
     )
-    return cut_lineage(prepared, "training_documents"), n_docs, counts
+    counts = {int(r.label): int(r.n) for r in documents.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(counts) < 2 or min(counts.values()) == 0:
+        raise ValueError(f"training needs documents of both classes, found {counts}")
+    n_docs = sum(counts.values())
+    c = F.when(F.col("label") == 1, F.lit(n_docs / (2.0 * counts[1]))).otherwise(F.lit(n_docs / (2.0 * counts[0])))
+    return documents.select("doc_id", "label", c.alias("c"), "pos", "tf"), n_docs, counts
 
 
 PARTIAL_SCHEMA = StructType(

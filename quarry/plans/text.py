@@ -175,7 +175,12 @@ def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _neighbors(spark: SparkSession, folder: str, index: TextIndex, k: int = 10, written: bool = False) -> DataFrame:
-    qv = retrieval.vectorize_queries(read_queries(spark, folder), index.vocab, index.idf)
+    """The k nearest documents of every query text.
+
+    The query vectors are written once: the search reads them several times (postings,
+    norms, the queries that need fillers, the broadcast size check).
+    """
+    qv = cut_lineage(retrieval.vectorize_queries(read_queries(spark, folder), index.vocab, index.idf), "query_vectors")
     near = retrieval.nearest_documents(qv, index.tfidf, k)
     # Written once when later steps join against it: its size is then known without
     # recomputing the search.

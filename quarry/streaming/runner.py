@@ -10,14 +10,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` as they arrive."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder`` as they arrive.
+
+    The table is either a directory of Parquet files (new files are picked up as they
+    land) or a single ``name.parquet`` file in ``folder``.
+    """
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if _is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_files(

@@ -199,3 +199,13 @@ def test_periodic_snapshots(spark, odd, tmp_out):
     log = sorted(r.upto for r in spark.read.parquet(f"{out}/snapshot_log").collect())
     assert log == [3, 6]
     assert_same_rows(strips.current_drivers_per_taxi(spark, out), trip_jobs.drivers_per_taxi(spark, odd))
+
+
+def test_stream_table_reads_a_directory_table(spark, odd, tmp_out):
+    from quarry.streaming.runner import stream_table
+
+    folder = f"{tmp_out}/tables"
+    spark.read.parquet(f"{odd}/taxi_trips.parquet").repartition(3).write.parquet(f"{folder}/taxi_trips.parquet")
+    out = f"{tmp_out}/run"
+    strips.ingest_trip_stream(stream_table(spark, folder, "taxi_trips", TRIP_SCHEMA), out)
+    assert_same_rows(strips.ingested_trips(spark, out), trip_ops.valid_trips(spark.read.parquet(f"{odd}/taxi_trips.parquet")))

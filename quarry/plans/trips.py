@@ -99,17 +99,34 @@ def top_drivers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return trips.top_drivers(_valid(spark, folder), k)
 
 
-def _local(df: DataFrame) -> DataFrame:
-    """A small result, bounded by its top-k parameter, gathered once so it is computed once."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+def _tuple_text(key: str, value) -> str:
+    """``('KEY', VALUE)`` with VALUE an integer or the shortest decimal that reads back exactly."""
+    return f"({key!r}, {value!r})"
 
 
-def ranked_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Both rankings as text lines, each written as a single file in rank order."""
-    out = out_dir or new_work_dir(spark, "ranked_text_lines")
-    lines = _local(trips.ranked_text_lines(_valid(spark, folder)))
+def _ranked_lines(spark: SparkSession, rankings: list) -> DataFrame:
+    """(output, rank, line) for the rows of both rankings (at most 2k rows)."""
+    rows = []
+    for r in rankings:
+        value = int(r.value) if r.ranking == "taxis" else float(r.value)
+        rows.append((r.ranking, r.rank, _tuple_text(r.id, value)))
+    return spark.createDataFrame(rows, "output string, rank int, line string")
+
+
+def _write_rankings(lines: DataFrame, out: str) -> None:
     for name in ("taxis", "drivers"):
         write_single_text(lines.filter(F.col("output") == name), f"{out}/{name}", "line", ["rank"])
+
+
+def ranked_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Both rankings as ``('ID', VALUE)`` text lines, each ranking written as a single file in rank order.
+
+    The rankings are bounded by k, so their few rows are rendered on the driver, where
+    a rate is written as the shortest decimal that reads back as the same double.
+    """
+    out = out_dir or new_work_dir(spark, "ranked_text_lines")
+    lines = _ranked_lines(spark, trips.taxi_rankings(_valid(spark, folder)).collect())
+    _write_rankings(lines, out)
     return lines
 
 
@@ -121,12 +138,10 @@ def taxi_rankings(spark: SparkSession, folder: str, out_dir: str | None = None)
     rank, id and value.
     """
     out = out_dir or new_work_dir(spark, "taxi_rankings")
-    rankings = _local(trips.taxi_rankings(_valid(spark, folder)))
-    for name in ("taxis", "drivers"):
-        ranked = rankings.filter(F.col("ranking") == name)
-        value = F.col("value").cast("long") if name == "taxis" else F.col("value")
-        write_single_text(ranked.withColumn("line", trips.tuple_line(F.col("id"), value)), f"{out}/{name}", "line", ["rank"])
-    return rankings
+    rows = trips.taxi_rankings(_valid(spark, folder)).collect()
+    _write_rankings(_ranked_lines(spark, rows), out)
+    schema = "ranking string, rank int, id string, value double"
+    return spark.createDataFrame([(r.ranking, r.rank, r.id, float(r.value)) for r in rows], schema)
 
 
 def regression_sums(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,3 +211,24 @@ def test_driver_rates_methods(spark, worked):
     assert {r.hack_license: r.rate for r in ops.driver_rates(valid, "halving").collect()}["A"] == pytest.approx(3.5)
     with pytest.raises(ValueError):
         ops.driver_rates(valid, "median")
+
+
+def test_ranked_lines_use_shortest_round_trip_decimals(spark, sf001, tmp_out):
+    import ast
+    import glob
+
+    lines = jobs.ranked_text_lines(spark, sf001, out_dir=tmp_out)
+    rankings = {(r.ranking, r.rank): (r.id, r.value) for r in jobs.taxi_rankings(spark, sf001).collect()}
+    for r in lines.collect():
+        key, value = ast.literal_eval(r.line)
+        expected_id, expected_value = rankings[(r.output, r.rank)]
+        assert key == expected_id and value == expected_value
+        if r.output == "drivers":
+            assert r.line.endswith(f"{expected_value!r})")
+        else:
+            assert isinstance(value, int)
+    for name in ("taxis", "drivers"):
+        parts = glob.glob(f"{tmp_out}/{name}/part-*")
+        assert len(parts) == 1
+        written = open(parts[0]).read().splitlines()
+        assert written == [r.line for r in sorted(lines.filter(lines.output == name).collect(), key=lambda r: r.rank)]

@@ -9,8 +9,10 @@ are broadcast to every task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.text import doc_id_of, doc_text_of, letter_words, missing_marker
 from quarry.operators.ranking import top_k
@@ -165,38 +167,42 @@ def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     return tf.join(F.broadcast(idf), "pos").select("doc_id", "pos", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-def format_number(v) -> F.Column:
-    """A double as text that reads back as the same value; zero is written ``0``."""
-    return F.when(v == 0, F.lit("0")).otherwise(v.cast("string"))
+# Documents per output batch of dense lines: a line can hold tens of thousands of numbers.
+DENSE_BATCH_ROWS = 64
+
+
+def _dense_line_writer(size: int, id_col: str):
+    """Per-task builder of dense lines from each document's sorted entries."""
+
+    def run(batches):
+        for pdf in batches:
+            for begin in range(0, len(pdf), DENSE_BATCH_ROWS):
+                part = pdf.iloc[begin : begin + DENSE_BATCH_ROWS]
+                lines = []
+                for doc_id, entries in zip(part[id_col], part["e"]):
+                    values = ["0"] * size
+                    for entry in entries:
+                        v = float(entry["v"])
+                        values[int(entry["p"])] = "0" if v == 0 else repr(v)
+                    lines.append(f"{doc_id},{','.join(values)}" if size else str(doc_id))
+                yield pd.DataFrame({id_col: part[id_col].to_numpy(), "line": lines})
+
+    return run
 
 
 def dense_lines(vectors: DataFrame, size: int, id_col: str = "doc_id", pos_col: str = "pos", value_col: str = "tfidf") -> DataFrame:
     """(id, line): ``id,v0,...,v{size-1}`` with 0 where a position is absent.
 
-    Each document's entries (at most ``size``) are gathered and sorted by position; the
-    line is then assembled from the entries, with runs of zeros for the gaps, so the
-    work per document grows with its length and the vector size, and no dense array is
-    ever built or shuffled.
+    Each document's entries (at most ``size``) are gathered by a group-by; every task
+    then writes its documents' lines, each value as the shortest decimal that reads back
+    as the same double (zero as ``0``). Only the sparse entries are shuffled; the dense
+    text is produced in the task that writes it, a few documents at a time.
     """
-    if size <= 0:
-        return vectors.select(id_col).distinct().select(id_col, F.col(id_col).alias("line"))
     entries = vectors.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))).alias("e")
-    )
-    e = F.col("e")
-
-    def piece(entry, i):
-        previous_end = F.when(i == 0, F.lit(0)).otherwise(F.element_at(e, i).getField("p") + 1)
-        return F.concat(F.repeat(F.lit("0,"), entry.getField("p") - previous_end), format_number(entry.getField("v")))
-
-    last = F.element_at(e, -1).getField("p")
-    line = F.concat(
-        F.col(id_col),
-        F.lit(","),
-        F.array_join(F.transform(e, piece), ","),
-        F.repeat(F.lit(",0"), F.lit(size - 1) - last),
+        F.collect_list(F.struct(F.col(pos_col).cast("int").alias("p"), F.col(value_col).cast("double").alias("v"))).alias("e")
     )
-    return entries.select(id_col, line.alias("line"))
+    schema = StructType([StructField(id_col, StringType()), StructField("line", StringType())])
+    return entries.mapInPandas(_dense_line_writer(size, id_col), schema)
 
 
 def doc_word_counts(docs: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def test_dense_lines_edges(spark):
     got = {r.doc_id: r.line for r in ops.dense_lines(vectors, 5).collect()}
     assert got["a"] == "a,1.5,0,0,0.25,0"
     assert got["b"] == "b,0,0,0,0,2.0"
-    assert got["c"].split(",")[0:4] == ["c", "0", "1.0E-5", "0"] and got["c"].count(",") == 5
+    assert got["c"].split(",")[0:4] == ["c", "0", "1e-05", "0"] and got["c"].count(",") == 5
     assert [float(x) for x in got["c"].split(",")[1:]] == [0.0, 1e-05, 0.0, 0.0, 0.0]
 
 

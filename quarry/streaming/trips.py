@@ -2,20 +2,28 @@
 
 Aggregates keep no watermark: every trip counts whenever it arrives, so the final
 result equals the batch job over the same rows whatever the arrival order. Their state
-holds one entry per (taxi, driver) pair or per driver, never per trip.
+holds one entry per (taxi, driver) pair or per driver, or one fixed-size sketch per
+taxi, never one per trip.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from quarry.operators import trips as ops
 from quarry.session import new_work_dir
 from quarry.sources.trips import TRIP_SCHEMA
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-from quarry.streaming.runner import compact_changelog, current_state, read_or_empty, run_available, stream_files, stream_table, write_batch
+from quarry.streaming.runner import (
+    compact_changelog,
+    current_state,
+    read_or_empty,
+    run_available,
+    stream_files,
+    stream_table,
+    write_batch,
+)
 
 
 def trip_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

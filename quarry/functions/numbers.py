@@ -10,12 +10,21 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A plain decimal number. A cast alone also takes type suffixes, hexadecimals, NaN and infinities.
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _decimal(c: str | Column) -> Column:
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL), text)
+
+
 def parse_double(c: str | Column) -> Column:
-    """Text to double with surrounding spaces ignored; anything else becomes null.
+    """Decimal text to double with surrounding spaces ignored; anything else becomes null.
 
-    NaN and infinities are kept as such; combine with :func:`finite` to reject them.
+    A number too large for a double is infinite; combine with :func:`finite` to reject it.
     """
-    return F.trim(_col(c)).try_cast("double")
+    return _decimal(c).try_cast("double")
 
 
 def finite(v: Column) -> Column:
@@ -29,5 +38,5 @@ def parse_finite(c: str | Column) -> Column:
 
 
 def parse_float32(c: str | Column) -> Column:
-    """Text to a 32-bit float reported as double, or null for non-numbers."""
-    return F.trim(_col(c)).try_cast("float").cast("double")
+    """Decimal text to a finite 32-bit float reported as double, or null."""
+    return finite(_decimal(c).try_cast("float").cast("double"))

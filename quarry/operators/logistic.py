@@ -41,12 +41,6 @@ def labelled_postings(tf: DataFrame, prefix: str = "AU") -> DataFrame:
     return tf.withColumn("label", F.col("doc_id").startswith(prefix).cast("int"))
 
 
-def class_counts(postings: DataFrame) -> dict[int, int]:
-    """Number of documents per label (documents are the doc_ids with postings)."""
-    docs = postings.select("doc_id", "label").distinct()
-    return {int(r.label): int(r.n) for r in docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def class_weights(postings: DataFrame) -> DataFrame:
     """(label, n, weight) with weight = D / (2·n), D the number of documents."""
     docs = postings.select("doc_id", "label").distinct()

@@ -32,18 +32,19 @@ def regression_sums(df: DataFrame, x: str, y: str) -> DataFrame:
 def fit_ols(df: DataFrame, x: str, y: str) -> DataFrame:
     """Closed-form least-squares line of ``y`` on ``x``: one row n, slope, intercept.
 
-    With d = nΣx² - (Σx)²: slope = (nΣxy - ΣxΣy)/d, intercept = (Σx²Σy - ΣxΣxy)/d;
-    both are null when n = 0 or d = 0.
+    slope = cov(x, y) / var(x) and intercept = mean(y) - slope * mean(x); both are null
+    without rows or when ``x`` is constant. Centred moments are exactly 0 for a constant,
+    which differences of sums of squares are not.
     """
-    s = regression_sums(df, x, y)
-    n = F.col("n").cast("double")
-    d = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    ok = (F.col("n") > 0) & (d != 0)
-    return s.select(
-        "n",
-        F.when(ok, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / d).alias("slope"),
-        F.when(ok, (F.col("sxx") * F.col("sy") - F.col("sx") * F.col("sxy")) / d).alias("intercept"),
+    moments = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.var_pop(x).alias("var_x"),
+        F.covar_pop(x, y).alias("cov"),
     )
+    slope = F.when(F.col("var_x") > 0, F.col("cov") / F.col("var_x"))
+    return moments.select("n", slope.alias("slope"), (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"))
 
 
 def centred_moments(df: DataFrame, features: Sequence[str], y: str) -> dict:
@@ -62,7 +63,7 @@ def centred_moments(df: DataFrame, features: Sequence[str], y: str) -> dict:
     n = int(row["n"])
     k = len(cols)
     if n == 0:
-        return {"n": 0}
+        return {"n": 0, "mean_x": np.zeros(len(features))}
     means = np.array([row[f"m{i}"] for i in range(k)], dtype=float)
     cov = np.zeros((k, k))
     for i in range(k):
@@ -126,7 +127,7 @@ def multi_gd_history(
     Rows: (iteration, *θ, intercept, step, cost) with the values in force at iteration i.
     """
     n = moments["n"]
-    p = len(moments["mean_x"]) if n else 0
+    p = len(moments["mean_x"])
     theta = np.zeros(p)
     b = 0.0
     prev = 0.0

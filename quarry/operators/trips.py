@@ -36,12 +36,6 @@ REJECT_COLUMNS = [
     "reason",
 ]
 
-# Trip weights below 2^-1074 are exactly 0.0 in double arithmetic, so the halving fold
-# of a driver depends on that driver's latest 1,075 trips only.
-HALVING_DEPTH = 1100
-# Buckets that spread one driver's trips before the latest ones are picked.
-HALVING_SALT = 1024
-
 
 def check_trips(raw: DataFrame) -> DataFrame:
     """Every raw row with its typed measures and ``reason`` (null when the trip is valid).
@@ -126,6 +120,11 @@ def drivers_per_taxi(valid: DataFrame) -> DataFrame:
     return valid.groupBy("medallion").agg(F.count_distinct("hack_license").alias("n_drivers"))
 
 
+def driver_hash(driver: str) -> Column:
+    """What sketches count for a driver id: they would skip an empty text, but not its hash."""
+    return F.when(F.col(driver).isNotNull(), F.xxhash64(driver))
+
+
 def approx_drivers_per_taxi(valid: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct drivers per taxi estimated with a HyperLogLog sketch of 2^lg_k buckets.
 
@@ -134,7 +133,7 @@ def approx_drivers_per_taxi(valid: DataFrame, lg_k: int = 14) -> DataFrame:
     lg_k = 14 the relative standard error of large counts is about 0.8%.
     """
     return valid.groupBy("medallion").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("hack_license", lg_k)).alias("n_drivers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(driver_hash("hack_license"), lg_k)).alias("n_drivers")
     )
 
 
@@ -177,39 +176,35 @@ def driver_rates_halving(valid: DataFrame) -> DataFrame:
     """Per-driver rate folded by repeated pairwise averaging in pickup order.
 
     Folding ``(a + b) / 2`` over a driver's n trips in (pickup_datetime, rate) order
-    gives the j-th latest trip the weight 2^-min(j, n-1), so only the latest trips
-    carry weight. The fold is computed without sorting any driver in one task:
+    gives the j-th latest trip the weight 2^-min(j, n-1). The positions are found without
+    sorting any driver in one task:
 
     1. identical (driver, pickup, rate) trips are counted once, with their multiplicity c;
-    2. the latest ``HALVING_DEPTH`` distinct trips are picked within salted buckets of
-       each driver, then among the bucket winners;
-    3. a running sum of c gives each distinct trip its positions a..b, whose weights add
-       up to 2^-(a-1) - 2^-b, plus 2^-n when the range ends at the earliest trip; the
-       driver's trip count n is the sum of the bucket totals, so no second pass is needed.
-
-    Trips beyond the picked ones have weights below 2^-1074, which are 0.0 in double
-    arithmetic, so the result is the full fold.
+    2. trips are summed per driver and day, and a running sum over the days gives the
+       number of trips after each day; trips without a pickup time come last and are
+       divided by whole dollars per minute instead;
+    3. within a day, a running sum of c gives each distinct trip its positions a..b, whose
+       weights add up to 2^-(a-1) - 2^-b, plus 2^-n when the range ends at the earliest trip.
     """
     rates = trip_rates(valid)
     distinct = rates.groupBy("hack_license", "pickup_datetime", "rate").agg(F.count(F.lit(1)).alias("c"))
-    latest_first = [F.col("pickup_datetime").desc_nulls_last(), F.col("rate").desc()]
-    salted = distinct.withColumn("bucket", F.pmod(F.xxhash64("pickup_datetime", "rate"), F.lit(HALVING_SALT)))
-    bucket = Window.partitionBy("hack_license", "bucket")
-    candidates = salted.select(
-        "*",
-        F.row_number().over(bucket.orderBy(*latest_first)).alias("r"),
-        F.sum("c").over(bucket).alias("bucket_trips"),
-    ).filter(F.col("r") <= HALVING_DEPTH)
+    day = F.coalesce(F.unix_date(F.to_date("pickup_datetime")), F.lit(-(1 << 31)).cast("int"))
+    span = F.when(F.col("pickup_datetime").isNull(), F.floor("rate")).otherwise(F.lit(0))
+    distinct = distinct.withColumns({"day": day, "span": span})
     driver = Window.partitionBy("hack_license")
-    ordered = driver.orderBy(*latest_first)
-    placed = candidates.select(
+    newest_first = driver.orderBy(F.col("day").desc(), F.col("span").desc())
+    blocks = distinct.groupBy("hack_license", "day", "span").agg(F.sum("c").alias("trips"))
+    blocks = blocks.select(
         "hack_license",
-        "rate",
-        "c",
-        F.row_number().over(ordered).alias("j"),
-        F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("b"),
-        F.sum(F.when(F.col("r") == 1, F.col("bucket_trips"))).over(driver).alias("n_trips"),
-    ).filter(F.col("j") <= HALVING_DEPTH)
+        "day",
+        "span",
+        (F.sum("trips").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("trips")).alias("later"),
+        F.sum("trips").over(driver).alias("n_trips"),
+    )
+    block = Window.partitionBy("hack_license", "day", "span")
+    ordered = block.orderBy(F.col("pickup_datetime").desc(), F.col("rate").desc())
+    running = F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = distinct.join(blocks, ["hack_license", "day", "span"]).withColumn("b", F.col("later") + running)
     two = F.lit(2.0)
     n = F.col("n_trips")
     a = F.col("b") - F.col("c") + 1
@@ -233,22 +228,6 @@ def top_drivers(valid: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "hack_license", "rate")
 
 
-def tuple_line(key: Column, value: Column) -> Column:
-    """A ranked entry rendered as the text ``('KEY', VALUE)``."""
-    return F.format_string("('%s', %s)", key, value.cast("string"))
-
-
-def ranked_text_lines(valid: DataFrame, k: int = 10) -> DataFrame:
-    """Both rankings as text lines: output ('taxis' or 'drivers'), rank, line."""
-    taxis = top_taxis(valid, k).select(
-        F.lit("taxis").alias("output"), "rank", tuple_line(F.col("medallion"), F.col("n_drivers")).alias("line")
-    )
-    drivers = top_drivers(valid, k).select(
-        F.lit("drivers").alias("output"), "rank", tuple_line(F.col("hack_license"), F.col("rate")).alias("line")
-    )
-    return taxis.unionByName(drivers)
-
-
 def taxi_rankings(valid: DataFrame, k: int = 10) -> DataFrame:
     """Both rankings in one table: ranking, rank, id, value."""
     taxis = top_taxis(valid, k).select(

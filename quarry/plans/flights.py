@@ -50,7 +50,8 @@ def distinct_weather(spark: SparkSession, folder: str) -> DataFrame:
 def _joined(spark: SparkSession, folder: str, with_row_id: bool = False) -> DataFrame:
     raw = read_flights(spark, folder)
     if with_row_id:
-        raw = raw.withColumn("row_id", F.monotonically_increasing_id())
+        # A row's place in its file stays the same however the scan is divided into tasks.
+        raw = raw.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("row_id"))
     flights = ops.prepare_flights(raw, ORIGIN, ["row_id"] if with_row_id else [])
     return ops.join_flight_weather(flights, distinct_weather(spark, folder))
 

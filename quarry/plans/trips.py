@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import regression, trips
 from quarry.session import new_work_dir
 from quarry.sources.sinks import write_single_text, write_table
-from quarry.sources.trips import read_trips
+from quarry.sources.trips import TRIP_SCHEMA, read_trips
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +31,15 @@ def ingest_trips(spark: SparkSession, folder: str, out_dir: str | None = None) -
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     )
     write_table(checked, f"{out}/checked", partition_by=["outcome"])
-    return spark.read.parquet(f"{out}/checked/outcome=valid").select(*trips.VALID_COLUMNS)
+    # The schema is declared, since an outcome without rows has no folder of its own.
+    written = spark.read.schema(checked.schema).parquet(f"{out}/checked")
+    return written.where(F.col("outcome") == "valid").select(*trips.VALID_COLUMNS)
 
 
 def quarantined_trips(spark: SparkSession, checked_dir: str) -> DataFrame:
     """The quarantine written by :func:`ingest_trips` (original fields and reason)."""
-    return spark.read.parquet(f"{checked_dir}/outcome=rejected")
+    schema = trips.check_trips(spark.createDataFrame([], TRIP_SCHEMA)).schema.add("outcome", "string")
+    return spark.read.schema(schema).parquet(checked_dir).where(F.col("outcome") == "rejected").drop("outcome")
 
 
 def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:

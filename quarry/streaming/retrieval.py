@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -35,23 +35,29 @@ class StoredIndex:
     first_ids: list[str]
 
 
-# Range partitions of the stored postings; each covers a run of vocabulary positions.
-POSTING_PARTITIONS = 64
+# Vocabulary positions per folder of the stored postings.
+POSITIONS_PER_BLOCK = 50
+
+
+def posting_block(pos: Column) -> Column:
+    """The folder that holds the postings of a vocabulary position."""
+    return F.floor(pos / POSITIONS_PER_BLOCK).cast("int")
 
 
 def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> StoredIndex:
     """Build the index once from ``doc_lines`` and ``category_lines`` and write it under ``out``.
 
-    The postings are written range-partitioned and sorted by (pos, doc_id), so each
-    file and row group covers a narrow run of positions: a batch of queries then reads
-    only the row groups holding its own words, and a very common word is still spread
-    over several files.
+    The postings lie in one folder per block of positions, so a batch of queries lists
+    and reads only the blocks of its own words. They are dealt to writers by ranges of
+    (pos, doc_id), which spreads a very common word over several files.
     """
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    postings = index.tfidf.repartitionByRange(POSTING_PARTITIONS, "pos", "doc_id").sortWithinPartitions("pos", "doc_id")
+    postings = index.tfidf.withColumn("block", posting_block(F.col("pos")))
+    postings = postings.repartitionByRange("pos", "doc_id").sortWithinPartitions("block", "pos", "doc_id")
     names = ("vocab", "idf", "tfidf", "links")
-    for name, df in zip(names, (index.vocab, index.idf, postings, links)):
+    write_table(postings, f"{out}/index/tfidf", partition_by=["block"])
+    for name, df in (("vocab", index.vocab), ("idf", index.idf), ("links", links)):
         write_table(df, f"{out}/index/{name}")
     read = {n: spark.read.parquet(f"{out}/index/{n}") for n in names}
     first_ids = retrieval.first_eligible_ids(read["tfidf"], k)
@@ -61,8 +67,8 @@ def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> Stor
 def write_answers(queries: DataFrame, index: StoredIndex, path: str, batch_id: int, k: int = 10) -> None:
     """Answer one batch of queries against a stored index and write the answers for ``batch_id``.
 
-    Only the postings of the batch's own vocabulary positions are read (an ``IN`` filter
-    pushed to the Parquet scan); the set is bounded by the vocabulary size. The batch's
+    Only the blocks that hold postings of the batch's own vocabulary positions are read
+    (a filter on the partition column); the set is bounded by the vocabulary size. The batch's
     query vectors and neighbours are kept in memory for the duration of the batch only,
     so a long-running stream leaves no per-batch tables behind.
     """
@@ -70,7 +76,8 @@ def write_answers(queries: DataFrame, index: StoredIndex, path: str, batch_id: i
     near = None
     try:
         positions = [r.pos for r in qv.select("pos").distinct().collect()]
-        postings = index.tfidf.filter(F.col("pos").isin(positions))
+        blocks = sorted({pos // POSITIONS_PER_BLOCK for pos in positions})
+        postings = index.tfidf.filter(F.col("block").isin(blocks) & F.col("pos").isin(positions)).drop("block")
         near = retrieval.nearest_documents(qv, postings, k, index.first_ids).persist()
         votes = retrieval.category_votes(retrieval.neighbor_categories(near, index.links))
         write_batch(retrieval.predict_categories(votes, k), path, batch_id)
@@ -103,11 +110,18 @@ def index_line_stream(lines: DataFrame, out: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = text.parse_documents(batch)
         write_batch(text.doc_word_counts(docs), f"{out}/terms", batch_id)
+        # Every arriving id, also those without words, so that a replaced text is known to be gone.
+        write_batch(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_lines")), f"{out}/ids", batch_id)
         write_batch(batch.agg(F.count(F.lit(1)).alias("n_lines")), f"{out}/lines", batch_id)
 
     run_available(lines.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
 
+def newest_batches(spark: SparkSession, out: str) -> DataFrame:
+    """The newest batch that contained each document id."""
+    return spark.read.parquet(f"{out}/ids").groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+
+
 def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFrame:
     """Per-document word counts of the corpus as it stands.
 
@@ -118,14 +132,17 @@ def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFra
     if mode == "merge":
         return terms.groupBy("doc_id", "word").agg(F.sum("cnt").alias("cnt"))
     if mode == "replace":
-        newest = F.max("batch_id").over(Window.partitionBy("doc_id"))
-        return terms.withColumn("newest", newest).filter(F.col("batch_id") == F.col("newest")).select("doc_id", "word", "cnt")
+        return terms.join(newest_batches(spark, out), ["doc_id", "batch_id"]).select("doc_id", "word", "cnt")
     raise ValueError(f"unknown mode {mode!r}; expected 'merge' or 'replace'")
 
 
 def current_index(spark: SparkSession, out: str, mode: str = "merge", size: int = INDEX_SIZE) -> DataFrame:
-    """(doc_id, pos, tfidf) of the corpus as it stands; N counts every line received."""
+    """(doc_id, pos, tfidf) of the corpus as it stands; N counts every line that still stands."""
     n_lines = spark.read.parquet(f"{out}/lines").agg(F.sum("n_lines")).first()[0] or 0
+    if mode == "replace":
+        ids = spark.read.parquet(f"{out}/ids")
+        replaced = ids.join(newest_batches(spark, out), ["doc_id", "batch_id"], "left_anti")
+        n_lines -= replaced.agg(F.sum("n_lines")).first()[0] or 0
     _, _, _, vectors = text.index_from_terms(current_terms(spark, out, mode), int(n_lines), size)
     return vectors
 

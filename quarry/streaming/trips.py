@@ -97,7 +97,7 @@ def drivers_per_taxi_stream(
     """
     valid = _valid_stream(raw).select("medallion", "hack_license")
     if approx:
-        sketches = valid.groupBy("medallion").agg(F.hll_sketch_agg("hack_license", lg_k).alias("sketch"))
+        sketches = valid.groupBy("medallion").agg(F.hll_sketch_agg(ops.driver_hash("hack_license"), lg_k).alias("sketch"))
         counts = sketches.select("medallion", F.hll_sketch_estimate("sketch").alias("n_drivers"))
     else:
         pairs = valid.dropDuplicates(["medallion", "hack_license"])

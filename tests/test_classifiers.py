@@ -70,8 +70,7 @@ def test_classifiers_and_metrics(spark, sf001, features):
         for v in (r.precision, r.recall, r.f1):
             assert v is None or 0.0 <= v <= 1.0
     pred = jobs._predict(features, "logistic")
-    train_pred = textmodels.predictions(textmodels.fit_logistic_regression(features.train), features.train)
-    acc = train_pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     majority = max(n_pos, n_test - n_pos) / n_test
     assert acc >= majority
     assert pred.count() == n_test

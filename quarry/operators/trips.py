@@ -216,6 +216,27 @@ def driver_rates_halving(valid: DataFrame) -> DataFrame:
     return placed.groupBy("hack_license", "n_trips").agg(F.sum(weight * F.col("rate")).alias("rate"))
 
 
+def taxi_occupancy(raw: DataFrame) -> DataFrame:
+    """(medallion, day, occupied_seconds, span_seconds, share): how busy a taxi was on a day.
+
+    Of the span from the day's first pickup to its last dropoff, the time covered by at
+    least one valid trip. A trip belongs to the day of its pickup; time that trips share
+    counts once. Trips without both times, or that end before they begin, are left out.
+    """
+    trips = check_trips(raw).where("reason is null and dropoff_datetime > pickup_datetime")
+    trips = trips.select("medallion", F.to_date("pickup_datetime").alias("day"), "pickup_datetime", "dropoff_datetime").distinct()
+    earlier = Window.partitionBy("medallion", "day").orderBy("pickup_datetime", "dropoff_datetime")
+    reached = F.max("dropoff_datetime").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # What a trip adds starts where all earlier ones have ended.
+    trips = trips.withColumn("start", F.greatest("pickup_datetime", reached))
+    added = F.greatest(F.expr("timestampdiff(MICROSECOND, start, dropoff_datetime)"), F.lit(0).cast("long"))
+    days = trips.groupBy("medallion", "day").agg(
+        (F.sum(added) / 1e6).alias("occupied_seconds"),
+        (F.expr("timestampdiff(MICROSECOND, min(pickup_datetime), max(dropoff_datetime))") / 1e6).alias("span_seconds"),
+    )
+    return days.withColumn("share", F.col("occupied_seconds") / F.col("span_seconds"))
+
+
 def top_taxis(valid: DataFrame, k: int = 10) -> DataFrame:
     """The k taxis with the most distinct drivers, ties by medallion; rank from 1."""
     ranked = top_k(drivers_per_taxi(valid), k, [F.col("n_drivers").desc(), F.col("medallion").asc()])

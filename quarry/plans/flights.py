@@ -144,6 +144,27 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return models.regression_scores(models.predict(m.net, m.train, FEATURES))
 
 
+def delay_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """(day, delay, prediction, residual) of every training row under the delay regression."""
+    m = fit_models(spark, folder, fit_kmeans=False)
+    predicted = models.predict(m.net, m.train, FEATURES)
+    return predicted.select("day", "delay", "prediction", (F.col("delay") - F.col("prediction")).alias("residual"))
+
+
+def daily_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """(day, n_flights, actual, predicted): each day's mean delay next to what its weather predicts.
+
+    The prediction is the mean of the weather-only model's over the day's complete readings.
+    """
+    train = _split(spark, folder).filter(F.col("side") == "train")
+    net = models.fit_elastic_net(train, MEASURES)
+    readings = distinct_weather(spark, folder).where(F.col("airport") == ORIGIN).dropna(subset=list(MEASURES))
+    predicted = models.predict(net, readings, MEASURES).groupBy("day").agg(F.avg("prediction").alias("predicted"))
+    flights = ops.prepare_flights(read_flights(spark, folder), ORIGIN).where("day is not null and delay is not null")
+    actual = flights.groupBy("day").agg(F.count(F.lit(1)).alias("n_flights"), F.avg("delay").alias("actual"))
+    return actual.join(predicted, "day").select("day", "n_flights", "actual", "predicted")
+
+
 def delay_regression_weather_only(spark: SparkSession, folder: str) -> DataFrame:
     """Delay predicted from the 13 weather measures only, scored on held-out rows."""
     split = _split(spark, folder)

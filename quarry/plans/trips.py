@@ -52,6 +52,11 @@ def trip_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return trips.reject_summary(read_trips(spark, folder))
 
 
+def taxi_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per taxi and day, the share of the span from first pickup to last dropoff spent with a passenger."""
+    return trips.taxi_occupancy(read_trips(spark, folder))
+
+
 def clean_trips_toll_range(spark: SparkSession, folder: str, lo: float = 1.0, hi: float = 600.0) -> DataFrame:
     """Valid trips with lo <= tolls < hi."""
     return trips.clean_trips_toll_range(read_trips(spark, folder), lo, hi)

@@ -57,6 +57,29 @@ def test_halving_folds_all_trips_of_a_busy_driver(spark):
         assert got[driver].n_trips == len(own) and got[driver].rate == pytest.approx(fold, rel=1e-12)
 
 
+def test_occupancy_counts_shared_time_once(spark):
+    def trip(taxi, start, end, seconds="600"):
+        day = datetime(2013, 5, 1)
+        values = {"medallion": taxi, "pickup_datetime": day + timedelta(minutes=start), "dropoff_datetime": day + timedelta(minutes=end)}
+        numbers = {"trip_time_in_secs": seconds, "trip_distance": "1", "fare_amount": "5", "total_amount": "6"}
+        return {f.name: None for f in TRIP_SCHEMA.fields} | values | numbers
+
+    rows = [trip("a", 0, 10), trip("a", 5, 20), trip("a", 6, 8), trip("a", 40, 60), trip("a", 40, 60), trip("a", 70, 65)]
+    rows += [trip("a", 1430, 1450), trip("b", 100, 130), trip("b", 0, 500, "10")]
+    got = {(r.medallion, r.day.day): tuple(r)[2:] for r in trips.taxi_occupancy(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
+    assert got == {("a", 1): (3600.0, 87000.0, 3600 / 87000), ("b", 1): (1800.0, 1800.0, 1.0)}
+
+
+def test_residuals_and_daily_forecast(spark, sf0001):
+    scores = flight_jobs.regression_metrics(spark, sf0001).first()
+    residuals = flight_jobs.delay_residuals(spark, sf0001)
+    n, mean, square = residuals.agg(F.count("*"), F.avg("residual"), F.avg(F.col("residual") ** 2)).first()
+    assert n == scores.n and abs(mean) < 1e-6 and square**0.5 == pytest.approx(scores.rmse)
+    days = flight_jobs.daily_delay_forecast(spark, sf0001)
+    assert days.count() == days.select("day").distinct().count() > 0
+    assert days.agg(F.corr("actual", "predicted")).first()[0] > 0
+
+
 def test_flight_split_ignores_how_the_scan_is_divided(spark, sf0001):
     sides = []
     for size in ("128m", "16k"):

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,16 @@ class Search:
     """How an operator looks for repeats.
 
     ``units`` turns a text into one number per unit (byte or word). ``sample`` gives
-    positions and fingerprints of sampled shorter strings, and ``candidates`` the window
-    starts that remain when only some sampled positions are shared. With ``keep_first``
+    positions and fingerprints of sampled shorter strings, ``candidates`` the window
+    starts that remain when only some sampled positions are shared, and ``windows`` the
+    fingerprints of the windows at given starts. With ``keep_first``
     a window only counts as repeated in documents that come after the smallest id.
     """
 
-    length: int
     units: Callable[[str], np.ndarray]
     sample: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
     candidates: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    windows: Callable[[np.ndarray, np.ndarray], np.ndarray]
     keep_first: bool
     result: Callable[[str, np.ndarray], tuple]
     result_schema: str
@@ -62,6 +64,36 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
+def _short(keys: np.ndarray, parts: int) -> np.ndarray:
+    """A key's part and its last 32 bits: enough to leave windows out, as parts do not grow with the input."""
+    return _part(keys, parts) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def _members(pool: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of which keys are in the sorted ``pool``; a table of 24-bit hashes settles most of them."""
+    seen = np.zeros(1 << 24, bool)
+    seen[(pool * MIX) >> np.uint64(40)] = True
+
+    def test(keys: np.ndarray) -> np.ndarray:
+        hit = seen[(keys * MIX) >> np.uint64(40)]
+        left = keys[hit]
+        if len(left):
+            hit[hit] = pool[np.minimum(np.searchsorted(pool, left), len(pool) - 1)] == left
+        return hit
+
+    return test
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next, equal bytes side by side, so that they compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def _split(owner: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value of ``owner`` with the places that hold it, in order."""
     order = np.argsort(owner, kind="stable")
@@ -85,19 +117,20 @@ def _sampled(search: Search, parts: int):
         rows = []
         shared = count[inverse] > 1
         for pack, places in _split(owner[shared]):
-            rows.append((None, np.unique(every[shared][places]).tobytes(), None, pack))
+            rows.append((pack, np.unique(every[shared][places]).tobytes(), None, pack))
         # A shared key goes out once, without a pack, so that a common string stays small.
         target = np.full(len(found), -1)
         target[inverse] = np.where(shared, -1, owner)
-        for part, places in _split(_part(found, parts)):
-            rows.append((part, found[places].tobytes(), target[places].tobytes(), None))
+        for part, places in _split(found >> np.uint64(32)):
+            places = places[np.argsort(target[places], kind="stable")]  # runs of one pack compress well
+            rows.append((part, found[places].astype(np.uint32).tobytes(), target[places].astype(np.int32).tobytes(), None))
         return _table(rows, schema).combine_chunks().to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, packs, size = [], [], 0
         for batch in batches:
             for pack, text in zip(batch["pack"].to_pylist(), batch["text"]):
-                own = search.sample(search.units(text.as_py()))[1]
+                own = _short(search.sample(search.units(text.as_py()))[1], parts)
                 if search.keep_first:
                     own = np.unique(own)  # repeats within a document do not count
                 if len(own):
@@ -114,51 +147,59 @@ def _sampled(search: Search, parts: int):
 
 
 def _shared_samples(group: pa.Table) -> pa.Table:
-    """For one part of the fingerprint space: the keys found more than once, by pack."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()])
-    packs = np.concatenate([np.frombuffer(p, np.int64) for p in group["packs"].to_pylist()])
+    """For one part of the fingerprint space: the keys found more than once, by pack; what a pack knows already passes."""
+    sent, part = group.filter(pc.is_null(group["pack"])), group["part"][0].as_py()
+    known_to = group.filter(pc.is_valid(group["pack"]))
+    passed = [(pack, 0, 0, keys) for pack, keys in zip(known_to["pack"].to_pylist(), known_to["keys"].to_pylist())]
+    keys = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(k, np.uint32) for k in sent["keys"].to_pylist()]])
+    packs = np.concatenate([np.zeros(0, np.int32), *[np.frombuffer(p, np.int32) for p in sent["packs"].to_pylist()]])
     found, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
     known = np.zeros(len(found), bool)
     known[inverse[packs < 0]] = True
     told = (packs >= 0) & (known | (count > 1))[inverse]
-    rows = [(pack, 0, 0, keys[told][places].tobytes()) for pack, places in _split(packs[told])]
-    return _table(rows, pa.schema([("pack", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", pa.binary())]))
+    whole = keys[told].astype(np.uint64) | np.uint64(part << 32)
+    rows = [(pack, 0, 0, whole[places].tobytes()) for pack, places in _split(packs[told])]
+    return _table(passed + rows, pa.schema([("pack", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", pa.binary())]))
 
 
-def _pack_windows(search: Search, docs: pa.Table, replies: pa.Table):
-    """The candidate windows of one pack: per text its starts, and all unique fingerprints with their first id."""
+def _pack_windows(search: Search, parts: int, docs: pa.Table, replies: pa.Table):
+    """The candidate windows of one pack: per text its starts and fingerprints, and the ids."""
     told = [np.frombuffer(k, np.uint64) for k, kind in zip(replies["keys"].to_pylist(), replies["kind"].to_pylist()) if kind == 0]
-    shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *told]))
+    shared = _members(np.unique(np.concatenate([np.zeros(0, np.uint64), *told])))
     starts, keys, ids = [], [], []
     for number, text in zip(docs["id"].to_pylist(), docs["text"]):
         units = search.units(text.as_py())
         at, sampled = search.sample(units)
-        place = np.minimum(np.searchsorted(shared, sampled), max(len(shared) - 1, 0))
-        hit = shared[place] == sampled if len(shared) else np.zeros(len(sampled), bool)
+        hit = shared(_short(sampled, parts))
         own = np.zeros(0, np.int64)
         if hit.any() and not (number is None and search.keep_first):
             own = np.flatnonzero(search.candidates(units, at[hit]))
         starts.append(own)
-        keys.append(window_hashes(units, search.length)[own] if len(own) else np.zeros(0, np.uint64))
+        keys.append(search.windows(units, own) if len(own) else np.zeros(0, np.uint64))
         ids.append(0 if number is None else number)
+    return starts, keys, np.array(ids, np.int64)
+
+
+def _summary(search: Search, keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct fingerprints of a pack in order, each with its smallest id, or whether it repeats within the pack."""
     every = np.concatenate([np.zeros(0, np.uint64), *keys])
-    owner = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
-    found, inverse, count = np.unique(every, return_inverse=True, return_counts=True)
-    if search.keep_first:
-        value = np.full(len(found), np.iinfo(np.int64).max)
-        np.minimum.at(value, inverse, np.array(ids, np.int64)[owner])
-    else:
-        value = (count > 1).astype(np.int8)
-    return starts, owner, ids, found, inverse, value
+    if not search.keep_first:
+        found, count = np.unique(every, return_counts=True)
+        return found, (count > 1).astype(np.int8)
+    found, inverse = np.unique(every, return_inverse=True)
+    value = np.full(len(found), np.iinfo(np.int64).max)
+    np.minimum.at(value, inverse, np.repeat(ids, [len(k) for k in keys]))
+    return found, value
 
 
 def _offered(search: Search, parts: int):
     schema = pa.schema([("part", pa.int64()), ("pack", pa.int64()), ("keys", pa.binary()), ("first", pa.binary())])
 
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        *_, found, _, value = _pack_windows(search, docs, replies)
+        _, keys, ids = _pack_windows(search, parts, docs, replies)
+        found, value = _summary(search, keys, ids)
         pack = docs["pack"][0].as_py() if len(docs) else None
-        rows = [(part, pack, found[p].tobytes(), value[p].tobytes()) for part, p in _split(_part(found, parts))]
+        rows = [(part, pack, _packed(found[p]), value[p].tobytes()) for part, p in _split(_part(found, parts))]
         return _table(rows, schema)
 
     return run, "part long, pack long, keys binary, first binary"
@@ -169,7 +210,7 @@ def _answered(keep_first: bool):
     schema = pa.schema([("pack", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", pa.binary())])
 
     def run(group: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
+        sent = [_unpacked(k) for k in group["keys"].to_pylist()]
         value = np.concatenate([np.frombuffer(f, np.int64 if keep_first else np.int8) for f in group["first"].to_pylist()])
         keys = np.concatenate(sent)
         order = np.argsort(keys, kind="stable")
@@ -190,18 +231,19 @@ def _answered(keep_first: bool):
 
 def _finished(search: Search, parts: int, schema: pa.Schema):
     def run(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        starts, owner, ids, found, inverse, value = _pack_windows(search, docs, replies)
+        starts, keys, ids = _pack_windows(search, parts, docs, replies)
+        found, value = _summary(search, keys, ids)
         repeats = np.zeros(len(found), bool)
         answers = {p: k for p, k, kind in zip(*(replies[c].to_pylist() for c in ("part", "keys", "kind"))) if kind == 1}
         for part, places in _split(_part(found, parts)):
             repeats[places] = np.unpackbits(np.frombuffer(answers[part], np.uint8), count=len(places)).astype(bool)
-        hit = repeats[inverse]
-        if search.keep_first:
-            hit |= np.array(ids, np.int64)[owner] > value[inverse]
-        ends = np.cumsum([len(s) for s in starts])
+        again = _members(found[repeats])
         rows = []
-        for number, text, own, end in zip(docs["id"].to_pylist(), docs["text"], starts, ends):
-            rows.append((number, *search.result(text.as_py(), own[hit[end - len(own) : end]])))
+        for number, text, at, own, smallest in zip(docs["id"].to_pylist(), docs["text"], starts, keys, ids):
+            hit = again(own)
+            if search.keep_first and len(own):
+                hit |= smallest > value[np.searchsorted(found, own)]
+            rows.append((number, *search.result(text.as_py(), at[hit])))
         return _table(rows, schema)
 
     return run
@@ -222,13 +264,11 @@ def search_repeats(docs: DataFrame, search: Search, id_col: str, text_col: str)
     parts = int(size // PACK_BYTES + 1)
     rows = rows.withColumn("pack", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
     sampled, schema = _sampled(search, parts)
-    samples = cut_lineage(rows.mapInArrow(sampled, schema), "sampled")
-    direct = samples.where("part is null").select("pack", F.lit(0).cast("long").alias("kind"), F.lit(0).cast("long").alias("part"), "keys")
-    shared = samples.where("part is not null").groupBy("part").applyInArrow(_shared_samples, REPLY)
-    shared = cut_lineage(shared.unionByName(direct), "shared-samples")
+    samples = rows.mapInArrow(sampled, schema)
+    shared = cut_lineage(samples.groupBy("part").applyInArrow(_shared_samples, REPLY), "shared-samples")
     offered, schema = _offered(search, parts)
     offers = rows.groupBy("pack").cogroup(shared.groupBy("pack")).applyInArrow(offered, schema)
-    answers = cut_lineage(offers.groupBy("part").applyInArrow(_answered(search.keep_first), REPLY), "answers")
+    answers = offers.groupBy("part").applyInArrow(_answered(search.keep_first), REPLY)
     fields = [("id", pa.int64())]
     for field in search.result_schema.split(", "):
         name, kind = field.split()

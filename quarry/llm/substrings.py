@@ -63,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest()
 
     schema = "n_words long, n_removed long, kept_sha256 string"
-    search = Search(window, word_numbers, sample, candidates, True, result, schema)
+    search = Search(word_numbers, sample, candidates, lambda units, at: window_hashes(units, window)[at], True, result, schema)
     return search_repeats(docs, search, id_col, text_col).withColumnRenamed("id", id_col)
 
 

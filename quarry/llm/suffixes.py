@@ -10,11 +10,12 @@ others are dealt into buckets and each bucket is sorted by itself.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.repeats import MIX, Search, covered, search_repeats, window_hashes
+from quarry.llm.repeats import MIX, Search, covered, search_repeats
 from quarry.sources.tables import read_table
 
 
@@ -28,10 +29,33 @@ def difference_cover(period: int) -> np.ndarray:
     return np.array(sorted(chosen))
 
 
-def byte_numbers(text: str) -> np.ndarray:
-    """One well-mixed number per UTF-8 byte."""
-    values = (np.frombuffer(text.encode(), np.uint8).astype(np.uint64) + np.uint64(1)) * MIX
-    return values ^ (values >> np.uint64(32))
+# A random number for each pair of bytes, and an odd factor for the place of a pair in a text.
+PAIRS = np.random.default_rng(7).integers(0, 2**64, 2**16, np.uint64)
+FACTOR = 0xD1342543DE82EF95
+
+
+@lru_cache(maxsize=2)
+def _factors(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the factor, and of its inverse."""
+    both = (FACTOR, pow(FACTOR, -1, 2**64))
+    powers = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, f, np.uint64)], dtype=np.uint64) for f in both]
+    return powers[0], powers[1]
+
+
+def running_sums(text: str) -> np.ndarray:
+    """Sums over the byte pairs before each byte, from which any string's fingerprint follows in one step."""
+    data = np.frombuffer(text.encode(), np.uint8).astype(np.uint16)
+    pairs = PAIRS[data[:-1] << np.uint16(8) | data[1:]]
+    powers, _ = _factors(1 << max(16, len(data).bit_length()))
+    return np.r_[np.uint64(0), np.cumsum(pairs * powers[: len(pairs)], dtype=np.uint64)]
+
+
+def fingerprints(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of the strings of ``length`` bytes at ``starts``."""
+    _, inverse = _factors(1 << max(16, len(sums).bit_length()))
+    hashes = (sums[starts + length - 1] - sums[starts]) * inverse[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -45,16 +69,19 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Defined cases: a null text counts as empty; texts shorter than ``length`` lose
     nothing; repeated rows count as further occurrences; rows without id take part like
     any other; an empty table gives an empty result; further columns play no part.
+    ``length`` is at least 3.
     """
+    if length < 3:
+        raise ValueError(f"strings of at least 3 bytes can be compared, not of {length}")
     period = max(2, 2 * length // 3)
     sampled = np.isin(np.arange(period), difference_cover(period))
 
     def sample(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = window_hashes(units, length - period + 1)
         if len(units) < length:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        at = np.flatnonzero(np.resize(sampled, len(hashes)))
-        return at, hashes[at]
+        short = length - period + 1
+        at = np.flatnonzero(np.resize(sampled, len(units) - short + 1))
+        return at, fingerprints(units, at, short)
 
     def candidates(units: np.ndarray, shared: np.ndarray) -> np.ndarray:
         # A window start is up to one period before a sampled suffix that ties.
@@ -68,7 +95,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()
 
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    search = Search(length, byte_numbers, sample, candidates, False, result, schema)
+    search = Search(running_sums, sample, candidates, lambda units, at: fingerprints(units, at, length), False, result, schema)
     return search_repeats(docs, search, id_col, text_col).withColumnRenamed("id", id_col)
 
 

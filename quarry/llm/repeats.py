@@ -70,15 +70,23 @@ def _short(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _members(pool: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A test of which keys are in the sorted ``pool``; a table of 24-bit hashes settles most of them."""
-    seen = np.zeros(1 << 24, bool)
-    seen[(pool * MIX) >> np.uint64(40)] = True
+    """A test of which keys are in the sorted ``pool``.
+
+    Each key of the pool has a slot; the few that share one with a later key are searched for.
+    """
+    bits = len(pool).bit_length() + 2
+    shift = np.uint64(64 - bits)
+    slots = np.zeros(1 << bits, np.uint64)
+    own = (pool * MIX) >> shift
+    slots[own] = pool
+    crowded = pool[slots[own] != pool]
 
     def test(keys: np.ndarray) -> np.ndarray:
-        hit = seen[(keys * MIX) >> np.uint64(40)]
-        left = keys[hit]
-        if len(left):
-            hit[hit] = pool[np.minimum(np.searchsorted(pool, left), len(pool) - 1)] == left
+        held = slots[(keys * MIX) >> shift]
+        hit = held == keys
+        if len(crowded):
+            left = np.flatnonzero(~hit & (held != 0))
+            hit[left] = crowded[np.minimum(np.searchsorted(crowded, keys[left]), len(crowded) - 1)] == keys[left]
         return hit
 
     return test

@@ -23,12 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from quarry.operators.ranking import top_k
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, new_work_dir
 
 RULES = ("sgd", "momentum", "nesterov", "adam", "adagrad", "rmsprop")
 
@@ -49,7 +49,7 @@ def class_weights(postings: DataFrame) -> DataFrame:
     return counts.select("label", "n", (total / (2.0 * F.col("n"))).alias("weight"))
 
 
-def batch_filter(fraction: float, seed: int, iteration: int):
+def batch_filter(fraction: float, seed: int | Column, iteration: int | Column) -> Column:
     """Keep a document when its hash under (seed, iteration) falls below ``fraction``.
 
     Documents are kept or dropped whole and independently; the same seed and iteration
@@ -160,16 +160,16 @@ def _partial_sums(weights_bc, size: int):
     return run
 
 
-def loss_and_gradient(prepared: DataFrame, weights: np.ndarray, keep) -> tuple[float, np.ndarray, int]:
+def loss_and_gradient(documents: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, int]:
     """Σ c·(softplus(z) - y·z), Σ c·(σ(z) - y)·x per position, and the batch size, in one job.
 
     The weights travel as a broadcast variable; each task reduces its documents to at
     most one partial sum per position, and those are merged by position.
     """
-    spark = prepared.sparkSession
+    spark = documents.sparkSession
     bc = spark.sparkContext.broadcast(np.asarray(weights, dtype=float))
     try:
-        partial = prepared.filter(keep).select("label", "c", "pos", "tf").mapInPandas(
+        partial = documents.select("label", "c", "pos", "tf").mapInPandas(
             _partial_sums(bc, len(weights)), PARTIAL_SCHEMA
         )
         agg = partial.groupBy("pos").agg(F.sum("g").alias("g"), F.sum("loss").alias("loss"), F.sum("docs").alias("docs"))
@@ -187,6 +187,19 @@ def loss_and_gradient(prepared: DataFrame, weights: np.ndarray, keep) -> tuple[f
     return loss, grad, batch
 
 
+def draw_batches(prepared: DataFrame, fraction: float, seed: int, iters: int) -> DataFrame:
+    """The mini-batches of all iterations, drawn in one pass and written by ``iteration``.
+
+    A document is written once for each iteration that draws it, so training reads only
+    drawn documents, however many there are in all.
+    """
+    path = new_work_dir(prepared.sparkSession, "batches")
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(iters - 1)), lambda i: batch_filter(fraction, F.lit(seed + 1) + i, i))
+    batches = prepared.withColumn("iteration", F.explode(drawn))
+    batches.write.partitionBy("iteration").parquet(path)
+    return prepared.sparkSession.read.schema(batches.schema).parquet(path)
+
+
 def fit_logistic(prepared: DataFrame, n_docs: int, vocab_size: int, settings: Training) -> TrainingResult:
     """Train from zero weights (no intercept) with the rule in ``settings``.
 
@@ -206,12 +219,13 @@ def fit_logistic(prepared: DataFrame, n_docs: int, vocab_size: int, settings: Tr
     scalar_decay = not isinstance(settings.decay, str)
     v = np.zeros(V) if scalar_decay else np.full(V, float(V))
     fraction = min(1.0, settings.batch_size / n_docs) if n_docs else 1.0
+    batches = draw_batches(prepared, fraction, settings.seed, settings.iters) if fraction < 1.0 and settings.iters else None
     prev = 0.0
     history: list[tuple[int, float]] = []
     lr, eps, b2 = settings.lr, settings.eps, settings.beta2
     for i in range(settings.iters):
-        keep = batch_filter(fraction, settings.seed + 1 + i, i)
-        loss, grad, batch = loss_and_gradient(prepared, w, keep)
+        drawn = prepared if batches is None else batches.where(F.col("iteration") == i)
+        loss, grad, batch = loss_and_gradient(drawn, w)
         if batch == 0:
             continue
         cost = loss / batch + settings.reg * float(w @ w)
@@ -267,7 +281,7 @@ def top_coefficient_words(weights: DataFrame, vocab: DataFrame, k: int = 5) -> D
 def gradient_at_zero(prepared: DataFrame, vocab: DataFrame, reg: float = 0.01) -> DataFrame:
     """(pos, word, gradient, cost) of the full-batch cost at w = 0."""
     V = vocab.count()
-    loss, grad, batch = loss_and_gradient(prepared, np.zeros(V), F.lit(True))
+    loss, grad, batch = loss_and_gradient(prepared, np.zeros(V))
     cost = loss / batch if batch else 0.0
     g = grad / batch if batch else grad
     spark = prepared.sparkSession

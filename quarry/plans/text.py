@@ -223,7 +223,7 @@ def tfidf_category_prediction(spark: SparkSession, folder: str, out_dir: str | N
     lines = result.orderBy("query_id", "rank").select(
         F.format_string("%d\t%d\t('%s', %d)", "query_id", "rank", "category", "votes").alias("line")
     )
-    write_text_folder(lines.coalesce(1), f"{out}/categories", "line")
+    write_text_folder(lines, f"{out}/categories", "line")
     return result
 
 

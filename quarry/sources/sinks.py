@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing an earlier run's files."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a Parquet table at ``path``, which must not exist yet."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -26,11 +26,10 @@ def write_single_text(df: DataFrame, path: str, line_col: str, order_by: Sequenc
         .coalesce(1)
         .sortWithinPartitions(*order_by)
         .select(line_col)
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
 
 
 def write_text_folder(df: DataFrame, path: str, line_col: str) -> None:
     """Write one text line per row, as many part files as ``df`` has partitions."""
-    df.select(line_col).write.mode("overwrite").text(path)
+    df.select(line_col).write.text(path)

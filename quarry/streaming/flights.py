@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import flights as ops
 from quarry.plans.flights import ORIGIN, distinct_weather
-from quarry.session import new_work_dir
+from quarry.session import cut_lineage, new_work_dir
 from quarry.sources.flights import FLIGHT_SCHEMA
-from quarry.sources.sinks import write_table
 from quarry.streaming.runner import run_available, stream_table
 
 
@@ -27,7 +26,6 @@ def flight_weather_stream(flights: DataFrame, weather: DataFrame, out: str) -> N
 def streaming_flight_weather(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stream ``flight_records`` through the weather join; returns the rows appended."""
     out = out_dir or new_work_dir(spark, "streaming_flight_weather")
-    write_table(distinct_weather(spark, folder), f"{out}/weather")
-    weather = spark.read.parquet(f"{out}/weather")
+    weather = cut_lineage(distinct_weather(spark, folder), "weather")
     flight_weather_stream(stream_table(spark, folder, "flight_records", FLIGHT_SCHEMA), weather, out)
     return spark.read.parquet(f"{out}/joined")

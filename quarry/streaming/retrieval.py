@@ -3,6 +3,7 @@ index current as corpus lines arrive."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,21 +46,22 @@ def posting_block(pos: Column) -> Column:
 
 
 def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> StoredIndex:
-    """Build the index once from ``doc_lines`` and ``category_lines`` and write it under ``out``.
+    """Build the index once from ``doc_lines`` and ``category_lines`` and write it to a new folder under ``out``.
 
     The postings lie in one folder per block of positions, so a batch of queries lists
     and reads only the blocks of its own words. They are dealt to writers by ranges of
     (pos, doc_id), which spreads a very common word over several files.
     """
+    root = f"{out}/index-{uuid.uuid4().hex[:12]}"
     index = build_index(spark, folder)
     links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
     postings = index.tfidf.withColumn("block", posting_block(F.col("pos")))
     postings = postings.repartitionByRange("pos", "doc_id").sortWithinPartitions("block", "pos", "doc_id")
     names = ("vocab", "idf", "tfidf", "links")
-    write_table(postings, f"{out}/index/tfidf", partition_by=["block"])
+    write_table(postings, f"{root}/tfidf", partition_by=["block"])
     for name, df in (("vocab", index.vocab), ("idf", index.idf), ("links", links)):
-        write_table(df, f"{out}/index/{name}")
-    read = {n: spark.read.parquet(f"{out}/index/{n}") for n in names}
+        write_table(df, f"{root}/{name}")
+    read = {n: spark.read.parquet(f"{root}/{n}") for n in names}
     first_ids = retrieval.first_eligible_ids(read["tfidf"], k)
     return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"], first_ids)
 

@@ -209,3 +209,9 @@ def test_stream_table_reads_a_directory_table(spark, odd, tmp_out):
     out = f"{tmp_out}/run"
     strips.ingest_trip_stream(stream_table(spark, folder, "taxi_trips", TRIP_SCHEMA), out)
     assert_same_rows(strips.ingested_trips(spark, out), trip_ops.valid_trips(spark.read.parquet(f"{odd}/taxi_trips.parquet")))
+
+
+def test_whole_streams_resume_in_the_same_folder(spark, sf0001, tmp_out):
+    for name, job in (("q", sretrieval.streaming_query_categories), ("f", sflights.streaming_flight_weather)):
+        first = job(spark, sf0001, out_dir=f"{tmp_out}/{name}").count()
+        assert job(spark, sf0001, out_dir=f"{tmp_out}/{name}").count() == first > 0

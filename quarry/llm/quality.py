@@ -1,7 +1,8 @@
 """Judge documents by rules on their text and by how their host's documents fare.
 
 A host with few documents says little by its own failure rate, so each rate is shrunk
-towards the rates of all hosts, as far as those agree with each other.
+towards the rates of all hosts, as far as those agree with each other. The more of a
+host's documents are bad in some way, the less of it is tolerated in each of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 # Rules on one text: too few words, or too many of them in repeated five-word windows.
 RULES = {"short": "n_words < 10", "repetitive": "100 * n_repeat_words > 20 * n_words"}
 
+# Limits that tighten with the host's failure rate: the part, the whole, and the largest share of it.
+# One line said twice is no sign of a bad short text, so three more lines are assumed.
+LIMITS = {"symbols": ("n_symbols", "word_chars", 0.1), "repeated_lines": ("n_dup_lines", "n_lines + 3", 0.3)}
+
 
 def text_signals(text: str | None) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines, and words in repeated five-word windows."""
@@ -49,10 +54,17 @@ def text_signals(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, repeats, covered
 
 
+def _text_lines(text: str | None) -> int:
+    """Lines that are not blank."""
+    return sum(1 for line in (text or "").split("\n") if line.strip(WHITE_SPACE))
+
+
 def _signals():
-    @F.pandas_udf(", ".join(f"{name} long" for name in SIGNALS))
+    names = [*SIGNALS, "n_lines"]
+
+    @F.pandas_udf(", ".join(f"{name} long" for name in names))
     def signals(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_signals(t) for t in texts], columns=SIGNALS)
+        return pd.DataFrame([(*text_signals(t), _text_lines(t)) for t in texts], columns=names)
 
     return signals
 
@@ -87,8 +99,11 @@ def judge_documents(
 ) -> DataFrame:
     """Per row of ``docs`` its id, text signals, ``base_failed`` and ``kept``.
 
-    A document fails on its own by any of ``RULES``. It is also dropped if its host fails:
-    if more than ``max_host_rate`` of the host's documents, after shrinking, break one rule.
+    A document fails on its own by any of ``RULES`` (``base_failed``). Its shares of symbols
+    and repeated lines must stay within ``LIMITS``, each lowered by the shrunk share of the
+    host's documents that exceed it: in full where no document does, down to nothing at
+    ``max_host_rate``. If more than ``max_host_rate`` of the host's documents, after
+    shrinking, break one rule or limit, all of them are dropped (``host_failed``).
 
     Defined cases: a null, empty or blank text has no words and fails; a document without
     host is judged on its own; repeated rows count as often as they occur; an empty table
@@ -97,14 +112,19 @@ def judge_documents(
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{host_col}`").alias("host"), _signals()(F.col(f"`{text_col}`")).alias("signals")
     ).select("id", "host", "signals.*")
-    rows = cut_lineage(rows.withColumns({name: F.expr(rule) for name, rule in RULES.items()}), "signals")
-    rates = host_failure_rates(rows.where("host is not null"), list(RULES))
-    failing = F.greatest(*[F.col(name) for name in RULES]) > max_host_rate
-    bad = cut_lineage(rates.where(failing).select("host", F.lit(True).alias("host_failed")), "failed-hosts")
-    judged = rows.join(broadcast_if_small(bad), "host", "left").withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
+    exceeded = {name: F.expr(f"{part} > {limit}D * ({whole})") for name, (part, whole, limit) in LIMITS.items()}
+    rows = cut_lineage(rows.withColumns({name: F.expr(rule) for name, rule in RULES.items()} | exceeded), "signals")
+    rates = host_failure_rates(rows.where("host is not null"), [*RULES, *LIMITS])
+    host_failed = F.greatest(*[F.col(name) for name in [*RULES, *LIMITS]]) > max_host_rate
+    hosts = cut_lineage(rates.select("host", host_failed.alias("host_failed"), *[F.col(name).alias(f"{name}_rate") for name in LIMITS]), "host-verdicts")
+    judged = rows.join(broadcast_if_small(hosts), "host", "left").withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
     failed = F.greatest(*[F.col(name) for name in RULES])
+    beyond = F.lit(False)
+    for name, (part, whole, limit) in LIMITS.items():
+        tolerance = F.greatest(1 - F.coalesce(f"{name}_rate", F.lit(0.0)) / max_host_rate, F.lit(0.0))
+        beyond = beyond | (F.col(part) > limit * tolerance * F.expr(whole))
     return judged.select(
-        F.col("id").alias(id_col), *SIGNALS, failed.alias("base_failed"), (~failed & ~F.col("host_failed")).alias("kept"), "host_failed"
+        F.col("id").alias(id_col), *SIGNALS, failed.alias("base_failed"), (~failed & ~beyond & ~F.col("host_failed")).alias("kept"), "host_failed"
     )
 
 

@@ -36,3 +36,19 @@ def test_host_verdicts(spark):
     assert {r.doc_id for r in got if r.kept} >= {9001, 9002}
     assert judge_documents(documents(spark, [])).count() == 0
     assert judge_documents(documents(spark, [(1, good)], extra=True)).first()["kept"]
+
+
+def test_symbols_and_repeated_lines(spark):
+    words = [f"word{i}" for i in range(40)]
+    clean = " ".join(words)
+    marked = " ".join(w + "###" for w in words)
+    some = clean + " " + "#" * 16  # 7% symbols: within the limit, unless the host has many beyond it
+    lines = "\n".join(f"{w}\nagain" for w in words[:10])
+    rows = [(h * 1000 + i, marked if i % 10 < bad else clean, "en", f"h{h}", 0) for h, bad in ((1, 0), (2, 4), (3, 9)) for i in range(100)]
+    rows += [(1500, marked, "en", "h1", 0), (1501, some, "en", "h1", 0), (2501, some, "en", "h2", 0), (1502, lines, "en", "h1", 0), (5000, marked, "en", None, 0)]
+    got = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")).collect()
+    kept = {r.doc_id for r in got if r.kept}
+    # h3 fails as a whole, by its symbols alone.
+    assert kept == {i for i, text, *_ in rows if text == clean and i < 3000} | {1501}
+    assert {r.doc_id // 1000 for r in got if r.host_failed} == {3}
+    assert not any(r.base_failed for r in got)

@@ -2,8 +2,8 @@
 
 The elements of all pages of a host are merged by their path of tags and classes. A place
 where pages keep showing the same text in the same arrangement has low entropy and is part
-of the site's frame; such branches are removed, besides those that their tag or class
-names already mark as menus, adverts and the like.
+of the site's frame; such branches are removed wherever they stand, within an article too,
+besides those that their tag or class names already mark as menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,21 +54,29 @@ MIN_PAGES = 5
 
 
 class _Element:
-    __slots__ = ("tag", "path", "frame", "main", "texts", "shape")
+    __slots__ = ("tag", "path", "up", "frame", "main", "text", "shape")
 
-    def __init__(self, tag: str, path: int, frame: bool, main: bool, texts: int):
-        self.tag, self.path, self.frame, self.main, self.texts, self.shape = tag, path, frame, main, texts, 0
+    def __init__(self, tag: str, path: int, up: _Element | None, frame: bool, main: bool, text: int):
+        self.tag, self.path, self.up, self.frame, self.main, self.text, self.shape = tag, path, up, frame, main, text, 0
+
+
+@lru_cache(maxsize=4096)
+def _style(tag: str, names: str) -> tuple[str, int, bool]:
+    """An element's tag with the words of its names, the hash of that, and whether a word marks it as frame."""
+    words = {w for found in NAMES.findall(names) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}
+    style = f"{tag}.{'.'.join(sorted(words))}"
+    return style, xxhash.xxh64_intdigest(style), bool(words & FRAME_WORDS)
 
 
 def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[list[str], list[tuple[int, int, int]]]:
     """The text blocks of a page, and its elements outside the frame as (path, text, arrangement).
 
-    Blocks within ``article`` or ``main`` count alone if there are any. ``removed`` names
-    paths whose elements are left out; it does not apply within ``article`` or ``main``,
-    whose text may well repeat on other pages.
+    ``removed`` names what the site repeats and is left out: a path stands for all its
+    elements, a path combined with a text (by exclusive or) for those with that text. The
+    page itself is the element with path 0.
     """
-    root = _Element("", 0, False, False, 0)
-    stack, blocks, main_blocks, places = [root], [], [], []
+    root = _Element("", 0, None, False, False, 0)
+    stack, elements, blocks = [root], [root], []
     current: list[str] = []
     seen = 0  # a sum of text hashes, so that the text of an element is a difference
 
@@ -75,12 +84,11 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
         text = " ".join("".join(current).split())
         current.clear()
         if text and not stack[-1].frame:
-            (main_blocks if stack[-1].main else blocks).append(text)
+            blocks.append((text, stack[-1]))
 
     def close() -> None:
         element = stack.pop()
-        if not element.frame and not element.main:
-            places.append((element.path, (seen - element.texts) & 0x7FFFFFFFFFFFFFFF, element.shape))
+        element.text = (seen - element.text) & 0x7FFFFFFFFFFFFFFF
 
     def take(text: str) -> None:
         nonlocal seen
@@ -122,24 +130,32 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
                 if stack[depth].tag in BLOCKS:
                     break
         up = stack[-1]
-        words = {w for found in NAMES.findall(names) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}
-        style = f"{tag}.{'.'.join(sorted(words))}"
+        style, style_hash, marked = _style(tag, names)
         path = xxhash.xxh64_intdigest(style, up.path) >> 1
-        up.shape = (up.shape * 31 + xxhash.xxh64_intdigest(style)) & 0x7FFFFFFFFFFFFFFF
+        up.shape = (up.shape * 31 + style_hash) & 0x7FFFFFFFFFFFFFFF
         main = up.main or tag in ("article", "main")
         # A header within an article holds its heading; elsewhere it belongs to the site.
-        frame = up.frame or tag in FRAME or bool(words & FRAME_WORDS) or (tag == "header" and not main)
-        stack.append(_Element(tag, path, frame or (path in removed and not main), main and not frame, seen))
+        frame = up.frame or tag in FRAME or marked or (tag == "header" and not main)
+        stack.append(_Element(tag, path, up, frame, main, seen))
+        elements.append(stack[-1])
     take(page[at:])
     flush()
-    while len(stack) > 1:
+    while stack:
         close()
-    return main_blocks or blocks, places
+    places = [(e.path, e.text, e.shape) for e in elements if not e.frame]
+    if removed:
+        for e in elements[1:]:
+            e.frame = e.frame or e.up.frame or e.path in removed or e.path ^ e.text in removed
+    return [text for text, e in blocks if not e.frame], places
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, *place) for host, page in zip(batch["host"], batch["html"]) for place in read_page(page)[1]]
+        rows = []
+        for host, page in zip(batch["host"], batch["html"]):
+            # A text that one page repeats at a place is still one page's text.
+            once = {(path, text): shape for path, text, shape in read_page(page)[1]}
+            rows.extend((host, path, text, shape) for (path, text), shape in once.items())
         yield pd.DataFrame(rows, columns=["host", "path", "text", "shape"])
 
 
@@ -152,18 +168,24 @@ def _entropy(places: DataFrame, what: str) -> DataFrame:
 
 
 def site_frames(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per ``host`` of ``pages`` (``host``, ``html``) the paths (``removed``) of unimportant branches.
+    """Per ``host`` of ``pages`` (``host``, ``html``) what is ``removed``, as ``read_page`` takes it.
 
     A place's importance is the mean entropy of its texts and of the arrangement of its
-    children; a place without children has only its texts. Identical pages count once.
+    children; a place without children has only its texts. Unimportant places go, and so
+    do elements whose text most pages show at the same place, such as a notice among the
+    paragraphs of every article. Identical pages count once.
     """
     distinct = pages.where("host is not null and html is not null").distinct()
     places = cut_lineage(distinct.mapInPandas(_places, "host string, path long, text long, shape long"), "places")
     both = _entropy(places, "text").join(_entropy(places, "shape").drop("total"), ["host", "path"])
     leaves = places.groupBy("host", "path").agg((F.max("shape") == 0).alias("leaf"))
     importance = F.when(F.col("leaf"), F.col("text_entropy")).otherwise((F.col("text_entropy") + F.col("shape_entropy")) / 2)
-    low = both.join(leaves, ["host", "path"]).where((F.col("total") >= min_pages) & (importance < min_importance))
-    return low.groupBy("host").agg(F.collect_list("path").alias("removed"))
+    low = both.join(leaves, ["host", "path"]).where((F.col("total") >= min_pages) & (importance < min_importance) & (F.col("path") != 0))
+    shown = places.where("text != 0 and path != 0").groupBy("host", "path", "text").agg(F.count("*").alias("shown"))
+    n_pages = places.where("path = 0").groupBy("host").agg(F.count("*").alias("n_pages"))
+    often = shown.where(F.col("shown") >= min_pages).join(n_pages, "host").where("2 * shown > n_pages")
+    removed = low.select("host", "path").union(often.select("host", F.col("path").bitwiseXOR(F.col("text"))))
+    return removed.groupBy("host").agg(F.collect_set("path").alias("removed"))
 
 
 def _texts():

@@ -52,12 +52,20 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5
 
+# Text within article or main weighs more when the parts of a page are compared.
+ARTICLE_WEIGHT = 4
+# A name marks a larger part than this (in weighted characters) as frame only if it holds
+# little of the page, or if its importance is below the second figure.
+SMALL_PART = 200
+MARKED_IMPORTANCE = 0.7
+
 
 class _Element:
-    __slots__ = ("tag", "path", "up", "frame", "main", "text", "shape")
+    __slots__ = ("tag", "path", "up", "frame", "marked", "main", "text", "weight", "shape")
 
-    def __init__(self, tag: str, path: int, up: _Element | None, frame: bool, main: bool, text: int):
-        self.tag, self.path, self.up, self.frame, self.main, self.text, self.shape = tag, path, up, frame, main, text, 0
+    def __init__(self, tag: str, path: int, up: _Element | None, frame: bool, marked: bool, main: bool, text: int, weight: int):
+        self.tag, self.path, self.up, self.frame, self.marked, self.main = tag, path, up, frame, marked, main
+        self.text, self.weight, self.shape = text, weight, 0
 
 
 @lru_cache(maxsize=4096)
@@ -68,17 +76,38 @@ def _style(tag: str, names: str) -> tuple[str, int, bool]:
     return style, xxhash.xxh64_intdigest(style), bool(words & FRAME_WORDS)
 
 
+def _drop_marked(elements: list[_Element], removed: frozenset[int]) -> None:
+    """Make those elements frame whose names say so, unless they hold the page's main text."""
+    holders = set()
+    articles = [e for e in elements if e.tag in ("article", "main") and e.weight and not (e.frame or e.marked)]
+    for tag in ("article", "main"):
+        up = max((e for e in articles if e.tag == tag), key=lambda e: e.weight, default=None)
+        while up:
+            holders.add(up)
+            up = up.up
+    total = elements[0].weight
+    for e in elements:
+        if not e.marked or e.frame or e.tag in ("html", "body") or e in holders:
+            continue
+        if e.weight <= SMALL_PART:
+            # Of two short texts, the one in an article is the story.
+            e.frame = bool(articles) or 2 * e.weight <= total
+        else:
+            e.frame = 4 * e.weight <= total or (2 * e.weight <= total and ~e.path in removed)
+
+
 def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[list[str], list[tuple[int, int, int]]]:
     """The text blocks of a page, and its elements outside the frame as (path, text, arrangement).
 
     ``removed`` names what the site repeats and is left out: a path stands for all its
-    elements, a path combined with a text (by exclusive or) for those with that text. The
-    page itself is the element with path 0.
+    elements, a path combined with a text (by exclusive or) for those with that text,
+    and the complement of a path confirms that names may mark it as frame. The page itself
+    is the element with path 0.
     """
-    root = _Element("", 0, None, False, False, 0)
+    root = _Element("", 0, None, False, False, False, 0, 0)
     stack, elements, blocks = [root], [root], []
     current: list[str] = []
-    seen = 0  # a sum of text hashes, so that the text of an element is a difference
+    seen = weight = 0  # sums of text hashes and lengths, so that those of an element are differences
 
     def flush() -> None:
         text = " ".join("".join(current).split())
@@ -89,13 +118,15 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
     def close() -> None:
         element = stack.pop()
         element.text = (seen - element.text) & 0x7FFFFFFFFFFFFFFF
+        element.weight = weight - element.weight
 
     def take(text: str) -> None:
-        nonlocal seen
+        nonlocal seen, weight
         if text:
             current.append(html.unescape(text))
             if not stack[-1].frame and not text.isspace():
                 seen += xxhash.xxh64_intdigest(text.strip())
+                weight += len(text) * (ARTICLE_WEIGHT if stack[-1].main else 1)
 
     at, page = 0, page or ""
     for token in TOKEN.finditer(page):
@@ -135,17 +166,17 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
         up.shape = (up.shape * 31 + style_hash) & 0x7FFFFFFFFFFFFFFF
         main = up.main or tag in ("article", "main")
         # A header within an article holds its heading; elsewhere it belongs to the site.
-        frame = up.frame or tag in FRAME or marked or (tag == "header" and not main)
-        stack.append(_Element(tag, path, up, frame, main, seen))
+        frame = up.frame or tag in FRAME or (tag == "header" and not main)
+        stack.append(_Element(tag, path, up, frame, marked, main, seen, weight))
         elements.append(stack[-1])
     take(page[at:])
     flush()
     while stack:
         close()
     places = [(e.path, e.text, e.shape) for e in elements if not e.frame]
-    if removed:
-        for e in elements[1:]:
-            e.frame = e.frame or e.up.frame or e.path in removed or e.path ^ e.text in removed
+    _drop_marked(elements, removed)
+    for e in elements[1:]:
+        e.frame = e.frame or e.up.frame or e.path in removed or e.path ^ e.text in removed
     return [text for text, e in blocks if not e.frame], places
 
 
@@ -180,11 +211,13 @@ def site_frames(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pa
     both = _entropy(places, "text").join(_entropy(places, "shape").drop("total"), ["host", "path"])
     leaves = places.groupBy("host", "path").agg((F.max("shape") == 0).alias("leaf"))
     importance = F.when(F.col("leaf"), F.col("text_entropy")).otherwise((F.col("text_entropy") + F.col("shape_entropy")) / 2)
-    low = both.join(leaves, ["host", "path"]).where((F.col("total") >= min_pages) & (importance < min_importance) & (F.col("path") != 0))
+    judged = both.join(leaves, ["host", "path"]).where((F.col("total") >= min_pages) & (F.col("path") != 0))
+    key = F.when(importance < min_importance, F.col("path")).when(importance < MARKED_IMPORTANCE, F.bitwise_not("path"))
+    low = judged.select("host", key.alias("path")).where("path is not null")
     shown = places.where("text != 0 and path != 0").groupBy("host", "path", "text").agg(F.count("*").alias("shown"))
     n_pages = places.where("path = 0").groupBy("host").agg(F.count("*").alias("n_pages"))
     often = shown.where(F.col("shown") >= min_pages).join(n_pages, "host").where("2 * shown > n_pages")
-    removed = low.select("host", "path").union(often.select("host", F.col("path").bitwiseXOR(F.col("text"))))
+    removed = low.union(often.select("host", F.col("path").bitwiseXOR(F.col("text"))))
     return removed.groupBy("host").agg(F.collect_set("path").alias("removed"))
 
 

@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import broadcast_if_small
+from quarry.llm.common import broadcast_if_small, carried, unpacked
 from quarry.llm.components import connected_components
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
@@ -127,6 +127,22 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return found.distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """Per row of ``docs`` its ``id``, ``text_hash``, fingerprint ``fp``, group ``root`` and the group's smallest id."""
+    rows = docs.select(
+        F.col(f"`{id_col}`").alias("id"),
+        F.xxhash64(f"`{text_col}`").alias("text_hash"),
+        _fingerprints(words_per_shingle)(F.col(f"`{text_col}`")).alias("fp"),
+    )
+    rows = cut_lineage(rows, "fingerprints")
+    prints = cut_lineage(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    groups = connected_components(near_fingerprints(prints, max_bits), "a", "b")
+    members = prints.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = cut_lineage(members.join(least, "root").select("fp", "root", "component_id"), "groups")
+    return rows.join(broadcast_if_small(named), "fp")
+
+
 def group_near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -146,18 +162,7 @@ def group_near_duplicates(
     a null ``component_id``; an empty table gives an empty result; further columns of
     ``docs`` play no part, whatever their names.
     """
-    rows = docs.select(
-        F.col(f"`{id_col}`").alias("id"),
-        F.xxhash64(f"`{text_col}`").alias("text_hash"),
-        _fingerprints(words_per_shingle)(F.col(f"`{text_col}`")).alias("fp"),
-    )
-    rows = cut_lineage(rows, "fingerprints")
-    prints = cut_lineage(rows.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    groups = connected_components(near_fingerprints(prints, max_bits), "a", "b")
-    members = prints.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = cut_lineage(members.join(least, "root").select("fp", "component_id"), "groups")
-    return rows.join(broadcast_if_small(named), "fp").select(
+    return _grouped(docs, id_col, text_col, words_per_shingle, max_bits).select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         "component_id",
@@ -166,12 +171,27 @@ def group_near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near duplicates; rows without id stay."""
-    groups = group_near_duplicates(docs, id_col, text_col, **options)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id"), "text_hash").distinct()
-    extra = cut_lineage(extra, "extra-copies")
-    same = (F.col(f"`{id_col}`") == extra["id"]) & (F.xxhash64(f"`{text_col}`") == extra["text_hash"])
-    return docs.join(broadcast_if_small(extra), same, "left_anti")
+    """One row of ``docs`` for each group of near duplicates: the smallest id, then the smallest text hash.
+
+    Rows without id come last. Of rows that agree in id and text any one stays.
+    """
+    rows = _grouped(docs, id_col, text_col, **options)
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    best = rows.groupBy("root").agg(F.min(order).alias("best"), F.count("*").alias("n")).where("n > 1").select("root", "best")
+    copies = rows.join(broadcast_if_small(cut_lineage(best, "best-copies")), "root").groupBy("id", "text_hash")
+    copies = copies.agg(F.first(order.eqNullSafe(F.col("best"))).alias("best"), F.count("*").alias("n"))
+    copies = cut_lineage(copies.where("not best or n > 1"), "extra-copies")
+
+    def same(other: DataFrame) -> Column:
+        return F.col(f"`{id_col}`").eqNullSafe(other["id"]) & (F.xxhash64(f"`{text_col}`") == other["text_hash"])
+
+    kept = docs.join(broadcast_if_small(copies), same(copies), "left_anti")
+    repeated = copies.where("best")
+    if repeated.isEmpty():
+        return kept
+    again = carried(docs.join(broadcast_if_small(repeated), same(repeated), "left_semi"), id=id_col, text=text_col)
+    one = again.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["id", "text_hash"])
+    return kept.unionByName(unpacked(one))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

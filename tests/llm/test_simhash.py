@@ -75,6 +75,13 @@ def test_odd_tables(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in twice) == [("1", "1"), ("1", "1"), ("None", "None")]
 
 
+def test_one_row_stays_of_repeated_or_missing_ids(spark):
+    long = " ".join(f"w{k}" for k in range(300))
+    data = [(1, "a b c d"), (1, "a b c d"), (1, long), (1, long.upper()), (None, "z y x"), (None, "z y x"), (None, "Z y x"), (None, "a b c d"), (2, "q r s")]
+    kept = simhash.keep_one_per_group(documents(spark, data, extra=True)).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == [("1", "a b c d"), ("1", long), ("2", "q r s"), ("None", "z y x")]
+
+
 def test_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.root for r in connected_components(links, "a", "b").collect()}

@@ -4,6 +4,9 @@ Texts are reduced to templates in which numbers, units and names are typed place
 Template windows of documents are hash-joined with those of the benchmark, and what fills
 the placeholders is compared afterwards: a question asked with other values replaces each
 value by the same other value throughout, a chance match does not.
+
+A capital that opens a sentence may or may not open a name, so there are two templates of
+each text: one keeps such words, the other replaces them like names.
 """
 
 from __future__ import annotations
@@ -39,10 +42,13 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(text, PUNCTUATION, ""), r"\s"), lambda w: w != "")
 
 
-def _template_words(text: Column) -> Column:
-    """The words of ``text``, lower-cased, with typed placeholders for numbers, units and names."""
-    # A capital opens a name unless a sentence, line or text begins there.
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;]\s.)[^\s\d]*+(?!\S)", NAME)
+def _template_words(text: Column, openers: bool = False) -> Column:
+    """The words of ``text``, lower-cased, with typed placeholders for numbers, units and names.
+
+    A capital opens a name; where a sentence, line or text begins, only with ``openers``.
+    """
+    before = r"(?<!\S.)" if openers else r"(?<=[\p{L}\p{N},;]\s.)"
+    text = F.regexp_replace(text, rf"\p{{Lu}}{before}[^\s\d]*+(?!\S)", NAME)
     text = F.regexp_replace(F.lower(text), r"\d\S*+", NUMBER)
     units = "|".join(UNITS.split())
     return _words(F.regexp_replace(text, rf"{NUMBER}\s(?:{units})(?![\p{{L}}\p{{N}}])", f"{NUMBER} {UNIT}"))
@@ -99,17 +105,24 @@ def find_leaks(
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("item_text"))
-    items = items.where("item is not null and item_text is not null").withColumn("words", _template_words(F.col("item_text")))
+    items = items.where("item is not null and item_text is not null").withColumns(
+        {"words": _template_words(F.col("item_text")), "opener_words": _template_words(F.col("item_text"), openers=True)}
+    )
     items = cut_lineage(items.where(F.size("words") >= 3), "benchmark-templates")
     short = [r[0] for r in items.where(F.size("words") < window).select(F.size("words")).distinct().collect()]
 
     asked = None
     for length in [window, *sorted(short)]:
         whole = items if length == window else items.where(F.size("words") == length)
-        part = _windows(whole, length, "item").withColumn("length", F.lit(length))
-        asked = part if asked is None else asked.unionByName(part)
-    asked = cut_lineage(asked.withColumnRenamed("at", "item_at"), "benchmark-windows")
-    templates = rows.select("id", F.xxhash64("text").alias("text_hash"), _template_words(F.col("text")).alias("words"))
+        for openers, words in ((False, "words"), (True, "opener_words")):
+            part = _windows(whole.select("item", F.col(words).alias("words")), length, "item")
+            part = part.withColumns({"length": F.lit(length), "openers": F.lit(openers)})
+            asked = part if asked is None else asked.unionByName(part)
+    # Where no sentence opens in a window, both templates give the same one.
+    asked = asked.groupBy("item", F.col("at").alias("item_at"), "hash", "length").agg(F.min("openers").alias("openers"))
+    asked = cut_lineage(asked, "benchmark-windows")
+    both = F.array_distinct(F.array(_template_words(F.col("text")), _template_words(F.col("text"), openers=True)))
+    templates = rows.select("id", F.xxhash64("text").alias("text_hash"), F.explode_outer(both).alias("words"))
     found = None
     for length in [window, *sorted(short)]:
         own = broadcast_if_small(asked.where(F.col("length") == length))
@@ -121,7 +134,7 @@ def find_leaks(
     matched = found.select("id", "text_hash").distinct()
     texts = rows.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(matched), ["id", "text_hash"], "left_semi")
     values = texts.select("id", "text_hash", _raw_words(F.col("text")).alias("doc_words")).dropDuplicates(["id", "text_hash"])
-    item_values = items.select("item", "words", _raw_words(F.col("item_text")).alias("item_words")).dropDuplicates(["item"])
+    item_values = items.select("item", "words", "opener_words", _raw_words(F.col("item_text")).alias("item_words")).dropDuplicates(["item"])
     slots = (
         found.join(broadcast_if_small(item_values), "item")
         .join(values, ["id", "text_hash"])
@@ -129,7 +142,7 @@ def find_leaks(
         .select(
             "id", "text_hash", "item", "offset", F.size("item_words").alias("n_words"), "item_at", "length",
             F.expr(
-                f"transform(filter(sequence(item_at, item_at + length - 1), i -> words[i] rlike '{NUMBER}|{UNIT}|{NAME}'), "
+                f"transform(filter(sequence(item_at, item_at + length - 1), i -> if(openers, opener_words, words)[i] rlike '{NUMBER}|{UNIT}|{NAME}'), "
                 "i -> struct(i as place, item_words[i] as asked, doc_words[i + offset] as given))"
             ).alias("slots"),
         )
@@ -148,14 +161,20 @@ def find_leaks(
     steady = slots.join(answers, alignment, "left").where(
         F.expr(f"coalesce(agreement, 1.0) >= {MIN_AGREEMENT} and forall(slots, s -> answers[s.asked] is null or answers[s.asked] = s.given)")
     )
+    words = F.expr("sequence(item_at, item_at + length - 1)")
+
+    def n_covered(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
+
     covered = (
         steady.withColumn("changed", F.exists("slots", lambda s: s["asked"] != s["given"]))
         .groupBy("id", "item")
         .agg(
             F.countDistinct("item_at").alias("n_windows"),
-            F.size(F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(item_at, item_at + length - 1)"))))).alias("covered"),
+            n_covered(words).alias("covered"),
             F.max("n_words").alias("n_words"),
-            (~F.max("changed")).alias("exact"),
+            # An item that resembles itself also matches a copy shifted, with other values.
+            (n_covered(F.when(~F.col("changed"), words)) == n_covered(words)).alias("exact"),
         )
         .withColumn("share", F.col("covered") / F.col("n_words"))
         .where(F.col("share") >= min_share)

@@ -41,6 +41,14 @@ def test_slots_must_agree(spark):
     assert pairs(find_leaks(docs, table(spark, [(1, item)]))) == [(1, 1, True), (2, 1, False)]
 
 
+def test_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Anna has 3 apples. Ben has 4 apples. How many apples are there?"
+    other = "Otto has 9 apples. Eva has 2 apples. Max has 6 apples. How many apples are there?"
+    mixed = "Otto has 9 pears. Eva had some apples. Max sold 6 plums. How many people are there?"
+    docs = documents(spark, [(1, item), (2, other), (3, mixed), (4, item.lower())])
+    assert pairs(find_leaks(docs, table(spark, [(1, item)]))) == [(1, 1, True), (2, 1, False), (4, 1, True)]
+
+
 def test_short_items_and_empty_tables(spark):
     docs = documents(spark, [(1, "well, who wrote Faust then"), (2, "who wrote it")])
     items = table(spark, [(1, "Who wrote Faust?"), (2, "Why?")])

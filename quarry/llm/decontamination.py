@@ -182,10 +182,12 @@ def find_leaks(
     return covered.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share", "exact")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark item; rows without id stay."""
-    leaks = cut_lineage(find_leaks(docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("leaked")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), F.col(f"`{id_col}`") == leaks["leaked"], "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that repeat a benchmark item; every row is judged by its text."""
+    text_hash = F.xxhash64(f"`{text_col}`")
+    texts = docs.select(text_hash.alias("leaked"), F.col(f"`{text_col}`").alias("text"))
+    leaks = cut_lineage(find_leaks(texts, benchmark, id_col="leaked", **options).select("leaked").distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaks), text_hash == leaks["leaked"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_copies_and_changed_values_are_found(spark):
     found = find_leaks(documents(spark, rows, extra=True), items)
     assert pairs(found) == [(100, 1, True), (101, 1, False), (105, 2, True)]
     left = drop_leaks(documents(spark, rows), items)
-    assert sorted(str(r.doc_id) for r in left.collect()) == sorted(str(i) for i, _ in rows if i not in (100, 101, 105))
+    assert sorted(str(r.doc_id) for r in left.collect()) == sorted(str(i) for i, _ in rows if i not in (100, 101, 105, None))
 
 
 def test_slots_must_agree(spark):
@@ -49,6 +49,12 @@ def test_names_that_open_sentences(spark):
     assert pairs(find_leaks(docs, table(spark, [(1, item)]))) == [(1, 1, True), (2, 1, False), (4, 1, True)]
 
 
+def test_rows_are_dropped_by_their_text(spark):
+    docs = documents(spark, [(None, ITEM), (None, "a clean text"), (7, ITEM), (7, "another clean text"), (8, None)])
+    left = drop_leaks(docs, table(spark, [(1, ITEM)]))
+    assert sorted(str(r.text) for r in left.collect()) == ["None", "a clean text", "another clean text"]
+
+
 def test_short_items_and_empty_tables(spark):
     docs = documents(spark, [(1, "well, who wrote Faust then"), (2, "who wrote it")])
     items = table(spark, [(1, "Who wrote Faust?"), (2, "Why?")])

@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from quarry.llm.common import broadcast_if_small
 from quarry.llm.components import connected_components
@@ -35,6 +35,12 @@ PERCENT = 80
 # One segment in this many is also filed with one shingle left out.
 DOUBLED = 16
 
+# Parts of the universe for which a set remembers whether it holds an odd number of shingles.
+PARITY_BITS = 1024
+
+# Members of a group that one task compares at a time.
+GROUP_LIMIT = 20_000
+
 # Word hashes a task remembers at most.
 REMEMBERED = 500_000
 
@@ -190,11 +196,17 @@ def _groups(met: DataFrame) -> DataFrame:
     return rows.select("key", "ref", "level", "less", (F.row_number().over(order) - 1).alias("pos"))
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+SET = StructType([StructField("hashes", ArrayType(LongType())), StructField("parity", BinaryType())])
+
+
+@F.pandas_udf(SET)
+def _sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The hashes of a text's shingles, and which of ``PARITY_BITS`` parts of the universe hold an odd number of them."""
     of = _shingles()
     for texts in batches:
-        yield pd.Series([of(t).view(np.int64) for t in texts], dtype=object)
+        found = [of(t) for t in texts]
+        parity = [np.packbits(np.bincount(h % np.uint64(PARITY_BITS), minlength=PARITY_BITS) & 1).tobytes() for h in found]
+        yield pd.DataFrame({"hashes": pd.Series([h.view(np.int64) for h in found], dtype=object), "parity": pd.Series(parity, dtype=object)})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -206,36 +218,92 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(f"100 * i >= {PERCENT} * (total - i)").select("a", "b")
 
 
-MEET = "not (x.less and y.less) and greatest(x.level, y.level) >= if(x.less or y.less, 2, 1)"
+def _close(most: int):
+    """Pairs of sets in the same group that may be linked and are still apart.
+
+    Sets whose parities differ in more parts than linked sets can differ in shingles are
+    no pair. Of the others, each seeking set gets the ``most`` closest ones; a pair of
+    nulls says that there are more.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def pairs(group: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+        seek = group["seek"]
+        there = {name: column[~seek] for name, column in group.items()}
+        for x in np.flatnonzero(seek):
+            differ = np.bitwise_count(there["parity"] ^ group["parity"][x]).sum(1, dtype=np.int64)
+            less = there["less"].astype(int) + group["less"][x]
+            level = np.maximum(there["level"], group["level"][x])
+            near = (100 + PERCENT) * differ <= (100 - PERCENT) * (there["size"] + group["size"][x])
+            near &= (less < 2) & (level > less) & ~(there["apart"] & (there["pos"] <= group["pos"][x]))
+            near = np.flatnonzero(near & (there["root"] != group["root"][x]))
+            found = there["ref"][near[np.argsort(differ[near], kind="stable")[:most]]]
+            yield np.stack([np.full(len(found), group["ref"][x]), found], 1)
+            if len(near) > most:
+                yield np.zeros((0, 0))
+
+    def batch(group: dict[str, np.ndarray]) -> pa.RecordBatch:
+        found = list(pairs(group))
+        links = np.concatenate([np.zeros((0, 2), np.int64), *[f for f in found if f.shape[1]]])
+        more = [None] * any(not f.shape[1] for f in found)
+        return pa.RecordBatch.from_arrays([pa.array([*links[:, i].tolist(), *more], pa.int64()) for i in range(2)], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
+        for rows in batches:
+            now = {name: rows.column(name).to_numpy(zero_copy_only=False) for name in rows.schema.names if name != "parity"}
+            now["parity"] = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+            held = {name: np.concatenate([held[name], column]) for name, column in now.items()} if held else now
+            new = np.flatnonzero((held["key"][1:] != held["key"][:-1]) | (held["block"][1:] != held["block"][:-1])) + 1
+            for start, end in zip([0, *new[:-1]], new):
+                yield batch({name: column[start:end] for name, column in held.items()})
+            if len(new):
+                held = {name: column[new[-1] :] for name, column in held.items()}
+        if held:
+            yield batch(held)
+
+    return run
+
+
+def _apart(groups: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of groups that hold several components: seeking ones outside the group's largest component, and all members.
+
+    Members of a very large group are dealt into blocks, and each seeking row goes to every block.
+    """
+    named = groups.where("pos > 0").join(broadcast_if_small(roots.withColumnRenamed("node", "ref")), "ref", "left")
+    named = named.withColumn("root", F.coalesce("root", "ref"))
+    named = named.withColumn("many", F.count("*").over(Window.partitionBy("key", "root")))
+    group = Window.partitionBy("key")
+    named = named.withColumn("main", F.max(F.struct("many", "root")).over(group)).withColumn("size", F.count("*").over(group))
+    named = named.where("many < size").withColumn("apart", F.expr("root != main.root"))
+    named = named.withColumn("blocks", F.ceil(F.col("size") / GROUP_LIMIT).cast("int")).drop("many", "main", "size")
+    named = named.join(sets.select("ref", "parity", F.size("hashes").alias("size")), "ref")
+    members = named.withColumn("block", F.expr("pmod(hash(ref), blocks)")).withColumn("seek", F.lit(False))
+    seeking = named.where("apart").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("seek", F.lit(True))
+    return members.unionByName(seeking).drop("blocks")
 
 
 def _components(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Per linked set (``node``) the smallest one in reach (``root``).
 
     First every group is compared with one of its members, which joins most copies. Then
-    only members that are still apart are compared, more of them in each round, as long as
-    any group holds some.
+    members that are still apart are compared with those closest to them, with more of
+    them in each round, until none are left.
     """
-    first = groups.where("pos = 0").alias("x").join(groups.where("pos > 0").alias("y"), "key").where(MEET)
+    first = groups.where("pos = 0").alias("x").join(groups.where("pos > 0").alias("y"), "key")
+    first = first.where("not (x.less and y.less) and greatest(x.level, y.level) > int(x.less or y.less)")
     links = cut_lineage(_linked(first.select(F.col("x.ref").alias("a"), F.col("y.ref").alias("b")), sets), "set-links")
-    roots = connected_components(links, "a", "b")
-    others, low, high = groups.where("pos > 0"), 1, 16
+    most = 4
     while True:
-        named = others.join(broadcast_if_small(roots.withColumnRenamed("node", "ref")), "ref", "left")
-        named = named.withColumn("root", F.coalesce("root", "ref"))
-        named = named.withColumn("many", F.count("*").over(Window.partitionBy("key", "root")))
-        named = named.withColumn("main", F.max(F.struct("many", "root")).over(Window.partitionBy("key")))
-        mixed = F.max(F.col("root") != F.col("main.root")).over(Window.partitionBy("key"))
-        named = named.withColumn("mixed", mixed).where("mixed").withColumn("apart", F.expr("root != main.root")).drop("many", "main", "mixed")
-        others = cut_lineage(named, "sets-apart")
-        if others.where(F.col("apart") & (F.col("pos") >= low)).isEmpty():
-            return roots
-        now = others.where(F.col("apart") & F.col("pos").between(low, high - 1))
-        pairs = now.alias("x").join(others.alias("y"), "key").where(f"x.root != y.root and not (y.apart and y.pos < x.pos) and {MEET}")
-        found = cut_lineage(_linked(pairs.select(F.col("x.ref").alias("a"), F.col("y.ref").alias("b")), sets), "set-links")
-        links = links.unionByName(found)
         roots = connected_components(links, "a", "b")
-        others, low, high = others.drop("root", "apart"), high, high * 16
+        rows = _apart(groups, roots, sets).repartition("key", "block").sortWithinPartitions("key", "block")
+        close = cut_lineage(rows.mapInArrow(_close(most), "a long, b long").distinct(), "close-sets")
+        found = cut_lineage(_linked(close, sets), "set-links")
+        links = links.unionByName(found)
+        if close.where("a is null").isEmpty():
+            # Every pair that was still apart has been compared in this round.
+            return roots if found.isEmpty() else connected_components(links, "a", "b")
+        most *= 16
 
 
 def group_overlapping(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,7 +327,7 @@ def group_overlapping(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = met.where("part = -1").select("ref", F.col("spare").alias("n_shingles")).distinct()
     groups = cut_lineage(_groups(met), "set-groups")
     wanted = cut_lineage(groups.select("ref").distinct(), "sets-wanted")
-    sets = single.select("ref", "text").join(broadcast_if_small(wanted), "ref", "left_semi").select("ref", _hashes("text").alias("hashes"))
+    sets = single.select("ref", "text").join(broadcast_if_small(wanted), "ref", "left_semi").select("ref", _sets("text").alias("set")).select("ref", "set.*")
     roots = _components(groups, cut_lineage(sets.dropDuplicates(["ref"]), "sets"))
     named = ids.join(sizes, "ref").join(roots.withColumnRenamed("node", "ref"), "ref", "left").withColumn("root", F.coalesce("root", "ref"))
     named = cut_lineage(named.select("id", "root", "n_shingles"), "sets-named")

@@ -60,13 +60,14 @@ def test_groups_match_all_pairs(spark, seed, sizes, passage):
     assert sorted(map(tuple, got)) == plain_groups(data)
 
 
-def test_large_group_of_near_copies(spark):
+def test_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "GROUP_LIMIT", 90)
     rng = random.Random(9)
     base = [f"w{k}" for k in range(60)]
     data = []
     for i in range(400):
         copy = list(base)
-        for _ in range(rng.randrange(0, 4)):
+        for _ in range(rng.randrange(0, 7)):
             copy[rng.randrange(60)] = f"x{rng.randrange(1000)}"
         data.append((i, " ".join(copy)))
     assert sorted(map(tuple, overlap.group_overlapping(documents(spark, data)).collect())) == plain_groups(data)

@@ -293,16 +293,17 @@ def _components(groups: DataFrame, sets: DataFrame) -> DataFrame:
     first = groups.where("pos = 0").alias("x").join(groups.where("pos > 0").alias("y"), "key")
     first = first.where("not (x.less and y.less) and greatest(x.level, y.level) > int(x.less or y.less)")
     links = cut_lineage(_linked(first.select(F.col("x.ref").alias("a"), F.col("y.ref").alias("b")), sets), "set-links")
-    most = 4
+    roots, most = connected_components(links, "a", "b"), 256
     while True:
-        roots = connected_components(links, "a", "b")
         rows = _apart(groups, roots, sets).repartition("key", "block").sortWithinPartitions("key", "block")
         close = cut_lineage(rows.mapInArrow(_close(most), "a long, b long").distinct(), "close-sets")
         found = cut_lineage(_linked(close, sets), "set-links")
-        links = links.unionByName(found)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = connected_components(links, "a", "b")
         if close.where("a is null").isEmpty():
             # Every pair that was still apart has been compared in this round.
-            return roots if found.isEmpty() else connected_components(links, "a", "b")
+            return roots
         most *= 16
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.text import doc_id_of, doc_text_of, letter_words, missing_marker
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.session import cut_lineage
 
 def valid_doc_lines(lines: DataFrame) -> DataFrame:
@@ -167,6 +167,26 @@ def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     return tf.join(F.broadcast(idf), "pos").select("doc_id", "pos", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
+def category_keywords(vectors: DataFrame, links: DataFrame, vocab: DataFrame, k: int = 10) -> DataFrame:
+    """(category, rank, word, score): the k words with the highest mean weight above the corpus mean.
+
+    A category's mean runs over its distinct documents with a vector, the corpus mean over
+    all of them, and a document without the word counts as 0. So both are sums of the
+    weights that exist, divided by a count of documents. Only words above the corpus mean
+    at 12 decimals are listed; ties go by word.
+    """
+    corpus = vectors.select("doc_id").distinct()
+    members = links.select("category", "doc_id").distinct().join(corpus, "doc_id", "left_semi")
+    sizes = members.groupBy("category").agg(F.count("*").alias("n"))
+    overall = vectors.groupBy("pos").agg((F.sum("tfidf") / F.lit(corpus.count())).alias("mean"))
+    sums = members.join(vectors, "doc_id").groupBy("category", "pos").agg(F.sum("tfidf").alias("total"))
+    scored = sums.join(sizes, "category").join(F.broadcast(overall), "pos").join(F.broadcast(vocab), "pos")
+    scored = scored.select("category", "word", (F.col("total") / F.col("n") - F.col("mean")).alias("score"))
+    order = [F.round("score", 12).desc(), F.asc("word")]
+    best = top_k_per_group(scored.where(F.round("score", 12) > 0), ["category"], k, order)
+    return best.select("category", "rank", "word", "score")
+
+
 # Documents per output batch of dense lines: a line can hold tens of thousands of numbers.
 DENSE_BATCH_ROWS = 64
 

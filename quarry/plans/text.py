@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import retrieval, sketches, text
+from quarry.operators import neighbors, retrieval, sketches, text
 from quarry.session import cut_lineage, new_work_dir, spread
 from quarry.sources.lines import read_lines, read_probe_words, read_queries
 from quarry.sources.sinks import write_table, write_text_folder
@@ -227,6 +227,30 @@ def tfidf_category_prediction(spark: SparkSession, folder: str, out_dir: str | N
     return result
 
 
+def category_prediction_quality(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Whole evaluation job: precision and recall per category when neighbours vote for every document's category.
+
+    Each document with links is predicted from its k nearest other documents, as query
+    texts are, and compared with the categories it carries.
+    """
+    index = build_index(spark, folder)
+    links = cut_lineage(text.parse_category_links(read_lines(spark, folder, "category_lines")), "category_links")
+    near = neighbors.similar_documents(index.tfidf, k)
+    near = near.join(links.select("doc_id").distinct(), "doc_id", "left_semi")
+    near = near.select(F.col("doc_id").alias("query_id"), F.col("neighbor").alias("doc_id"))
+    votes = retrieval.category_votes(retrieval.neighbor_categories(cut_lineage(near, "neighbors"), links))
+    predicted = retrieval.predict_categories(votes, 1).select(F.col("query_id").alias("doc_id"), "category")
+    scored = index.tfidf.where("lead and norm > 0").select("doc_id")
+    return neighbors.category_scores(predicted, links.join(scored, "doc_id", "left_semi"))
+
+
+def category_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that set each category's documents apart from the rest of the corpus."""
+    index = build_index(spark, folder)
+    links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
+    return text.category_keywords(index.tfidf, links, index.vocab, k)
+
+
 # --- The same results in portable SQL, over the views doc_lines, category_lines, query_texts, probe_words ---
 
 _DOCS = """
@@ -335,3 +359,40 @@ SELECT query_id, rank, category, votes FROM (
   FROM votes) r
 WHERE rank <= 10
 """
+CATEGORY_PREDICTION_QUALITY_SQL = _I + """,
+scored AS (SELECT doc_id, dn FROM dn WHERE doc_id IN (SELECT doc_id FROM links)),
+near_dots AS (
+  SELECT a.doc_id AS query, b.doc_id, sum(a.tfidf * b.tfidf) AS dot
+  FROM tfidf a JOIN tfidf b USING (pos) WHERE a.doc_id IN (SELECT doc_id FROM scored) GROUP BY ALL
+),
+near AS (
+  SELECT s.doc_id AS query, d.doc_id, coalesce(n.dot, 0) / (s.dn * d.dn) AS score
+  FROM scored s CROSS JOIN dn d LEFT JOIN near_dots n ON n.query = s.doc_id AND n.doc_id = d.doc_id
+  WHERE s.doc_id <> d.doc_id
+  QUALIFY row_number() OVER (PARTITION BY s.doc_id ORDER BY round(coalesce(n.dot, 0) / (s.dn * d.dn), 12) DESC, d.doc_id) <= 10
+),
+predicted AS (
+  SELECT query AS doc_id, category FROM (SELECT query, category, count(*) AS n FROM near JOIN links USING (doc_id) GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY query ORDER BY n DESC, category) = 1
+),
+actual AS (SELECT DISTINCT doc_id, category FROM links WHERE doc_id IN (SELECT doc_id FROM scored)),
+both_sides AS (
+  SELECT coalesce(a.category, p.category) AS category, a.doc_id AS a, p.doc_id AS p
+  FROM actual a FULL JOIN predicted p ON a.doc_id = p.doc_id AND a.category = p.category
+)
+SELECT category, count(a) AS n_documents, count(p) AS n_predicted, count(a || p) AS n_correct,
+       count(a || p) / nullif(count(p), 0) AS precision, count(a || p) / nullif(count(a), 0) AS recall
+FROM both_sides GROUP BY category
+"""
+CATEGORY_KEYWORDS_SQL = _I + """,
+members AS (SELECT DISTINCT category, doc_id FROM links WHERE doc_id IN (SELECT doc_id FROM tfidf)),
+sizes AS (SELECT category, count(*) AS n FROM members GROUP BY category),
+overall AS (SELECT pos, sum(tfidf) / (SELECT count(DISTINCT doc_id) FROM tfidf) AS mean FROM tfidf GROUP BY pos),
+scored AS (
+  SELECT category, word, sum(tfidf) / any_value(n) - any_value(mean) AS score
+  FROM members JOIN sizes USING (category) JOIN tfidf USING (doc_id) JOIN overall USING (pos) JOIN vocab USING (pos)
+  GROUP BY category, word
+)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY round(score, 12) DESC, word) AS INTEGER) AS rank, word, score
+FROM scored WHERE round(score, 12) > 0 QUALIFY rank <= 10
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -184,3 +184,33 @@ def fit_multi_gd(
     ]
     rows = multi_gd_history(moments, lr, iters, on_rise, on_fall)
     return df.sparkSession.createDataFrame(rows, StructType(fields))
+
+
+def solve_least_squares(moments: dict, use: Sequence[int]) -> tuple[float, np.ndarray] | None:
+    """Intercept and coefficients of the features ``use`` from centred moments, or None where the fit is not unique.
+
+    Features are scaled to unit variance first, so the test for a redundant one does not
+    depend on their units. Without features the intercept is the mean.
+    """
+    if not moments["n"]:
+        return None
+    use = list(use)
+    if not use:
+        return float(moments["mean_y"]), np.zeros(0)
+    squares = moments["sxx"][np.ix_(use, use)]
+    scale = np.sqrt(np.diag(squares))
+    if not (scale > 0).all():
+        return None
+    correlation = squares / np.outer(scale, scale)
+    if np.linalg.eigvalsh(correlation)[0] <= 1e-12:
+        return None
+    found = np.linalg.solve(correlation, moments["sxy"][use] / scale) / scale
+    return float(moments["mean_y"] - found @ moments["mean_x"][use]), found
+
+
+def prediction_errors(df: DataFrame, y: str, predictions: dict[str, Column]) -> dict[str, tuple[float | None, float | None]]:
+    """Root mean square error and mean absolute error of each prediction over ``df``, in one pass; None without rows."""
+    errors = {name: F.col(y) - predicted for name, predicted in predictions.items()}
+    sums = [f(e).alias(f"{kind}_{i}") for i, e in enumerate(errors.values()) for kind, f in (("rmse", lambda e: F.sqrt(F.avg(e * e))), ("mae", lambda e: F.avg(F.abs(e))))]
+    row = df.agg(F.count("*"), *sums).first()
+    return {name: (row[f"rmse_{i}"], row[f"mae_{i}"]) for i, name in enumerate(errors)}

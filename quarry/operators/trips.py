@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_finite
 from quarry.operators.ranking import top_k
+from quarry.session import cut_lineage
 
 VALID_COLUMNS = [
     "medallion",
@@ -172,6 +173,43 @@ def driver_hourly_rates(valid: DataFrame) -> DataFrame:
     return rates.groupBy("hack_license", "hour").agg(F.count(F.lit(1)).alias("n_trips"), F.avg("rate").alias("rate"))
 
 
+def driver_shifts(raw: DataFrame, gap_hours: int = 4) -> DataFrame:
+    """(hack_license, shift_start, shift_end, n_trips, earned, per_hour) of every driver's shifts.
+
+    Uses valid trips of known drivers that end after they begin. A shift starts at a
+    driver's first pickup, and wherever a pickup lies more than ``gap_hours`` after the
+    latest dropoff of all trips picked up before it. ``per_hour`` counts waiting time.
+
+    A driver's trips are ordered within each day only. What later days need of earlier
+    ones, their latest dropoff and their last shift start, is one row per day, so no task
+    holds all trips of a driver.
+    """
+    trips = check_trips(raw).where(_valid_condition() & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
+    trips = trips.where("hack_license is not null").groupBy("hack_license", F.to_date("pickup_datetime").alias("day"), "pickup_datetime")
+    trips = trips.agg(F.max("dropoff_datetime").alias("dropoff"), F.count("*").alias("n"), F.sum("total").alias("earned"))
+    trips = cut_lineage(trips, "driver_pickups")
+    before = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy("hack_license", "day").orderBy("pickup_datetime")
+
+    def with_earlier_days(df: DataFrame, value: str, name: str) -> DataFrame:
+        days = df.groupBy("hack_license", "day").agg(F.max(value).alias(value))
+        carried = F.max(value).over(Window.partitionBy("hack_license").orderBy("day").rowsBetween(*before)).alias(name)
+        return df.join(days.select("hack_license", "day", carried), ["hack_license", "day"])
+
+    trips = with_earlier_days(trips, "dropoff", "earlier")
+    latest = F.greatest("earlier", F.max("dropoff").over(within.rowsBetween(*before)))
+    trips = trips.withColumn("latest", latest)
+    starts = F.col("latest").isNull() | (F.col("pickup_datetime") > F.col("latest") + F.make_dt_interval(hours=F.lit(gap_hours)))
+    trips = trips.withColumn("start", F.when(starts, F.col("pickup_datetime")))
+    trips = cut_lineage(trips.withColumn("start", F.max("start").over(within)).drop("earlier", "latest"), "driver_shift_starts")
+    trips = with_earlier_days(trips, "start", "earlier").withColumn("shift_start", F.coalesce("start", "earlier"))
+    shifts = trips.groupBy("hack_license", "shift_start").agg(
+        F.max("dropoff").alias("shift_end"), F.sum("n").alias("n_trips"), F.sum("earned").alias("earned")
+    )
+    seconds = F.expr("cast(cast(shift_end - shift_start as interval second) as decimal(20, 6))").cast("double")
+    return shifts.select("*", (F.col("earned") / (seconds / 3600)).alias("per_hour"))
+
+
 def driver_rates_halving(valid: DataFrame) -> DataFrame:
     """Per-driver rate folded by repeated pairwise averaging in pickup order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import regression, trips
-from quarry.session import new_work_dir
+from quarry.session import cut_lineage, new_work_dir
 from quarry.sources.sinks import write_single_text, write_table
 from quarry.sources.trips import TRIP_SCHEMA, read_trips
 
@@ -92,6 +92,11 @@ def driver_earnings_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return trips.driver_hourly_rates(_valid(spark, folder))
 
 
+def driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's shifts and what each earns per hour, waiting time included."""
+    return trips.driver_shifts(read_trips(spark, folder))
+
+
 def driver_rates_halving(spark: SparkSession, folder: str) -> DataFrame:
     """Dollars per minute of every known driver by pairwise halving in pickup order."""
     return trips.driver_rates_halving(_valid(spark, folder))
@@ -162,6 +167,33 @@ def fare_distance_closed_form(spark: SparkSession, folder: str) -> DataFrame:
     return regression.fit_ols(trips.trips_with_tolls(read_trips(spark, folder)), "distance", "fare")
 
 
+def fare_model_scores(spark: SparkSession, folder: str, test_days: int = 7, max_fare: float = 15.0) -> DataFrame:
+    """Whole comparison job: four fare models fitted on earlier trips and scored on the last days.
+
+    (model, n_train, n_test, rmse, mae) for the mean fare, a line on distance, the same
+    line fitted on fares up to ``max_fare`` only, and distance with duration. Test trips
+    are those of the ``test_days`` days that end with the latest pickup. Errors are null
+    where a fit is not unique or there are no test trips.
+    """
+    rows = trips.trips_with_tolls(read_trips(spark, folder)).where("pickup_datetime is not null")
+    rows = cut_lineage(rows.select(F.to_date("pickup_datetime").alias("day"), "distance", "seconds", "fare"), "fare_trips")
+    first = F.date_sub(F.lit(rows.agg(F.max("day")).first()[0]).cast("date"), test_days - 1)
+    train, test = rows.where(F.col("day") < first), rows.where(F.col("day") >= first)
+    features = ["distance", "seconds"]
+    moments = regression.centred_moments(train, features, "fare")
+    capped = regression.centred_moments(train.where(F.col("fare") <= max_fare), features, "fare")
+    models = {"mean": (moments, []), "distance": (moments, [0]), "distance_capped": (capped, [0]), "distance_time": (moments, [0, 1])}
+    predictions = {}
+    for name, (fitted_on, use) in models.items():
+        fit = regression.solve_least_squares(fitted_on, use)
+        if fit:
+            predictions[name] = sum((F.col(features[i]) * float(c) for i, c in zip(use, fit[1])), F.lit(fit[0]))
+    errors = regression.prediction_errors(test, "fare", predictions)
+    n_test = test.count()
+    scores = [(name, m["n"], n_test, *errors.get(name, (None, None))) for name, (m, _) in models.items()]
+    return spark.createDataFrame(scores, "model string, n_train long, n_test long, rmse double, mae double")
+
+
 def fare_distance_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
     """Gradient-descent fit of fare on distance (fares up to 15), with its cost history."""
     rows = trips.clean_trips_fare_cap(read_trips(spark, folder))

@@ -1,4 +1,7 @@
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
 from quarry.operators import textmodels
@@ -133,3 +136,30 @@ def test_whitespace_pipeline_matches_sql(spark, request, which):
         (jobs.featurize_text, jobs.FEATURIZE_TEXT_SQL),
     ):
         assert_same_rows(job(spark, folder), run_sql(folder, sql))
+
+
+def test_chi_square_matches_spark(spark, features):
+    ours = {r.pos: r for r in textmodels.chi_square_tests(features.train, len(features.featurizer.vocabulary)).collect()}
+    theirs = ChiSquareTest.test(features.train, "features", "label", flatten=True).collect()
+    assert len(ours) == len(theirs)
+    for r in theirs:
+        one = ours[r.featureIndex]
+        assert one.freedom == r.degreesOfFreedom
+        assert one.statistic == pytest.approx(r.statistic, rel=1e-9, abs=1e-9) and one.p_value == pytest.approx(r.pValue, rel=1e-9, abs=1e-12)
+
+
+def test_chi_square_takes_any_number_of_values(spark):
+    # The first entry is never twice the same, the second tells the classes apart, the third is always zero.
+    rows = spark.range(20_000).select(
+        (F.col("id") % 2).cast("int").alias("label"),
+        array_to_vector(F.array(F.col("id") + 1.0, F.col("id") % 2 * 1.0, F.lit(0.0))).alias("features"),
+    )
+    got = sorted(tuple(r) for r in textmodels.chi_square_tests(rows, 3).collect())
+    assert [(r[0], round(r[1]), r[2]) for r in got] == [(0, 20_000, 19_999), (1, 20_000, 1), (2, 0, 0)]
+    assert got[0][3] == pytest.approx(0.4967, abs=2e-3) and got[1][3] == 0 and got[2][3] == 1
+    assert [r.p_value for r in textmodels.chi_square_tests(rows.limit(0), 2).collect()] == [1, 1]
+
+
+def test_entries_of_sparse_and_dense_vectors(spark):
+    df = spark.createDataFrame([(1, Vectors.sparse(9, {2: 1.5, 7: 0.0})), (2, Vectors.dense([0.0, 3.0])), (3, Vectors.sparse(4, {}))], ["id", "v"])
+    assert sorted(map(tuple, textmodels.vector_entries(df, "v", ["id"]).collect())) == [(1, 2, 1.5), (2, 1, 3.0)]

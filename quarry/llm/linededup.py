@@ -18,6 +18,10 @@ from quarry.sources.tables import read_table
 
 KEY = ["h1", "h2"]
 
+# Bits of the filter that tells most documents that lose no line, in rows of as many bits as Spark's bitmaps hold.
+FILTER_BITS = 2**24
+BITMAP_BITS = 32768
+
 
 class LineRuns:
     """Levelled, sorted runs of line keys: ``h1``, ``h2``, the newest document and the document count."""
@@ -80,6 +84,24 @@ def _line_table(rows: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _with_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """``rows`` with their dropped positions (``blocks``); only texts that may lose a line are shuffled.
+
+    A bitmap of fixed size, marked at the hashes of the ids in ``flags``, is sent to every
+    task. A row whose bit is not set has no flags; the others are joined with them.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bucket, bit = F.floor(place / BITMAP_BITS).cast("int"), place % BITMAP_BITS
+    marks = flags.select(bucket.alias("bucket"), bit.alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    looked = rows.withColumn("bucket", bucket).join(F.broadcast(cut_lineage(marks, "line-filter")), "bucket", "left").drop("bucket")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    looked = looked.withColumn("marked", marked).drop("marks")
+    clean = looked.where("not marked").withColumn("blocks", F.lit(None).cast(flags.schema["blocks"].dataType))
+    changed = looked.where("marked").join(flags.hint("merge"), ["id", "text_key"], "left")
+    return changed.unionByName(clean).drop("marked")
+
+
 def drop_shared_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -130,8 +152,7 @@ def drop_shared_lines(
     )
     flags = cut_lineage(flags, "dropped-lines")
     joined = (
-        rows.withColumn("text_key", F.xxhash64("text"))
-        .join(broadcast_if_small(flags), ["id", "text_key"], "left")
+        _with_flags(rows.withColumn("text_key", F.xxhash64("text")), flags)
         .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
         .withColumn(
             "words",

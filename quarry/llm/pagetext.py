@@ -25,8 +25,10 @@ from quarry.sources.tables import read_table
 
 # Elements whose content is never read as markup, and what is never main text.
 RAW = "script style noscript template textarea title xmp iframe".split()
-FRAME = {*RAW, *"head nav footer aside form button select option svg canvas object dialog menu".split()}
+FRAME = {*RAW, *"head nav footer aside button select option svg canvas object dialog menu".split()}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Any other element ends a head that is still open.
+IN_HEAD = {*RAW, *"head title meta link base basefont bgsound noscript template".split()}
 BLOCKS = set(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -87,6 +89,10 @@ def _drop_marked(elements: list[_Element], removed: frozenset[int]) -> None:
             up = up.up
     total = elements[0].weight
     for e in elements:
+        if e.tag == "form":
+            # Some sites put the whole page into a form.
+            e.frame = e.frame or (e not in holders and 2 * e.weight <= total)
+            continue
         if not e.marked or e.frame or e.tag in ("html", "body") or e in holders:
             continue
         if e.weight <= SMALL_PART:
@@ -122,9 +128,9 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
 
     def take(text: str) -> None:
         nonlocal seen, weight
-        if text:
+        if text and not stack[-1].frame:
             current.append(html.unescape(text))
-            if not stack[-1].frame and not text.isspace():
+            if not text.isspace():
                 seen += xxhash.xxh64_intdigest(text.strip())
                 weight += len(text) * (ARTICLE_WEIGHT if stack[-1].main else 1)
 
@@ -149,8 +155,14 @@ def read_page(page: str | None, removed: frozenset[int] = frozenset()) -> tuple[
                         close()
                     break
             continue
-        if tag in VOID:
+        if tag in VOID or (tag in ("svg", "math") and names.endswith("/")):
             continue
+        if tag not in IN_HEAD:
+            for depth in (1, 2):
+                if len(stack) > depth and stack[depth].tag == "head":
+                    flush()
+                    while len(stack) > depth:
+                        close()
         closes = CLOSES.get(tag) or ({"p"} if tag in BLOCKS else None)
         if closes:
             for depth in range(len(stack) - 1, 0, -1):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_float32
@@ -19,6 +19,12 @@ from quarry.sources.flights import MEASURES
 FEATURES = [*MEASURES, "delay"]
 
 
+def _date(text: str | Column, pattern: str, form: str) -> Column:
+    """The date in ``text``, or null; the pattern keeps out signed and longer years, which ``form`` alone takes."""
+    value = F.col(text) if isinstance(text, str) else text
+    return F.try_to_date(F.when(value.rlike(pattern), value), form)
+
+
 def prepare_flights(raw: DataFrame, origin: str = "HIX", keep: Sequence[str] = ()) -> DataFrame:
     """(airport, day, delay, *keep) for departures from ``origin`` (exact match).
 
@@ -27,7 +33,7 @@ def prepare_flights(raw: DataFrame, origin: str = "HIX", keep: Sequence[str] = (
     """
     return raw.filter(F.col("Origin_Airport") == origin).select(
         F.lit(origin).alias("airport"),
-        F.try_to_date(F.col("FlightDate"), "MM/dd/yyyy").alias("day"),
+        _date("FlightDate", r"^\d{2}/\d{2}/\d{4}\z", "MM/dd/yyyy").alias("day"),
         parse_float32("Departure_Delay_Minutes").alias("delay"),
         *keep,
     )
@@ -57,7 +63,7 @@ def prepare_weather(raw: DataFrame, aliases: dict[str, str] | None = None) -> Da
     present = F.lit(True)
     for c in required:
         present = present & F.col(c).isNotNull()
-    day = F.try_to_date(F.split(F.col("time"), " ", 2).getItem(0), "yyyy-MM-dd")
+    day = _date(F.split(F.col("time"), " ", 2).getItem(0), r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd")
     cleaned = raw.filter(present).select(
         airport.alias("airport"), day.alias("day"), *[parse_float32(m).alias(m) for m in MEASURES]
     )

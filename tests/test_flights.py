@@ -140,3 +140,17 @@ def test_rows_go_to_their_nearest_centre(spark, sf001):
         x = np.array([r[f] for f in jobs.FEATURES])
         d = ((c - x) ** 2).sum(axis=1)
         assert d[ks.index(r.cluster)] <= d.min() + 1e-9 * max(1.0, d.min())
+
+
+def test_only_four_digit_years_are_dates(spark):
+    from quarry.sources.flights import FLIGHT_COLUMNS, MEASURES, WEATHER_COLUMNS
+
+    dates = ["01/02/2013", "01/02/-2013", "01/02/+2013", "1/2/2013", "01/02/12013", "01/02/2013\n", "02/30/2013", None]
+    rows = [tuple({"Origin_Airport": "HIX", "FlightDate": d}.get(c) for c in FLIGHT_COLUMNS) for d in dates]
+    got = ops.prepare_flights(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FLIGHT_COLUMNS))).collect()
+    assert [str(r.day) for r in got] == ["2013-01-02"] + ["None"] * 7
+    times = ["2013-01-02 10:00:00", "-2013-01-02 10:00:00", "+2013-01-02 10:00:00", "2013-1-2 10:00:00"]
+    known = dict.fromkeys(["airport", "precipIntensity", *MEASURES], "1")
+    rows = [tuple((known | {"time": t}).get(c) for c in WEATHER_COLUMNS) for t in times]
+    got = ops.prepare_weather(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in WEATHER_COLUMNS))).collect()
+    assert [str(r.day) for r in got] == ["2013-01-02"]

@@ -34,6 +34,12 @@ NUMBER, UNIT, NAME = "N", "U", "ǃ"
 # Share of an item's values that must be answered consistently for an alignment to count.
 MIN_AGREEMENT = 0.66
 
+# Different words beside its values that a window needs to be matched as a template.
+MIN_LITERALS = 2
+
+# What windows on one diagonal share: ``offset`` is the distance between the two positions.
+ALIGNMENT = ["text_hash", "item", "offset"]
+
 PUNCTUATION = r"[^\s\p{L}\p{N}]++"
 
 
@@ -76,6 +82,60 @@ def _windows(rows: DataFrame, window: int, *keep: str) -> DataFrame:
     return rows.select(*keep, F.posexplode_outer("hashes").alias("at", "hash")).where("hash is not null")
 
 
+def _asked_windows(items: DataFrame, lengths: list[int], window: int) -> DataFrame:
+    """The windows to look for: ``item``, ``item_at``, ``length``, ``hash``, ``openers`` and ``exact``.
+
+    A window with fewer than ``MIN_LITERALS`` different words beside its values would match
+    any list of values, so it is looked for word by word instead (``exact``).
+    """
+    asked = None
+    literals = F.size(F.array_distinct(F.filter(F.slice("words", F.col("at") + 1, F.col("length")), lambda w: ~w.isin(NUMBER, UNIT, NAME))))
+    for length in lengths:
+        whole = items if length == window else items.where(F.size("words") == length)
+        for openers, words in ((False, "words"), (True, "opener_words")):
+            part = _windows(whole.select("item", F.col(words).alias("words")), length, "item", "words")
+            part = part.withColumns({"length": F.lit(length), "openers": F.lit(openers)}).withColumn("exact", literals < MIN_LITERALS).drop("words")
+            if not openers:
+                plain = _windows(whole.select("item", F.col("item_words").alias("words")), length, "item").withColumnRenamed("hash", "plain")
+                part = part.join(plain, ["item", "at"]).withColumn("hash", F.when(F.col("exact"), F.col("plain")).otherwise(F.col("hash"))).drop("plain")
+            else:
+                part = part.where("not exact")
+            asked = part if asked is None else asked.unionByName(part)
+    # Where no sentence opens in a window, both templates give the same one.
+    return asked.groupBy("item", F.col("at").alias("item_at"), "hash", "length").agg(F.min("openers").alias("openers"), F.max("exact").alias("exact"))
+
+
+def _answers(windows: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per alignment its ``agreement``, and the places in the item that are answered otherwise (``broken``) or by another value (``changed``).
+
+    Only the words that answer a value leave their text, each as a row of its own.
+    """
+    kinds = F.explode(F.array(F.struct(F.lit(False).alias("openers"), F.col("words")), F.struct(F.lit(True).alias("openers"), F.col("opener_words").alias("words"))))
+    slots = items.select("item", "item_words", kinds.alias("kind")).select("item", "item_words", "kind.openers", F.posexplode("kind.words").alias("place", "word"))
+    slots = slots.where(F.col("word").isin(NUMBER, UNIT, NAME)).select("item", "openers", "place", F.expr("item_words[place]").alias("asked"))
+    places = windows.select(*ALIGNMENT, "openers", F.explode(F.expr("sequence(item_at, item_at + length - 1)")).alias("place")).distinct()
+    pairs = places.join(broadcast_if_small(slots), ["item", "openers", "place"]).drop("openers").distinct()
+    pairs = cut_lineage(pairs.withColumn("pos", F.col("place") + F.col("offset")), "slots")
+
+    matched = pairs.select("text_hash").distinct()
+    texts = rows.join(broadcast_if_small(matched), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    wanted = pairs.groupBy("text_hash").agg(F.collect_set("pos").alias("wanted"))
+    given = texts.select("text_hash", _raw_words(F.col("text")).alias("words")).join(wanted, "text_hash")
+    given = given.select("text_hash", F.explode(F.expr("transform(wanted, p -> struct(p as pos, words[p] as given))")).alias("at")).select("text_hash", "at.*")
+    pairs = cut_lineage(pairs.join(given, ["text_hash", "pos"]).drop("pos"), "answers")
+
+    # The answer an alignment gives most often to a value is the one its windows must keep to.
+    counted = pairs.groupBy(*ALIGNMENT, "asked", "given").count()
+    usual = counted.groupBy(*ALIGNMENT, "asked").agg(
+        F.max_by("given", F.struct("count", "given")).alias("usual"), F.max("count").alias("agree"), F.sum("count").alias("all")
+    )
+    agreement = usual.groupBy(*ALIGNMENT).agg((F.sum("agree") / F.sum("all")).alias("agreement"))
+    places = pairs.join(usual.drop("agree", "all"), [*ALIGNMENT, "asked"]).groupBy(*ALIGNMENT).agg(
+        F.collect_set(F.expr("if(given != usual, place, null)")).alias("broken"), F.collect_set(F.expr("if(given != asked, place, null)")).alias("changed")
+    )
+    return agreement.join(places, ALIGNMENT)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,7 +148,8 @@ def find_leaks(
 ) -> DataFrame:
     """Documents that repeat a benchmark item: one row per document and item.
 
-    A document matches an item where ``window`` consecutive template words agree. Matches
+    A document matches an item where ``window`` consecutive template words agree; where an
+    item has hardly any words beside its values, the values themselves must. Matches
     on one diagonal (the same distance between the two positions) form an alignment; a
     value of the item, such as a number, must be answered by one value throughout the
     alignment. Windows that break this do not count, and an alignment that mostly does
@@ -98,88 +159,60 @@ def find_leaks(
     ``exact`` (no value differs).
 
     Defined cases: null or empty texts match nothing; an item shorter than a window is
-    compared as a whole, if it has at least three words; rows without id are left out;
-    rows that repeat an id, document or item, count once; an empty table on either side
+    compared as a whole, if it has at least three words; a list of values, however long,
+    matches only an item that lists the same ones; rows without id are left out;
+    of rows that repeat an id, the document that covers most of the item counts, and one
+    of the items; an empty table on either side
     gives an empty result; further columns play no part. Only the benchmark may be
     broadcast, and only if its counted size allows it.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("item_text"))
-    items = items.where("item is not null and item_text is not null").withColumns(
-        {"words": _template_words(F.col("item_text")), "opener_words": _template_words(F.col("item_text"), openers=True)}
+    items = items.where("item is not null and item_text is not null").dropDuplicates(["item"])
+    items = items.select(
+        "item",
+        _template_words(F.col("item_text")).alias("words"),
+        _template_words(F.col("item_text"), openers=True).alias("opener_words"),
+        _raw_words(F.col("item_text")).alias("item_words"),
     )
     items = cut_lineage(items.where(F.size("words") >= 3), "benchmark-templates")
     short = [r[0] for r in items.where(F.size("words") < window).select(F.size("words")).distinct().collect()]
+    lengths = [window, *sorted(short)]
+    asked = cut_lineage(_asked_windows(items, lengths, window), "benchmark-windows")
 
-    asked = None
-    for length in [window, *sorted(short)]:
-        whole = items if length == window else items.where(F.size("words") == length)
-        for openers, words in ((False, "words"), (True, "opener_words")):
-            part = _windows(whole.select("item", F.col(words).alias("words")), length, "item")
-            part = part.withColumns({"length": F.lit(length), "openers": F.lit(openers)})
-            asked = part if asked is None else asked.unionByName(part)
-    # Where no sentence opens in a window, both templates give the same one.
-    asked = asked.groupBy("item", F.col("at").alias("item_at"), "hash", "length").agg(F.min("openers").alias("openers"))
-    asked = cut_lineage(asked, "benchmark-windows")
-    both = F.array_distinct(F.array(_template_words(F.col("text")), _template_words(F.col("text"), openers=True)))
-    templates = rows.select("id", F.xxhash64("text").alias("text_hash"), F.explode_outer(both).alias("words"))
+    readings = [_template_words(F.col("text")), _template_words(F.col("text"), openers=True)]
+    if not asked.where("exact").isEmpty():
+        readings.append(_raw_words(F.col("text")))
+    templates = rows.select("id", "text_hash", F.explode_outer(F.array_distinct(F.array(*readings))).alias("words"))
     found = None
-    for length in [window, *sorted(short)]:
-        own = broadcast_if_small(asked.where(F.col("length") == length))
+    for length in lengths:
+        own = broadcast_if_small(asked.where(F.col("length") == length).drop("exact"))
         part = _windows(templates, length, "id", "text_hash").join(own, "hash").drop("hash")
         found = part if found is None else found.unionByName(part)
     found = cut_lineage(found.distinct(), "template-matches")
 
-    # What fills the placeholders: only the texts that matched are split into words again.
-    matched = found.select("id", "text_hash").distinct()
-    texts = rows.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(matched), ["id", "text_hash"], "left_semi")
-    values = texts.select("id", "text_hash", _raw_words(F.col("text")).alias("doc_words")).dropDuplicates(["id", "text_hash"])
-    item_values = items.select("item", "words", "opener_words", _raw_words(F.col("item_text")).alias("item_words")).dropDuplicates(["item"])
-    slots = (
-        found.join(broadcast_if_small(item_values), "item")
-        .join(values, ["id", "text_hash"])
-        .withColumn("offset", F.col("at") - F.col("item_at"))
-        .select(
-            "id", "text_hash", "item", "offset", F.size("item_words").alias("n_words"), "item_at", "length",
-            F.expr(
-                f"transform(filter(sequence(item_at, item_at + length - 1), i -> if(openers, opener_words, words)[i] rlike '{NUMBER}|{UNIT}|{NAME}'), "
-                "i -> struct(i as place, item_words[i] as asked, doc_words[i + offset] as given))"
-            ).alias("slots"),
-        )
-    )
-    slots = cut_lineage(slots, "slots")
-    alignment = ["id", "text_hash", "item", "offset"]
-    pairs = slots.select(*alignment, F.explode("slots").alias("slot")).select(*alignment, "slot.*").distinct()
-    # The answer an alignment gives most often to a value is the one its windows must keep to.
-    counted = pairs.groupBy(*alignment, "asked", "given").count()
-    answers = counted.groupBy(*alignment, "asked").agg(
-        F.max_by("given", F.struct("count", "given")).alias("given"), F.max("count").alias("agree"), F.sum("count").alias("all")
-    )
-    answers = answers.groupBy(*alignment).agg(
-        F.map_from_entries(F.collect_list(F.struct("asked", "given"))).alias("answers"), (F.sum("agree") / F.sum("all")).alias("agreement")
-    )
-    steady = slots.join(answers, alignment, "left").where(
-        F.expr(f"coalesce(agreement, 1.0) >= {MIN_AGREEMENT} and forall(slots, s -> answers[s.asked] is null or answers[s.asked] = s.given)")
-    )
+    # Copies of a text are judged once.
+    windows = found.withColumn("offset", F.col("at") - F.col("item_at")).drop("id", "at").distinct()
     words = F.expr("sequence(item_at, item_at + length - 1)")
+    steady = windows.join(_answers(windows, items, rows), ALIGNMENT, "left").withColumn("places", words)
+    steady = steady.where(f"agreement is null or (agreement >= {MIN_AGREEMENT} and not arrays_overlap(places, broken))")
 
     def n_covered(places: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
 
-    covered = (
-        steady.withColumn("changed", F.exists("slots", lambda s: s["asked"] != s["given"]))
-        .groupBy("id", "item")
-        .agg(
-            F.countDistinct("item_at").alias("n_windows"),
-            n_covered(words).alias("covered"),
-            F.max("n_words").alias("n_words"),
-            # An item that resembles itself also matches a copy shifted, with other values.
-            (n_covered(F.when(~F.col("changed"), words)) == n_covered(words)).alias("exact"),
-        )
-        .withColumn("share", F.col("covered") / F.col("n_words"))
-        .where(F.col("share") >= min_share)
+    same = F.expr("if(agreement is null or not arrays_overlap(places, changed), places, null)")
+    covered = steady.groupBy("text_hash", "item").agg(
+        F.countDistinct("item_at").alias("n_windows"),
+        n_covered(F.col("places")).alias("covered"),
+        # An item that resembles itself also matches a copy shifted, with other values.
+        (n_covered(same) == n_covered(F.col("places"))).alias("exact"),
     )
-    return covered.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share", "exact")
+    covered = covered.join(broadcast_if_small(items.select("item", F.size("words").alias("n_words"))), "item")
+    covered = covered.withColumn("share", F.col("covered") / F.col("n_words")).where(F.col("share") >= min_share)
+    named = found.select("id", "text_hash").distinct().join(covered, "text_hash")
+    best = named.groupBy("id", "item").agg(F.max(F.struct("share", "exact", "n_windows")).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.n_windows", "best.share", "best.exact")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -49,6 +49,28 @@ def test_names_that_open_sentences(spark):
     assert pairs(find_leaks(docs, table(spark, [(1, item)]))) == [(1, 1, True), (2, 1, False), (4, 1, True)]
 
 
+def test_lists_of_numbers_match_only_the_same_numbers(spark):
+    rng = random.Random(8)
+    asked = " ".join(str(rng.randrange(100)) for _ in range(40))
+    item = f"Sort these numbers: {asked}"
+    table_text = "\n".join(" ".join(str(rng.randrange(100)) for _ in range(10)) for _ in range(10_000))
+    docs = documents(spark, [(1, " ".join(map(str, range(300)))), (2, table_text), (3, f"{table_text}\n{asked} end"), (4, "7 of 9 " * 500)])
+    assert pairs(find_leaks(docs, table(spark, [(1, item)]))) == [(3, 1, True)]
+
+
+def test_regular_text_is_judged_by_its_values(spark):
+    """A long table whose rows all read like the question, with values of their own."""
+    rng = random.Random(9)
+
+    def row() -> str:
+        return f"row {rng.randrange(1000)} holds value {rng.randrange(1000)} today;"
+
+    item = " ".join(row() for _ in range(8))
+    long = " ".join(row() for _ in range(5_000))
+    found = find_leaks(documents(spark, [(1, long), (2, f"{long} {item}")]), table(spark, [(1, item)]))
+    assert (2, 1, True) in pairs(found)
+
+
 def test_rows_are_dropped_by_their_text(spark):
     docs = documents(spark, [(None, ITEM), (None, "a clean text"), (7, ITEM), (7, "another clean text"), (8, None)])
     left = drop_leaks(docs, table(spark, [(1, ITEM)]))

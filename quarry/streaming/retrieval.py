@@ -3,7 +3,6 @@ index current as corpus lines arrive."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,15 @@ from quarry.plans.text import INDEX_SIZE, build_index
 from quarry.session import new_work_dir
 from quarry.sources.lines import LINE_SCHEMA, QUERY_SCHEMA, read_lines
 from quarry.sources.sinks import write_table
-from quarry.streaming.runner import read_or_empty, run_available, stream_table, write_batch
+from quarry.streaming.runner import (
+    new_version,
+    read_batches,
+    record_version,
+    run_available,
+    stream_table,
+    write_batch,
+    written_versions,
+)
 
 ANSWER_SCHEMA = StructType(
     [
@@ -46,21 +53,26 @@ def posting_block(pos: Column) -> Column:
 
 
 def store_index(spark: SparkSession, folder: str, out: str, k: int = 10) -> StoredIndex:
-    """Build the index once from ``doc_lines`` and ``category_lines`` and write it to a new folder under ``out``.
+    """The index below ``out``, built from ``doc_lines`` and ``category_lines`` if there is none yet.
+
+    A stream that goes on after a stop thus answers from the same corpus as before.
 
     The postings lie in one folder per block of positions, so a batch of queries lists
     and reads only the blocks of its own words. They are dealt to writers by ranges of
     (pos, doc_id), which spreads a very common word over several files.
     """
-    root = f"{out}/index-{uuid.uuid4().hex[:12]}"
-    index = build_index(spark, folder)
-    links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
-    postings = index.tfidf.withColumn("block", posting_block(F.col("pos")))
-    postings = postings.repartitionByRange("pos", "doc_id").sortWithinPartitions("block", "pos", "doc_id")
     names = ("vocab", "idf", "tfidf", "links")
-    write_table(postings, f"{root}/tfidf", partition_by=["block"])
-    for name, df in (("vocab", index.vocab), ("idf", index.idf), ("links", links)):
-        write_table(df, f"{root}/{name}")
+    stored = written_versions(spark, f"{out}/index")
+    root = stored[0] if stored else new_version(f"{out}/index", 0)
+    if not stored:
+        index = build_index(spark, folder)
+        links = text.parse_category_links(read_lines(spark, folder, "category_lines"))
+        postings = index.tfidf.withColumn("block", posting_block(F.col("pos")))
+        postings = postings.repartitionByRange("pos", "doc_id").sortWithinPartitions("block", "pos", "doc_id")
+        write_table(postings, f"{root}/tfidf", partition_by=["block"])
+        for name, df in (("vocab", index.vocab), ("idf", index.idf), ("links", links)):
+            write_table(df, f"{root}/{name}")
+        record_version(spark, f"{out}/index", root)
     read = {n: spark.read.parquet(f"{root}/{n}") for n in names}
     first_ids = retrieval.first_eligible_ids(read["tfidf"], k)
     return StoredIndex(read["vocab"], read["idf"], read["tfidf"], read["links"], first_ids)
@@ -90,7 +102,7 @@ def write_answers(queries: DataFrame, index: StoredIndex, path: str, batch_id: i
 
 
 def query_stream_answers(queries: DataFrame, index: StoredIndex, out: str) -> None:
-    """Answer every micro-batch of queries; a replayed batch overwrites its own answers."""
+    """Answer every micro-batch of queries; a replayed batch is answered once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_answers(batch, index, f"{out}/answers", batch_id)
@@ -99,11 +111,11 @@ def query_stream_answers(queries: DataFrame, index: StoredIndex, out: str) -> No
 
 
 def streaming_query_categories(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Build the index once, then answer ``query_texts`` as a stream; returns all answers."""
+    """Build the index unless ``out_dir`` holds one, then answer ``query_texts`` as a stream; returns all answers."""
     out = out_dir or new_work_dir(spark, "streaming_query_categories")
     index = store_index(spark, folder, out)
     query_stream_answers(stream_table(spark, folder, "query_texts", QUERY_SCHEMA), index, out)
-    return read_or_empty(spark, f"{out}/answers", ANSWER_SCHEMA)
+    return read_batches(spark, f"{out}/answers", schema=ANSWER_SCHEMA)
 
 
 def index_line_stream(lines: DataFrame, out: str) -> None:
@@ -121,7 +133,7 @@ def index_line_stream(lines: DataFrame, out: str) -> None:
 
 def newest_batches(spark: SparkSession, out: str) -> DataFrame:
     """The newest batch that contained each document id."""
-    return spark.read.parquet(f"{out}/ids").groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+    return read_batches(spark, f"{out}/ids").groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
 
 
 def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFrame:
@@ -130,7 +142,7 @@ def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFra
     ``merge`` pools every line of an id, whenever it arrived; ``replace`` keeps, for each
     id, only the lines of the newest batch that contained it.
     """
-    terms = spark.read.parquet(f"{out}/terms")
+    terms = read_batches(spark, f"{out}/terms")
     if mode == "merge":
         return terms.groupBy("doc_id", "word").agg(F.sum("cnt").alias("cnt"))
     if mode == "replace":
@@ -140,9 +152,9 @@ def current_terms(spark: SparkSession, out: str, mode: str = "merge") -> DataFra
 
 def current_index(spark: SparkSession, out: str, mode: str = "merge", size: int = INDEX_SIZE) -> DataFrame:
     """(doc_id, pos, tfidf) of the corpus as it stands; N counts every line that still stands."""
-    n_lines = spark.read.parquet(f"{out}/lines").agg(F.sum("n_lines")).first()[0] or 0
+    n_lines = read_batches(spark, f"{out}/lines").agg(F.sum("n_lines")).first()[0] or 0
     if mode == "replace":
-        ids = spark.read.parquet(f"{out}/ids")
+        ids = read_batches(spark, f"{out}/ids")
         replaced = ids.join(newest_batches(spark, out), ["doc_id", "batch_id"], "left_anti")
         n_lines -= replaced.agg(F.sum("n_lines")).first()[0] or 0
     _, _, _, vectors = text.index_from_terms(current_terms(spark, out, mode), int(n_lines), size)
@@ -154,5 +166,3 @@ def tfidf_index_upsert(spark: SparkSession, folder: str, out_dir: str | None = N
     out = out_dir or new_work_dir(spark, "tfidf_index_upsert")
     index_line_stream(stream_table(spark, folder, "doc_lines", LINE_SCHEMA), out)
     return current_index(spark, out, mode)
-
-

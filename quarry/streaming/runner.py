@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,77 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+# Below a streaming output: one empty file per complete write, named after its batch and folder.
+WRITTEN = "_written"
+
+
+def _marks(spark: SparkSession, path: str):
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{WRITTEN}")
+    return marks, marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_version(path: str, batch_id: int) -> str:
+    """A folder of its own below ``path`` for one attempt to write batch ``batch_id``."""
+    return f"{path}/batch_id={int(batch_id)}/attempt=try-{uuid.uuid4().hex[:12]}"
+
+
+def record_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a folder from :func:`new_version` valid, once all of it is written.
+
+    Creating one empty file is all it takes, so readers see a write whole or not at all.
+    """
+    batch, attempt = (part.split("=")[1] for part in version.split("/")[-2:])
+    marks, fs = _marks(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marks, f"{int(batch):012d}.{attempt}"), False).close()
+
+
+def written_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The valid folder of every batch written to ``path``, in order of the batches.
+
+    A batch that was replayed after a crash can have several complete folders with the
+    same rows; one of them counts.
+    """
+    marks, fs = _marks(spark, path)
+    if not fs.exists(marks):
+        return {}
+    names = sorted(status.getPath().getName() for status in fs.listStatus(marks))
+    found = (name.split(".") for name in names)
+    return {int(batch): f"{path}/batch_id={int(batch)}/attempt={attempt}" for batch, attempt in found}
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch into partition ``batch_id`` of ``path``, replacing it on replay."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by)
-        .parquet(path)
-    )
+    """Write one micro-batch below ``path``; a replayed batch counts once.
+
+    Every attempt gets a folder of its own and nothing is replaced or removed, so a reader
+    never meets a half-written batch, also when a write is cut short.
+    """
+    version = new_version(path, batch_id)
+    df.write.partitionBy(*partition_by).parquet(version)
+    record_version(df.sparkSession, path, version)
+
+
+def read_batches(spark: SparkSession, path: str, after: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch`, with their ``batch_id``; only later batches than ``after``, if given.
+
+    With a ``schema``, only its columns are returned, and none written yet is an empty table.
+    """
+    folders = [folder for batch, folder in written_versions(spark, path).items() if after is None or batch > after]
+    if schema is not None and not folders:
+        return spark.createDataFrame([], schema)
+    if not folders:
+        raise FileNotFoundError(f"no batch has been written to {path}")
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        return reader.schema(schema).parquet(*folders).select(*schema.fieldNames())
+    return reader.parquet(*folders).drop("attempt")
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the newest batch alone, for results that each batch writes anew; empty before the first."""
+    versions = written_versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions[max(versions)])
 
 
 def latest_per_key(changes: DataFrame, key: Sequence[str], values: Sequence[str], keep_batch: bool = False) -> DataFrame:
@@ -80,13 +143,16 @@ def latest_per_key(changes: DataFrame, key: Sequence[str], values: Sequence[str]
     return changes.groupBy(*key).agg(newest).select(*key, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
-def _newest_snapshot(spark: SparkSession, out: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{out}/snapshot_log").agg(F.max("upto")).first()[0]
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return None
-        raise
+def _changes(spark: SparkSession, out: str, columns: Sequence[str]) -> DataFrame:
+    """The newest snapshot and the batches written after it."""
+    snapshots = written_versions(spark, f"{out}/snapshots")
+    if not snapshots:
+        return read_batches(spark, f"{out}/updates").select(*columns)
+    upto = max(snapshots)
+    snapshot = spark.read.parquet(snapshots[upto]).select(*columns)
+    if max(written_versions(spark, f"{out}/updates")) <= upto:
+        return snapshot
+    return read_batches(spark, f"{out}/updates", after=upto).select(*columns).unionByName(snapshot)
 
 
 def current_state(spark: SparkSession, out: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -95,41 +161,17 @@ def current_state(spark: SparkSession, out: str, key: Sequence[str], values: Seq
     Reading the state therefore costs one snapshot and the recent batches, however long
     the stream has run, once :func:`compact_changelog` is called now and then.
     """
-    upto = _newest_snapshot(spark, out)
-    changes = spark.read.parquet(f"{out}/updates")
-    if upto is not None:
-        recent = changes.filter(F.col("batch_id") > upto).select(*key, *values, "batch_id")
-        snapshot = spark.read.parquet(f"{out}/snapshots/upto={upto}").select(*key, *values, "batch_id")
-        changes = recent.unionByName(snapshot)
-    return latest_per_key(changes, key, values)
+    return latest_per_key(_changes(spark, out, [*key, *values, "batch_id"]), key, values)
 
 
 def compact_changelog(spark: SparkSession, out: str, key: Sequence[str], values: Sequence[str]) -> int | None:
-    """Write the current state as a new snapshot and record it; returns the batch it covers.
+    """Write the current state as a new snapshot; returns the batch it covers.
 
-    Nothing is removed: the snapshot goes to a new folder and a one-row entry is appended
-    to the snapshot log, so a reader sees either the old or the new snapshot.
+    Nothing is removed, so a reader sees either the old or the new snapshot. Call it from
+    the stream's own batches or between runs, not while a batch is being written.
     """
-    upto = spark.read.parquet(f"{out}/updates").agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == _newest_snapshot(spark, out):
-        return upto
-    older = _newest_snapshot(spark, out)
-    changes = spark.read.parquet(f"{out}/updates").filter(F.col("batch_id") <= upto)
-    if older is not None:
-        changes = changes.filter(F.col("batch_id") > older).select(*key, *values, "batch_id").unionByName(
-            spark.read.parquet(f"{out}/snapshots/upto={older}").select(*key, *values, "batch_id")
-        )
-    state = latest_per_key(changes, key, values, keep_batch=True)
-    state.write.mode("overwrite").parquet(f"{out}/snapshots/upto={int(upto)}")
-    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{out}/snapshot_log")
-    return int(upto)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    upto = max(written_versions(spark, f"{out}/updates"), default=None)
+    if upto is not None and upto not in written_versions(spark, f"{out}/snapshots"):
+        state = latest_per_key(_changes(spark, out, [*key, *values, "batch_id"]), key, values, keep_batch=True)
+        write_batch(state, f"{out}/snapshots", upto)
+    return upto

@@ -18,7 +18,8 @@ from quarry.sources.trips import TRIP_SCHEMA
 from quarry.streaming.runner import (
     compact_changelog,
     current_state,
-    read_or_empty,
+    read_batches,
+    read_newest,
     run_available,
     stream_files,
     stream_table,
@@ -47,8 +48,8 @@ def _valid_stream(raw: DataFrame) -> DataFrame:
 def ingest_trip_stream(raw: DataFrame, out: str) -> None:
     """Validate arriving trips; append valid trips and the quarantine under ``out``.
 
-    Each micro-batch is written once, partitioned by batch and outcome, so a replayed
-    batch overwrites its own partition instead of adding rows.
+    Each micro-batch is written once, partitioned by batch and outcome, and counts once
+    also when it is replayed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +63,7 @@ def ingest_trip_stream(raw: DataFrame, out: str) -> None:
 
 def ingested_trips(spark: SparkSession, out: str) -> DataFrame:
     """Valid trips appended so far by :func:`ingest_trip_stream`."""
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = read_batches(spark, f"{out}/checked")
     return checked.filter(F.col("outcome") == "valid").select(*ops.VALID_COLUMNS)
 
 
@@ -152,10 +153,11 @@ TOP_SCHEMA = StructType(
 
 
 def top_drivers_stream(raw: DataFrame, out: str, k: int = 10) -> None:
-    """Keep the current top-k drivers by mean rate; the table is replaced after every batch.
+    """Keep the current top-k drivers by mean rate; every batch writes a new list beside the old ones.
 
     The per-driver sums live in the streaming state; each trigger ranks them with a
-    top-k sort and writes only the k winners.
+    top-k sort and writes only the k winners. ``current_top_drivers`` reads the newest
+    complete list, whatever is being written meanwhile.
     """
     sums = _rate_sums(raw).select("hack_license", (F.col("rate_sum") / F.col("n_trips")).alias("rate"))
     best = sums.orderBy(F.col("rate").desc(), F.col("hack_license").asc()).limit(k)
@@ -163,13 +165,18 @@ def top_drivers_stream(raw: DataFrame, out: str, k: int = 10) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         order = [F.col("rate").desc(), F.col("hack_license").asc()]
         ranked = batch.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        ranked.select("rank", "hack_license", "rate").write.mode("overwrite").parquet(f"{out}/top")
+        write_batch(ranked.select("rank", "hack_license", "rate"), f"{out}/top", batch_id)
 
     run_available(best.writeStream.outputMode("complete").foreachBatch(write), f"{out}/checkpoint")
 
 
+def current_top_drivers(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete list of top drivers; empty before the first batch."""
+    return read_newest(spark, f"{out}/top", TOP_SCHEMA)
+
+
 def streaming_top_drivers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Live top-10 drivers over ``taxi_trips`` as a stream; returns the final list."""
     out = out_dir or new_work_dir(spark, "streaming_top_drivers")
     top_drivers_stream(trip_stream(spark, folder), out)
-    return read_or_empty(spark, f"{out}/top", TOP_SCHEMA)
+    return current_top_drivers(spark, out)

@@ -14,7 +14,7 @@ from quarry.sources.trips import TRIP_SCHEMA
 from quarry.streaming import flights as sflights
 from quarry.streaming import retrieval as sretrieval
 from quarry.streaming import trips as strips
-from quarry.streaming.runner import stream_files
+from quarry.streaming.runner import new_version, read_batches, stream_files, written_versions
 from tests.oracle import assert_same_rows
 
 
@@ -58,7 +58,7 @@ def test_ingest_resumes_and_replays_without_duplicates(spark, odd, tmp_out):
     got = strips.ingested_trips(spark, out)
     expected = trip_ops.valid_trips(spark.read.parquet(f"{odd}/taxi_trips.parquet"))
     assert_same_rows(got, expected)
-    checked = spark.read.parquet(f"{out}/checked")
+    checked = read_batches(spark, f"{out}/checked")
     assert checked.count() == spark.read.parquet(f"{odd}/taxi_trips.parquet").count()
 
 
@@ -78,8 +78,22 @@ def test_running_aggregates_survive_restart(spark, odd, tmp_out):
         fn(stream_files(spark, src, TRIP_SCHEMA, max_files=2), out)
     assert_same_rows(strips.current_drivers_per_taxi(spark, outs["taxis"]), trip_jobs.drivers_per_taxi(spark, odd))
     assert_same_rows(strips.current_driver_rates(spark, outs["rates"]), trip_jobs.driver_rates(spark, odd))
-    top = spark.read.parquet(f"{outs['top']}/top")
-    assert_same_rows(top, trip_jobs.top_drivers(spark, odd))
+    # A write that was cut short leaves files behind, but no reader takes them for a list.
+    spark.range(3).write.parquet(new_version(f"{outs['top']}/top", 99))
+    assert_same_rows(strips.current_top_drivers(spark, outs["top"]), trip_jobs.top_drivers(spark, odd))
+
+
+def test_a_live_list_stays_readable_while_it_is_replaced(spark, odd, tmp_out):
+    src = f"{tmp_out}/src"
+    rest = _split_into(f"{odd}/taxi_trips.parquet", src, 2, 1)
+    assert strips.current_top_drivers(spark, tmp_out).count() == 0
+    strips.top_drivers_stream(stream_files(spark, src, TRIP_SCHEMA), tmp_out)
+    before = strips.current_top_drivers(spark, tmp_out)
+    first = before.collect()
+    _arrive(rest)
+    strips.top_drivers_stream(stream_files(spark, src, TRIP_SCHEMA), tmp_out)
+    assert before.collect() == first
+    assert strips.current_top_drivers(spark, tmp_out).collect() != first
 
 
 def test_registered_trip_streams(spark, sf0001):
@@ -96,7 +110,7 @@ def test_query_stream_matches_batch(spark, sf001, tmp_out):
     _arrive(rest)
     _drop_last_commit(out)
     sretrieval.query_stream_answers(stream_files(spark, src, QUERY_SCHEMA, max_files=1), index, out)
-    got = spark.read.parquet(f"{out}/answers").select("query_id", "rank", "category", "votes")
+    got = read_batches(spark, f"{out}/answers").select("query_id", "rank", "category", "votes")
     assert_same_rows(got, text_jobs.tfidf_category_prediction(spark, sf001))
 
 
@@ -196,8 +210,7 @@ def test_periodic_snapshots(spark, odd, tmp_out):
     _split_into(f"{odd}/taxi_trips.parquet", src, 7, 7)
     out = f"{tmp_out}/run"
     strips.drivers_per_taxi_stream(stream_files(spark, src, TRIP_SCHEMA, max_files=1), out, compact_every=3)
-    log = sorted(r.upto for r in spark.read.parquet(f"{out}/snapshot_log").collect())
-    assert log == [3, 6]
+    assert list(written_versions(spark, f"{out}/snapshots")) == [3, 6]
     assert_same_rows(strips.current_drivers_per_taxi(spark, out), trip_jobs.drivers_per_taxi(spark, odd))
 
 
@@ -215,3 +228,9 @@ def test_whole_streams_resume_in_the_same_folder(spark, sf0001, tmp_out):
     for name, job in (("q", sretrieval.streaming_query_categories), ("f", sflights.streaming_flight_weather)):
         first = job(spark, sf0001, out_dir=f"{tmp_out}/{name}").count()
         assert job(spark, sf0001, out_dir=f"{tmp_out}/{name}").count() == first > 0
+
+
+def test_a_restarted_query_stream_keeps_its_index(spark, sf0001, odd, tmp_out):
+    built = sretrieval.store_index(spark, sf0001, tmp_out)
+    again = sretrieval.store_index(spark, odd, tmp_out)
+    assert again.tfidf.inputFiles() == built.tfidf.inputFiles()

@@ -11,7 +11,7 @@ def _col(c: str | Column) -> Column:
 
 
 # A plain decimal number. A cast alone also takes type suffixes, hexadecimals, NaN and infinities.
-DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _decimal(c: str | Column) -> Column:

@@ -5,6 +5,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from quarry.functions.numbers import parse_finite
 from quarry.operators import text as ops
 
 FRAGMENTS = ['<doc ', 'id="', '" url=', '">', "</doc>", "ab", "Zé", " ", "\t", "\r", ",", '"', "7", "AU", "'s"]
@@ -86,3 +87,9 @@ def test_trip_validation_matches_rules(spark, rows):
         else:
             expected.append("")
     assert got == sorted(expected)
+
+
+def test_only_spaces_may_surround_a_number(spark):
+    texts = [" 1.5 ", "-2e1", ".5", "5.", "1\n", "1\t", "\n1", "1e999", "-1e999", "NaN", "Infinity", "1d", "0x1", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_finite("t").alias("v")).collect()
+    assert [r.v for r in rows] == [1.5, -20.0, 0.5, 5.0] + [None] * 11

@@ -8,6 +8,7 @@ import pytest
 
 from quarry.operators import neighbors
 from quarry.plans import text
+from quarry.session import cut_lineage
 from tests.oracle import assert_same_rows, run_sql
 
 
@@ -42,6 +43,23 @@ def test_neighbors_match_all_pairs(spark, monkeypatch, count, words):
     assert len(got) == len(expected) and not wrong, wrong[:5]
 
 
+def test_pairs_that_share_a_word_are_not_written(spark, monkeypatch):
+    written = []
+
+    def counted(df, *args):
+        table = cut_lineage(df, *args)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbors, "cut_lineage", counted)
+    count = 1200
+    # Three words that every second or third document has, so that most pairs share one.
+    rows = [(f"d{i}", w, 1.0 + i * w % 7) for i in range(count) for w in (i % 2, 2 + i % 3, 5 + i % 2)]
+    index = spark.createDataFrame(rows, "doc_id string, pos int, tfidf double")
+    assert neighbors.similar_documents(index).count() == 10 * count
+    assert max(written) < count * count / 10
+
+
 def test_category_scores_count_repeats_once(spark):
     actual = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", "a"), ("3", "c")], "doc_id string, category string")
     predicted = spark.createDataFrame([("1", "a"), ("2", "d"), ("3", "a")], "doc_id string, category string")

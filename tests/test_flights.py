@@ -66,6 +66,13 @@ def test_split_is_complete_and_stable(spark, sf001):
     assert train == b.filter(F.col("side") == "train").count()
 
 
+def test_joined_rows_are_written_in_small_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "FILE_ROWS", 100)
+    split = jobs.split_flight_rows(spark, sf001)
+    sizes = [r["count"] for r in split.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 100
+
+
 def _brute_silhouette(points, labels):
     d = ((points[:, None, :] - points[None, :, :]) ** 2).sum(-1)
     ks = sorted(set(labels.tolist()))

@@ -137,6 +137,21 @@ def test_dense_lines_edges(spark):
     assert [float(x) for x in got["c"].split(",")[1:]] == [0.0, 1e-05, 0.0, 0.0, 0.0]
 
 
+def test_dense_lines_hold_few_documents_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    entries = pa.StructArray.from_arrays([pa.array(list(range(100)) * 5000, pa.int32()), pa.array([0.5] * 500_000)], ["p", "v"])
+    lists = pa.ListArray.from_arrays(pa.array(range(0, 500_001, 100), pa.int32()), entries)
+    batch = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(5000)]), lists], ["doc_id", "e"])
+    tracemalloc.start()
+    lines = sum(len(part) for part in ops._dense_line_writer(120, "doc_id")(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 5000 and peak < 5_000_000
+
+
 def test_index_invariants(spark, sf001):
     from pyspark.sql import functions as F
 

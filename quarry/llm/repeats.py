@@ -125,7 +125,7 @@ def _sampled(search: Search, parts: int):
         rows = []
         shared = count[inverse] > 1
         for pack, places in _split(owner[shared]):
-            rows.append((pack, np.unique(every[shared][places]).tobytes(), None, pack))
+            rows.append((pack, _packed(np.unique(every[shared][places])), None, pack))
         # A shared key goes out once, without a pack, so that a common string stays small.
         target = np.full(len(found), -1)
         target[inverse] = np.where(shared, -1, owner)
@@ -166,13 +166,13 @@ def _shared_samples(group: pa.Table) -> pa.Table:
     known[inverse[packs < 0]] = True
     told = (packs >= 0) & (known | (count > 1))[inverse]
     whole = keys[told].astype(np.uint64) | np.uint64(part << 32)
-    rows = [(pack, 0, 0, whole[places].tobytes()) for pack, places in _split(packs[told])]
+    rows = [(pack, 0, 0, _packed(np.unique(whole[places]))) for pack, places in _split(packs[told])]
     return _table(passed + rows, pa.schema([("pack", pa.int64()), ("kind", pa.int64()), ("part", pa.int64()), ("keys", pa.binary())]))
 
 
 def _pack_windows(search: Search, parts: int, docs: pa.Table, replies: pa.Table):
     """The candidate windows of one pack: per text its starts and fingerprints, and the ids."""
-    told = [np.frombuffer(k, np.uint64) for k, kind in zip(replies["keys"].to_pylist(), replies["kind"].to_pylist()) if kind == 0]
+    told = [_unpacked(k) for k, kind in zip(replies["keys"].to_pylist(), replies["kind"].to_pylist()) if kind == 0]
     shared = _members(np.unique(np.concatenate([np.zeros(0, np.uint64), *told])))
     starts, keys, ids = [], [], []
     for number, text in zip(docs["id"].to_pylist(), docs["text"]):

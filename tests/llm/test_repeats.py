@@ -4,6 +4,9 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from quarry.llm import repeats
 from quarry.llm.substrings import remove_repeated_passages
 from quarry.llm.suffixes import difference_cover, remove_repeated_bytes
@@ -71,3 +74,13 @@ def test_difference_cover():
         cover = difference_cover(period).tolist()
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
         assert len(cover) <= 1 + 2 * period**0.5
+
+
+def test_shared_samples_are_sent_in_few_bytes():
+    keys = np.random.default_rng(3).integers(0, 2**32, 200_000, np.uint64).astype(np.uint32)
+    packs = np.repeat(np.arange(2, dtype=np.int32), len(keys))
+    schema = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("packs", pa.binary()), ("pack", pa.int64())])
+    group = repeats._table([(5, np.r_[keys, keys].tobytes(), packs.tobytes(), None)], schema)
+    replies = repeats._shared_samples(group)["keys"].to_pylist()
+    assert sum(len(pa.compress(r, codec="lz4", asbytes=True)) for r in replies) < 4 * 2 * len(keys)
+    assert all((repeats._unpacked(r) == np.unique(keys) + np.uint64(5 << 32)).all() for r in replies)

Parse trip measures less often in the running driver rates

Symptom: streaming_top_drivers spent nearly all its CPU on parsing the measures of trips.
Evidence: its filter tested the reject reason, which repeats every number pattern; the plan held 30 pattern matches where the batch job has 18, and one stage took 47 of 49 CPU seconds.
Fix: the streams filter with valid_trips, as the batch jobs do. It keeps the same trips and stops at the first measure that fails.
Effect: at 1 GB of input CPU 629 -> 472 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3270 -> 1108 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 68 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 826 -> 298 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -41,10 +41,6 @@ def trip_csv_stream(spark: SparkSession, path: str, max_files: int | None = None
     return stream_files(spark, path, TRIP_SCHEMA, "csv", max_files, TRIP_CSV_OPTIONS)
 
 
-def _valid_stream(raw: DataFrame) -> DataFrame:
-    return ops.check_trips(raw).filter(F.col("reason").isNull()).select(*ops.VALID_COLUMNS)
-
-
 def ingest_trip_stream(raw: DataFrame, out: str) -> None:
     """Validate arriving trips; append valid trips and the quarantine under ``out``.
 
@@ -96,7 +92,7 @@ def drivers_per_taxi_stream(
     ``approx=True`` the state holds one fixed-size HyperLogLog sketch per taxi instead,
     bounded whatever the number of drivers.
     """
-    valid = _valid_stream(raw).select("medallion", "hack_license")
+    valid = ops.valid_trips(raw).select("medallion", "hack_license")
     if approx:
         sketches = valid.groupBy("medallion").agg(F.hll_sketch_agg(ops.driver_hash("hack_license"), lg_k).alias("sketch"))
         counts = sketches.select("medallion", F.hll_sketch_estimate("sketch").alias("n_drivers"))
@@ -120,7 +116,7 @@ def streaming_drivers_per_taxi(spark: SparkSession, folder: str, out_dir: str |
 
 
 def _rate_sums(raw: DataFrame) -> DataFrame:
-    rates = ops.trip_rates(_valid_stream(raw))
+    rates = ops.trip_rates(ops.valid_trips(raw))
     return rates.groupBy("hack_license").agg(F.count(F.lit(1)).alias("n_trips"), F.sum("rate").alias("rate_sum"))
 
 

@@ -101,6 +101,29 @@ def test_registered_trip_streams(spark, sf0001):
     assert_same_rows(strips.streaming_top_drivers(spark, sf0001), trip_jobs.top_drivers(spark, sf0001))
 
 
+def test_running_rates_skip_odd_trips(spark, tmp_out):
+    def trip(driver, seconds="120", distance="1", fare="5", total="8"):
+        given = {"medallion": "m", "hack_license": driver, "trip_time_in_secs": seconds, "trip_distance": distance, "fare_amount": fare, "total_amount": total}
+        return tuple(given.get(f.name) for f in TRIP_SCHEMA.fields)
+
+    odd_measures = [None, "", "NaN", "1e999", "-1e999", "5d", "0", "-1", "x"]
+    rows = [trip("a"), trip("a"), trip("a", total=" 4 "), trip("", total="6"), trip(None), trip("short", seconds="60")]
+    rows += [trip("bad", **{name: text}) for name in ("seconds", "distance", "fare", "total") for text in odd_measures]
+    spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(f"{tmp_out}/src")
+    strips.driver_rates_stream(stream_files(spark, f"{tmp_out}/src", TRIP_SCHEMA), f"{tmp_out}/rates")
+    strips.top_drivers_stream(stream_files(spark, f"{tmp_out}/src", TRIP_SCHEMA), f"{tmp_out}/top")
+    assert sorted(map(tuple, strips.current_driver_rates(spark, f"{tmp_out}/rates").collect())) == [("", 1, 3.0), ("a", 3, 10 / 3)]
+    assert sorted(map(tuple, strips.current_top_drivers(spark, f"{tmp_out}/top").collect())) == [(1, "a", 10 / 3), (2, "", 3.0)]
+
+
+def test_running_rates_parse_measures_no_more_often_than_the_batch_job(spark):
+    def patterns(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    raw = spark.createDataFrame([], TRIP_SCHEMA).repartition(2)
+    assert 0 < patterns(strips._rate_sums(raw)) <= patterns(trip_ops.driver_rates(trip_ops.valid_trips(raw)))
+
+
 def test_query_stream_matches_batch(spark, sf001, tmp_out):
     src = f"{tmp_out}/queries"
     rest = _split_into(f"{sf001}/query_texts.parquet", src, 3, 1)

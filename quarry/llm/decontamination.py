@@ -40,6 +40,9 @@ MIN_LITERALS = 2
 # What windows on one diagonal share: ``offset`` is the distance between the two positions.
 ALIGNMENT = ["text_hash", "item", "offset"]
 
+# The places in the item that a window covers.
+PLACES = "sequence(item_at, item_at + length - 1)"
+
 PUNCTUATION = r"[^\s\p{L}\p{N}]++"
 
 
@@ -105,7 +108,7 @@ def _asked_windows(items: DataFrame, lengths: list[int], window: int) -> DataFra
     return asked.groupBy("item", F.col("at").alias("item_at"), "hash", "length").agg(F.min("openers").alias("openers"), F.max("exact").alias("exact"))
 
 
-def _answers(windows: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame:
+def _answers(aligned: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame:
     """Per alignment its ``agreement``, and the places in the item that are answered otherwise (``broken``) or by another value (``changed``).
 
     Only the words that answer a value leave their text, each as a row of its own.
@@ -113,7 +116,8 @@ def _answers(windows: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame
     kinds = F.explode(F.array(F.struct(F.lit(False).alias("openers"), F.col("words")), F.struct(F.lit(True).alias("openers"), F.col("opener_words").alias("words"))))
     slots = items.select("item", "item_words", kinds.alias("kind")).select("item", "item_words", "kind.openers", F.posexplode("kind.words").alias("place", "word"))
     slots = slots.where(F.col("word").isin(NUMBER, UNIT, NAME)).select("item", "openers", "place", F.expr("item_words[place]").alias("asked"))
-    places = windows.select(*ALIGNMENT, "openers", F.explode(F.expr("sequence(item_at, item_at + length - 1)")).alias("place")).distinct()
+    places = aligned.select(*ALIGNMENT, F.inline("windows")).select(*ALIGNMENT, "openers", F.explode(F.expr(PLACES)).alias("place"))
+    # Most places hold no value; the join drops them before anything is shuffled.
     pairs = places.join(broadcast_if_small(slots), ["item", "openers", "place"]).drop("openers").distinct()
     pairs = cut_lineage(pairs.withColumn("pos", F.col("place") + F.col("offset")), "slots")
 
@@ -190,12 +194,14 @@ def find_leaks(
         own = broadcast_if_small(asked.where(F.col("length") == length).drop("exact"))
         part = _windows(templates, length, "id", "text_hash").join(own, "hash").drop("hash")
         found = part if found is None else found.unionByName(part)
-    found = cut_lineage(found.distinct(), "template-matches")
-
-    # Copies of a text are judged once.
-    windows = found.withColumn("offset", F.col("at") - F.col("item_at")).drop("id", "at").distinct()
-    words = F.expr("sequence(item_at, item_at + length - 1)")
-    steady = windows.join(_answers(windows, items, rows), ALIGNMENT, "left").withColumn("places", words)
+    found = cut_lineage(found, "template-matches")
+
+    # Copies of a text are judged once. An alignment has at most a few windows per word of its item.
+    windows = F.collect_set(F.struct("item_at", "length", "openers")).alias("windows")
+    aligned = found.withColumn("offset", F.col("at") - F.col("item_at")).groupBy(*ALIGNMENT).agg(windows)
+    aligned = cut_lineage(aligned, "alignments")
+    steady = aligned.join(_answers(aligned, items, rows), ALIGNMENT, "left")
+    steady = steady.select(*ALIGNMENT, "agreement", "broken", "changed", F.inline("windows")).withColumn("places", F.expr(PLACES))
     steady = steady.where(f"agreement is null or (agreement >= {MIN_AGREEMENT} and not arrays_overlap(places, broken))")
 
     def n_covered(places: Column) -> Column:
@@ -203,7 +209,7 @@ def find_leaks(
 
     same = F.expr("if(agreement is null or not arrays_overlap(places, changed), places, null)")
     covered = steady.groupBy("text_hash", "item").agg(
-        F.countDistinct("item_at").alias("n_windows"),
+        F.size(F.collect_set("item_at")).cast("long").alias("n_windows"),
         n_covered(F.col("places")).alias("covered"),
         # An item that resembles itself also matches a copy shifted, with other values.
         (n_covered(same) == n_covered(F.col("places"))).alias("exact"),

@@ -1,6 +1,7 @@
 """Planted benchmark questions, copied and re-parameterised, among clean texts."""
 
 import random
+import re
 
 from quarry.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.helpers import documents
@@ -83,3 +84,18 @@ def test_short_items_and_empty_tables(spark):
     assert [i for i, *_ in pairs(find_leaks(docs, items))] == [1]
     assert find_leaks(documents(spark, []), items).count() == 0
     assert find_leaks(docs, table(spark, [])).count() == 0
+
+
+def test_copies_and_repeated_ids_count_once(spark):
+    """Many copies of a text, one id for two texts, and an item that resembles itself."""
+    item = "take 5 from the bowl and take 7 from the bowl and take 5 from the bowl again"
+    rows = [(i, item) for i in range(20)] + [(3, item), (3, f"now {item.replace('5', '6')}"), (4, None), (None, item)]
+    found = {r.doc_id: (r.item_id, r.n_windows, r.share, r.exact) for r in find_leaks(documents(spark, rows), table(spark, [(1, item), (1, item)])).collect()}
+    assert found == {i: (1, 11, 1.0, True) for i in range(20)}
+
+
+def test_windows_of_an_alignment_stay_together(spark):
+    """Matches are dealt out by text and item, so what is shuffled grows with the alignments, not with their windows."""
+    found = find_leaks(documents(spark, [(1, ITEM)]), table(spark, [(1, ITEM)]))
+    dealt = re.findall(r"hashpartitioning\((.*)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not [keys for keys in dealt if "item_at" in keys]

@@ -61,21 +61,22 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """(field, n_rows, n_nulls, n_distinct) for every column, in one pass.
 
     Values are counted per column first, so a value that fills most rows is one partial
-    count per task. Texts compare by their characters, numbers by their value.
+    count per task. Columns go by their position until the end, as it travels with every
+    value. Texts compare by their characters, numbers by their value.
     """
     def text(field: StructField):
         value = F.col(f"`{field.name}`")
         # Adding zero makes the two zeros of floating-point numbers one.
         return (value + F.lit(0.0) if isinstance(field.dataType, (DoubleType, FloatType)) else value).cast("string")
 
-    cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("field"), text(f).alias("value")) for f in df.schema.fields]))
-    values = df.select(cells.alias("cell")).groupBy("cell.field", "cell.value").agg(F.count("*").alias("n"))
-    counts = values.groupBy("field").agg(
-        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_nulls"), F.count("value").alias("n_distinct")
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), text(f).alias("value")) for i, f in enumerate(df.schema.fields)]))
+    values = df.select(cells.alias("cell")).groupBy("cell.at", "cell.value").agg(F.count("*").alias("n"))
+    # A column without rows has no values; a count of zero keeps it in the result.
+    none = df.sparkSession.range(0, len(df.columns), 1, 1).select(F.col("id").cast("int").alias("at"), F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    counts = values.unionByName(none).groupBy("at").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_nulls"), F.count("value").alias("n_distinct")
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "field string")
-    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_nulls", "n_distinct")]
-    return F.broadcast(names).join(counts, "field", "left").select("field", *zero)
+    return counts.select(F.array(*[F.lit(c) for c in df.columns])[F.col("at")].alias("field"), "n_rows", "n_nulls", "n_distinct")
 
 
 def load_raw_files(spark: SparkSession, paths: Mapping[str, str], out_dir: str | None = None) -> DataFrame:

@@ -39,6 +39,18 @@ def test_profile(spark):
     assert {tuple(r) for r in loading.profile_columns(df.limit(0)).collect()} == {("text", 0, 0, 0), ("value", 0, 0, 0)}
 
 
+def test_profile_of_repeated_and_missing_rows(spark):
+    df = spark.createDataFrame([(None, None, "x"), (None, None, "x"), ("", 1, "x")], "`a.b` string, n int, only string")
+    got = {tuple(r) for r in loading.profile_columns(df).collect()}
+    assert got == {("a.b", 3, 2, 1), ("n", 3, 2, 1), ("only", 3, 0, 1)}
+
+
+def test_profile_needs_no_join(spark):
+    """A profile is one pass and two counts; looking up the columns' names takes no table of its own."""
+    plan = loading.profile_columns(spark.range(3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_other_jobs_run_on_loaded_tables(spark, tmp_out):
     lines = write(tmp_out, "docs.txt", '<doc id="1" url="u" title="t">Red red fox</doc>\nno document\n')
     profile = loading.load_raw_files(spark, {"doc_lines": lines}, f"{tmp_out}/tables").collect()
